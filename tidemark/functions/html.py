@@ -14,7 +14,7 @@ Regular expressions cannot equal a real HTML parser on every input; these
 rules are written for the pages the scrapers land and are tested on them.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Named character references decoded by the text rules (name -> character).
@@ -68,15 +68,25 @@ def _section(c: Column, tag: str) -> Column:
     return F.regexp_extract(c, rf"(?is)<{tag}\b[^>]*>(.*?)(?:</{tag}\s*>|$)", 1)
 
 
-def page_text(html: Column) -> Column:
-    """Main text of a fetched page (see module docstring); NULL for a NULL page."""
-    cleaned = _drop_markup(html)
-    region = (F.when(cleaned.rlike(r"(?i)<article\b"), _section(cleaned, "article"))
-              .when(cleaned.rlike(r"(?i)<main\b"), _section(cleaned, "main"))
-              .when(cleaned.rlike(r"(?i)<body\b"), _section(cleaned, "body"))
-              .otherwise(cleaned))
-    text = decode_entities(F.regexp_replace(region, r"<[^>]*>", ""))
-    return F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), r"^ | $", "")
+def with_page_text(df: DataFrame, html: str, out: str, when: Column | None = None) -> DataFrame:
+    """Add column ``out``: the main text of the page in column ``html`` (see
+    module docstring), NULL for a NULL page or where ``when`` is false.
+
+    The cleaned page is a column of its own, so the section tests and
+    extractions that follow read it rather than repeating the clean-up.
+    """
+    page = F.col(html) if when is None else F.when(when, F.col(html))
+    staged = df.withColumn("_pt_cleaned", _drop_markup(page))
+    c = F.col("_pt_cleaned")
+    region = (F.when(c.rlike(r"(?i)<article\b"), _section(c, "article"))
+              .when(c.rlike(r"(?i)<main\b"), _section(c, "main"))
+              .when(c.rlike(r"(?i)<body\b"), _section(c, "body"))
+              .otherwise(c))
+    staged = staged.withColumn("_pt_region", region)
+    text = decode_entities(F.regexp_replace(F.col("_pt_region"), r"<[^>]*>", ""))
+    staged = staged.withColumn("_pt_text", text)
+    collapsed = F.regexp_replace(F.regexp_replace(F.col("_pt_text"), r"(?U)\s+", " "), r"^ | $", "")
+    return staged.withColumn(out, collapsed).drop("_pt_cleaned", "_pt_region", "_pt_text")
 
 
 def html_text(fragment: Column) -> Column:

@@ -7,9 +7,13 @@ accept trailing text, so the text is wrapped as ``[<reply>,"END"]`` and parsed
 as a variant; only a two-element array whose first element is an object and
 whose second is the sentinel passes.  Field values are kept as compact JSON
 text, as the pipeline later converts them with Python-like ``float`` rules.
+
+The steps add columns one stage at a time (``with_*`` functions): each stage
+refers to the previous stage's columns, so an expensive value such as the
+parsed variant is computed once per row rather than once per use.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.schemas import ASPECTS
@@ -22,104 +26,96 @@ _FENCE = "```"
 _FLOAT_TEXT = (r"^[+-]?((\d(_?\d)*)(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)([eE][+-]?\d(_?\d)*)?$"
                r"|^[+-]?(?i:inf|infinity|nan)$")
 _NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
+_EMPTY_OBJECT = "{}"
 
 
 def repair(reply: Column) -> Column:
     """The fixed reply clean-up; NULL for a fenced reply without a newline."""
     s = F.regexp_replace(reply, _EDGE_SPACE, "")
-    fenced = s.startswith(_FENCE)
     after_first = F.regexp_extract(s, r"(?s)^[^\n]*\n(.*)$", 1)
     # drop the last newline and what follows it, if a newline remains
-    last_cut = F.when(after_first.contains("\n"),
-                      F.regexp_extract(after_first, r"(?s)^(.*)\n", 1)).otherwise(after_first)
-    body = (F.when(~fenced, s)
-            .when(s.contains("\n"), last_cut))
+    without_last = F.regexp_replace(after_first, r"(?s)\n[^\n]*$", "")
+    body = F.when(~s.startswith(_FENCE), s).when(s.contains("\n"), without_last)
     squeezed = F.regexp_replace(body, "[\n \t]", "")
     out = F.replace(squeezed, F.lit("}{"), F.lit("},{"))
     out = F.replace(out, F.lit('""'), F.lit('"'))
     return F.replace(out, F.lit(",,"), F.lit(","))
 
 
-def _wrapped(repaired: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), repaired, F.lit(',"END"]')))
-
-
-def is_single_object(repaired: Column) -> Column:
-    """True when ``repaired`` is exactly one JSON object under strict JSON."""
-    w = _wrapped(repaired)
-    size = F.array_size(F.try_variant_get(w, "$", "array<variant>"))
-    first_type = F.schema_of_variant(F.variant_get(w, "$[0]"))
-    return (repaired.isNotNull() & w.isNotNull() & (size == 2)
-            & (F.try_variant_get(w, "$[1]", "string") == "END")
-            & first_type.startswith("OBJECT"))
-
-
 def _vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _truthy(v: Column) -> Column:
-    """Python truthiness of a JSON value held in a variant (absent is falsy)."""
-    t = _vtype(v)
+def _is_number(t: Column) -> Column:
+    return t.rlike(_NUMBER_TYPES)
+
+
+def _truthy(v: Column, t: Column) -> Column:
+    """Python truthiness of a JSON value ``v`` of variant type ``t`` (absent is falsy)."""
     text = F.to_json(v)
-    is_number = t.rlike(_NUMBER_TYPES)
     return (v.isNotNull()
             & ~text.isin("null", "false", '""', "[]", "{}")
-            & ~(is_number & (F.try_variant_get(v, "$", "double") == 0)))
+            & ~(_is_number(t) & (F.try_variant_get(v, "$", "double") == 0)))
 
 
-def _json_text(repaired: Column, value: Column, key: str) -> Column:
-    """Compact JSON text of ``value`` (the variant under ``key`` of the reply).
+def _json_text(repaired: Column, v: Column, t: Column, key: str) -> Column:
+    """Compact JSON text of ``v``, the value under ``key`` of the reply.
 
     Objects, arrays and numbers are copied from the reply text, keeping key
     order and Python-like number rendering; strings, booleans and null are
     rendered from the variant so that strings keep their quotes.
     """
-    t = _vtype(value)
     copied = F.get_json_object(repaired, f"$.{key}")
-    return (F.when(value.isNull(), F.lit(None).cast("string"))
-            .when(t.startswith("OBJECT") | t.startswith("ARRAY") | t.rlike(_NUMBER_TYPES), copied)
-            .otherwise(F.to_json(value)))
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(t.startswith("OBJECT") | t.startswith("ARRAY") | _is_number(t), copied)
+            .otherwise(F.to_json(v)))
 
 
-def pick_fields(repaired: Column, parsed: Column) -> dict[str, Column]:
-    """The score fields of a parsed reply, as JSON text, with fallback keys.
+def _stage(df: DataFrame, **cols: Column) -> DataFrame:
+    return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
-    ``overall`` is ``overall_sentiment`` when truthy, else ``sentiment``;
-    ``confidence`` is ``confidence_score`` when truthy, else ``confidence``;
-    ``aspects`` is the ``aspects`` value.  All are NULL unless ``parsed``.
-    """
-    obj = F.variant_get(_wrapped(repaired), "$[0]")
 
-    def field(key: str) -> Column:
-        return F.variant_get(obj, f"$.{key}")
+_PICKED = {"o1": "overall_sentiment", "o2": "sentiment", "c1": "confidence_score",
+           "c2": "confidence", "a": "aspects"}
+
 
-    def with_fallback(primary: str, alias: str) -> Column:
-        p, a = field(primary), field(alias)
-        return F.when(_truthy(p), _json_text(repaired, p, primary)) \
-            .otherwise(_json_text(repaired, a, alias))
+def with_parse(df: DataFrame, repaired: str = "repaired", usable: Column | None = None) -> DataFrame:
+    """Add ``parsed`` (exactly one strict JSON object) and the picked score
+    fields as JSON text: ``overall`` (``overall_sentiment`` when truthy, else
+    ``sentiment``), ``confidence`` (``confidence_score`` when truthy, else
+    ``confidence``) and ``aspects``.  Fields are NULL unless parsed (and
+    ``usable``, when given)."""
+    r = F.col(repaired)
+    w = _stage(df, _w=F.try_parse_json(F.concat(F.lit("["), r, F.lit(',"END"]'))))
+    w = _stage(w, _obj=F.try_variant_get(F.col("_w"), "$[0]", "variant"),
+               _size=F.array_size(F.try_variant_get(F.col("_w"), "$", "array<variant>")),
+               _end=F.try_variant_get(F.col("_w"), "$[1]", "string"))
+    parsed = (r.isNotNull() & F.col("_w").isNotNull() & (F.col("_size") == 2)
+              & (F.col("_end") == "END") & _vtype(F.col("_obj")).startswith("OBJECT"))
+    w = _stage(w, parsed=F.coalesce(parsed, F.lit(False)),
+               **{f"_{t}": F.variant_get(F.col("_obj"), f"$.{k}", "variant") for t, k in _PICKED.items()})
+    w = _stage(w, **{f"_{t}_t": _vtype(F.col(f"_{t}")) for t in _PICKED})
 
-    def only_parsed(c: Column) -> Column:
-        return F.when(parsed, c)
+    def text(tag: str) -> Column:
+        return _json_text(r, F.col(f"_{tag}"), F.col(f"_{tag}_t"), _PICKED[tag])
 
-    return {
-        "overall": only_parsed(with_fallback("overall_sentiment", "sentiment")),
-        "confidence": only_parsed(with_fallback("confidence_score", "confidence")),
-        "aspects": only_parsed(_json_text(repaired, field("aspects"), "aspects")),
-    }
+    def pick(first: str, second: str) -> Column:
+        return F.when(_truthy(F.col(f"_{first}"), F.col(f"_{first}_t")), text(first)).otherwise(text(second))
 
+    keep = F.col("parsed") if usable is None else (F.col("parsed") & usable)
+    w = _stage(w, overall=F.when(keep, pick("o1", "o2")), confidence=F.when(keep, pick("c1", "c2")),
+               aspects=F.when(keep, text("a")))
+    return w.drop(*[c for c in w.columns if c.startswith("_")])
 
-def _to_float(v: Column) -> tuple[Column, Column]:
+
+def _float_of(v: Column, t: Column) -> tuple[Column, Column]:
     """Python ``float()`` of a JSON value: (value, error type or NULL)."""
-    t = _vtype(v)
     s = F.try_variant_get(v, "$", "string")
-    as_number = F.try_variant_get(v, "$", "double")
     from_text = F.replace(s, F.lit("_"), F.lit("")).try_cast("double")
-    value = (F.when(t.rlike(_NUMBER_TYPES), as_number)
+    value = (F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
              .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), 1.0).otherwise(0.0))
              .when((t == "STRING") & s.rlike(_FLOAT_TEXT), from_text))
-    error = (F.when(v.isNull() | (t == "NULL"), F.lit("TypeError"))
-             .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit("TypeError"))
+    error = (F.when(v.isNull() | ~(_is_number(t) | t.isin("BOOLEAN", "STRING")), F.lit("TypeError"))
              .when(value.isNull(), F.lit("ValueError")))
     return value, error
 
@@ -128,46 +124,58 @@ def _clamp(x: Column) -> Column:
     return F.when(x.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), x)))
 
 
-def normalize(overall: Column, confidence: Column, aspects: Column) -> dict[str, Column]:
-    """Typed, clamped scores and the four aspect records from picked JSON texts.
+def with_normalize(df: DataFrame, overall: str = "overall", confidence: str = "confidence",
+                   aspects: str = "aspects") -> DataFrame:
+    """Add typed, clamped scores and the four aspect records from picked JSON texts.
 
-    Returns columns for ``overall_sentiment``, ``confidence_score``, each
-    aspect's ``<A>_sentiment`` and ``<A>_relevant``, and ``error_type``: the
-    first failure in the order overall, confidence, then the aspects.  A row
-    with an error has every score column NULL.
+    Adds ``overall_sentiment``, ``confidence_score``, each aspect's
+    ``<A>_sentiment`` and ``<A>_relevant``, and ``error_type``: the first
+    failure in the order overall, confidence, then the aspects.  A row with an
+    error has every score column NULL.
     """
-    o_val, o_err = _to_float(F.try_parse_json(overall))
-    c_val, c_err = _to_float(F.try_parse_json(confidence))
-    asp = F.coalesce(F.try_parse_json(aspects), F.parse_json(F.lit("{}")))
-    asp_is_object = _vtype(asp).startswith("OBJECT")
-
-    errors = [o_err, c_err]
-    cols: dict[str, Column] = {}
+    empty = F.parse_json(F.lit(_EMPTY_OBJECT))
+    w = _stage(df, _ov=F.try_parse_json(F.col(overall)), _cv=F.try_parse_json(F.col(confidence)),
+               _av=F.coalesce(F.try_parse_json(F.col(aspects)), empty))
+    w = _stage(w, _ov_t=_vtype(F.col("_ov")), _cv_t=_vtype(F.col("_cv")), _av_t=_vtype(F.col("_av")),
+               **{f"_n_{a}": F.coalesce(F.try_variant_get(F.col("_av"), f"$.{a}", "variant"), empty)
+                  for a in ASPECTS})
+    nodes = {}
+    for a in ASPECTS:
+        nodes[f"_n_{a}_t"] = _vtype(F.col(f"_n_{a}"))
+        nodes[f"_r_{a}"] = F.try_variant_get(F.col(f"_n_{a}"), "$.relevant", "variant")
+        nodes[f"_s_{a}"] = F.try_variant_get(F.col(f"_n_{a}"), "$.sentiment", "variant")
+    w = _stage(w, **nodes)
+    w = _stage(w, **{f"_{k}_{a}_t": _vtype(F.col(f"_{k}_{a}")) for a in ASPECTS for k in ("r", "s")})
+
+    o_val, o_err = _float_of(F.col("_ov"), F.col("_ov_t"))
+    c_val, c_err = _float_of(F.col("_cv"), F.col("_cv_t"))
+    values = {"_o": o_val, "_o_err": o_err, "_c": c_val, "_c_err": c_err}
+    for a in ASPECTS:
+        rel, rel_t = F.col(f"_r_{a}"), F.col(f"_r_{a}_t")
+        values[f"_rel_{a}"] = (F.when(rel.isNull(), F.lit(False))
+                               .when(rel_t == "NULL", F.lit(None).cast("boolean"))
+                               .when(rel_t == "BOOLEAN", F.try_variant_get(rel, "$", "boolean"))
+                               .otherwise(_truthy(rel, rel_t)))
+    w = _stage(w, **values)
+
+    aspect_cols = {}
+    for a in ASPECTS:
+        sent, sent_t = F.col(f"_s_{a}"), F.col(f"_s_{a}_t")
+        s_val, s_err = _float_of(sent, sent_t)
+        active = F.coalesce(F.col(f"_rel_{a}"), F.lit(False))
+        aspect_cols[f"_sent_{a}"] = F.when(active, F.when(sent.isNull(), F.lit(0.0)).otherwise(s_val))
+        aspect_cols[f"_err_{a}"] = (
+            F.when(~F.col("_av_t").startswith("OBJECT") | ~F.col(f"_n_{a}_t").startswith("OBJECT"),
+                   F.lit("AttributeError"))
+            .when(active & sent.isNotNull(), s_err))
+    w = _stage(w, **aspect_cols)
+    errors = [F.col("_o_err"), F.col("_c_err")] + [F.col(f"_err_{a}") for a in ASPECTS]
+    w = _stage(w.drop("error_type") if "error_type" in w.columns else w, error_type=F.coalesce(*errors))
+    ok = F.col("error_type").isNull()
+    out = {"overall_sentiment": F.when(ok, _clamp(F.col("_o"))),
+           "confidence_score": F.when(ok, _clamp(F.col("_c")))}
     for a in ASPECTS:
-        node = F.coalesce(F.variant_get(asp, f"$.{a}"), F.parse_json(F.lit("{}")))
-        node_is_object = _vtype(node).startswith("OBJECT")
-        rel = F.variant_get(node, "$.relevant")
-        rel_type = _vtype(rel)
-        relevant = (F.when(rel.isNull(), F.lit(False))
-                    .when(rel_type == "NULL", F.lit(None).cast("boolean"))
-                    .when(rel_type == "BOOLEAN", F.try_variant_get(rel, "$", "boolean"))
-                    .otherwise(_truthy(rel)))
-        sent = F.variant_get(node, "$.sentiment")
-        s_val, s_err = _to_float(sent)
-        active = F.coalesce(relevant, F.lit(False))
-        sentiment = F.when(active, F.when(sent.isNull(), F.lit(0.0)).otherwise(s_val))
-        err = (F.when(~asp_is_object | ~node_is_object, F.lit("AttributeError"))
-               .when(active & sent.isNotNull(), s_err))
-        errors.append(err)
-        cols[f"{a}_sentiment"] = sentiment
-        cols[f"{a}_relevant"] = relevant
-    error_type = F.coalesce(*errors)
-    ok = error_type.isNull()
-    out = {
-        "overall_sentiment": F.when(ok, _clamp(o_val)),
-        "confidence_score": F.when(ok, _clamp(c_val)),
-    }
-    for name, c in cols.items():
-        out[name] = F.when(ok, c)
-    out["error_type"] = error_type
-    return out
+        out[f"{a}_sentiment"] = F.when(ok, F.col(f"_sent_{a}"))
+        out[f"{a}_relevant"] = F.when(ok, F.col(f"_rel_{a}"))
+    w = _stage(w.drop(*[c for c in out if c in w.columns]), **out)
+    return w.drop(*[c for c in w.columns if c.startswith("_")])

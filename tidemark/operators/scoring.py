@@ -104,19 +104,16 @@ def repaired_replies(recorded: DataFrame) -> DataFrame:
 
 
 def parse_repaired(repaired: DataFrame) -> DataFrame:
-    """Strict parse of each repaired reply, with the score fields as JSON text."""
-    parsed = replies.is_single_object(F.col("repaired"))
-    with_flag = repaired.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
-    fields = replies.pick_fields(F.col("repaired"), F.col("parsed"))
-    return with_flag.select("article_url", "attempt", "parsed",
-                            *[c.alias(n) for n, c in fields.items()])
+    """Strict parse of each repaired reply, with the picked score fields as JSON text."""
+    return (replies.with_parse(repaired)
+            .select("article_url", "attempt", "parsed", "overall", "confidence", "aspects"))
 
 
 def normalize_parsed(parsed: DataFrame) -> DataFrame:
     """Typed, clamped scores and aspects (or an error type) for parsed replies."""
-    cols = replies.normalize(F.col("overall"), F.col("confidence"), F.col("aspects"))
-    return (parsed.where(F.col("parsed"))
-            .select("article_url", "attempt", *[c.alias(n) for n, c in cols.items()]))
+    out = replies.with_normalize(parsed.where(F.col("parsed")))
+    return out.select("article_url", "attempt", "overall_sentiment", "confidence_score",
+                      *ASPECT_COLUMNS, "error_type")
 
 
 def score_replies(recorded: DataFrame) -> DataFrame:
@@ -128,34 +125,31 @@ def score_replies(recorded: DataFrame) -> DataFrame:
     not retried.  Failed rows have NULL scores, version 'failed' and the
     article's latest call time.
     """
-    calls = recorded.select("article_url", "attempt", "reply", "error", "scored_at",
-                            "model_version", "batch_id").distinct()
-    repaired = replies.repair(F.col("reply"))
-    usable_flag = (F.col("error").isNull() & F.col("reply").isNotNull()
-                   & F.coalesce(replies.is_single_object(F.col("_repaired")), F.lit(False)))
-    calls = calls.withColumn("_repaired", repaired).withColumn("usable", usable_flag)
-    picked = replies.pick_fields(F.col("_repaired"), F.col("usable"))
-    calls = calls.select("*", *[c.alias(n) for n, c in picked.items()])
+    calls = (recorded.select("article_url", "attempt", "reply", "error", "scored_at",
+                             "model_version", "batch_id").distinct()
+             .withColumn("repaired", replies.repair(F.col("reply"))))
+    usable = F.col("error").isNull() & F.col("reply").isNotNull()
+    calls = replies.with_parse(calls, usable=usable).withColumn("usable", usable & F.col("parsed"))
     used = F.struct("attempt", "reply", "scored_at", "model_version", "overall", "confidence", "aspects")
     per_article = (calls.groupBy("article_url")
                    .agg(F.min_by(used, F.when(F.col("usable"), F.col("attempt"))).alias("u"),
                         F.max("scored_at").alias("last_call"),
                         F.max("batch_id").alias("batch_id")))
-    norm = replies.normalize(F.col("u.overall"), F.col("u.confidence"), F.col("u.aspects"))
+    norm = replies.with_normalize(per_article.select("*", "u.overall", "u.confidence", "u.aspects"))
     has_call = F.col("u").isNotNull()
-    error_type = F.when(~has_call, F.lit(CALL_ERROR)).otherwise(norm["error_type"])
-    good = error_type.isNull()
+    error_type = F.when(~has_call, F.lit(CALL_ERROR)).otherwise(F.col("error_type"))
+    norm = norm.withColumn("error_type", error_type)
+    good = F.col("error_type").isNull()
     cols = [F.col("article_url"),
-            F.when(good, norm["overall_sentiment"]).alias("overall_sentiment"),
-            F.when(good, norm["confidence_score"]).alias("confidence_score"),
+            F.when(good, F.col("overall_sentiment")).alias("overall_sentiment"),
+            F.when(good, F.col("confidence_score")).alias("confidence_score"),
             F.when(good, F.col("u.scored_at")).otherwise(F.col("last_call")).alias("timestamp"),
             F.when(good, F.col("u.model_version")).otherwise(F.lit(FAILED_VERSION)).alias("model_version")]
     for a in ASPECTS:
-        cols += [F.when(good, norm[f"{a}_sentiment"]).alias(f"{a}_sentiment"),
-                 F.when(good, norm[f"{a}_relevant"]).otherwise(F.lit(False)).alias(f"{a}_relevant")]
-    cols += [F.when(good, F.col("u.reply")).alias("raw_analysis"),
-             error_type.alias("error_type"), F.col("batch_id")]
-    return per_article.select(*cols)
+        cols += [F.when(good, F.col(f"{a}_sentiment")).alias(f"{a}_sentiment"),
+                 F.when(good, F.col(f"{a}_relevant")).otherwise(F.lit(False)).alias(f"{a}_relevant")]
+    cols += [F.when(good, F.col("u.reply")).alias("raw_analysis"), F.col("error_type"), F.col("batch_id")]
+    return norm.select(*cols)
 
 
 def batch_error_counts(scored: DataFrame) -> DataFrame:

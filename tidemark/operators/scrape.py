@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.html import page_text
+from tidemark.functions.html import with_page_text
 from tidemark.functions.times import strip
 from tidemark.functions.urls import url_domain
 
@@ -85,13 +85,14 @@ def fetch_quality_gate(attempts: DataFrame) -> DataFrame:
     """For every recorded fetch: status 200, a non-NULL body longer than 25
     characters stripped, main text of at least 25 characters, and for
     ``requests`` a body over 1,000 bytes."""
-    gate = passes_gate(F.col("status_code"), F.col("body"), F.col("strategy"), page_text(F.col("body")))
-    return attempts.select("url", "strategy", "attempt", gate.alias("passes"))
+    staged = with_page_text(attempts, "body", "_text", when=F.col("status_code") == 200)
+    gate = passes_gate(F.col("status_code"), F.col("body"), F.col("strategy"), F.col("_text"))
+    return staged.select("url", "strategy", "attempt", gate.alias("passes"))
 
 
 def article_text(attempts: DataFrame) -> DataFrame:
     """Main text of every fetched page, without script, navigation and footer."""
-    return attempts.select("url", "strategy", "attempt", page_text(F.col("body")).alias("text"))
+    return with_page_text(attempts, "body", "text").select("url", "strategy", "attempt", "text")
 
 
 def _candidates(attempts: DataFrame, current: DataFrame) -> DataFrame:
@@ -103,12 +104,11 @@ def _candidates(attempts: DataFrame, current: DataFrame) -> DataFrame:
     planned = _with_plan_info(attempts, current)
     rank = F.when(F.col("known"), F.when(F.col("strategy") == F.col("stored_strategy"), F.lit(1))) \
         .otherwise(_default_rank(F.col("strategy")))
-    text = page_text(F.col("body"))
+    planned = with_page_text(planned.withColumn("rank", rank), "body", "text",
+                             when=F.col("rank").isNotNull() & (F.col("status_code") == 200))
     return (planned
-            .withColumn("rank", rank)
             .withColumn("rank1_strategy", F.when(F.col("known"), F.col("stored_strategy"))
                         .otherwise(F.lit(DEFAULT_METHODS[0])))
-            .withColumn("text", F.when((F.col("status_code") == 200) & F.col("body").isNotNull(), text))
             .withColumn("passes", F.col("rank").isNotNull()
                         & F.col("attempt").between(1, MAX_ATTEMPT)
                         & passes_gate(F.col("status_code"), F.col("body"), F.col("strategy"), F.col("text"))))
@@ -201,9 +201,9 @@ def replay_strategies(attempts: DataFrame, strategies: DataFrame) -> DataFrame:
     current = strategy_current(strategies)
     rows = (attempts.withColumn("domain", url_domain(F.col("url")))
             .join(current.select("domain", F.col("strategy").alias("orig")), "domain", "left"))
-    text = F.when((F.col("status_code") == 200) & F.col("body").isNotNull(), page_text(F.col("body")))
+    rows = with_page_text(rows, "body", "_text", when=F.col("status_code") == 200)
     rows = rows.withColumn("ok", F.col("attempt").between(1, MAX_ATTEMPT)
-                           & passes_gate(F.col("status_code"), F.col("body"), F.col("strategy"), text))
+                           & passes_gate(F.col("status_code"), F.col("body"), F.col("strategy"), F.col("_text")))
 
     def first_ok(strategy: Column) -> Column:
         return F.max(((F.col("attempt") == 1) & (F.col("strategy") == strategy) & F.col("ok")).cast("int"))

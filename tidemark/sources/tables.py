@@ -67,6 +67,15 @@ class TableStore:
         versions = self._versions(name)
         return versions[-1] if versions else None
 
+    def exists(self, path: str) -> bool:
+        """True when ``path`` (a file or folder) exists."""
+        fs, hpath, _ = self._fs(path)
+        return bool(fs.exists(hpath))
+
+    def mark(self, path: str) -> None:
+        """Record a commit marker at ``path`` (an empty Parquet folder)."""
+        self.spark.range(0).write.mode("overwrite").parquet(path)
+
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v={version}"
 
