@@ -11,7 +11,7 @@ from tidemark.plans.common import load, open_store
 from tidemark.sources.tables import TableStore
 
 STRATEGY_CURRENT_SQL = """
-SELECT domain, arg_max(strategies, seq) AS strategy
+SELECT domain, arg_max({'s': strategies}, seq).s AS strategy
 FROM domain_strategies WHERE domain IS NOT NULL GROUP BY domain
 """
 
