@@ -42,86 +42,88 @@ def repair(reply: Column) -> Column:
     return F.replace(out, F.lit(",,"), F.lit(","))
 
 
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _sql(text: str) -> str:
+    """A SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_number(t: Column) -> Column:
-    return t.rlike(_NUMBER_TYPES)
+_NUMBER = f"rlike({{t}}, {_sql(_NUMBER_TYPES)})"
 
 
-def _truthy(v: Column, t: Column) -> Column:
-    """Python truthiness of a JSON value ``v`` of variant type ``t`` (absent is falsy)."""
-    text = F.to_json(v)
-    return (v.isNotNull()
-            & ~text.isin("null", "false", '""', "[]", "{}")
-            & ~(_is_number(t) & (F.try_variant_get(v, "$", "double") == 0)))
+def _is_number(t: str) -> str:
+    return _NUMBER.format(t=t)
 
 
-def _json_text(repaired: Column, v: Column, t: Column, key: str) -> Column:
-    """Compact JSON text of ``v``, the value under ``key`` of the reply.
+def _truthy(v: str, t: str) -> str:
+    """SQL: Python truthiness of JSON value ``v`` of variant type ``t`` (absent is falsy)."""
+    return (f"({v} IS NOT NULL AND NOT to_json({v}) IN ('null', 'false', '\"\"', '[]', '{{}}') "
+            f"AND NOT coalesce({_is_number(t)} AND try_variant_get({v}, '$', 'double') = 0, false))")
+
+
+def _json_text(repaired: str, v: str, t: str, key: str) -> str:
+    """SQL: compact JSON text of ``v``, the value under ``key`` of the reply.
 
     Objects, arrays and numbers are copied from the reply text, keeping key
     order and Python-like number rendering; strings, booleans and null are
     rendered from the variant so that strings keep their quotes.
     """
-    copied = F.get_json_object(repaired, f"$.{key}")
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(t.startswith("OBJECT") | t.startswith("ARRAY") | _is_number(t), copied)
-            .otherwise(F.to_json(v)))
+    return (f"CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN startswith({t}, 'OBJECT') OR startswith({t}, 'ARRAY') OR {_is_number(t)} "
+            f"THEN get_json_object({repaired}, '$.{key}') ELSE to_json({v}) END")
 
 
-def _stage(df: DataFrame, **cols: Column) -> DataFrame:
-    return df.select("*", *[c.alias(n) for n, c in cols.items()])
+def _stage(df: DataFrame, **cols: str) -> DataFrame:
+    return df.selectExpr("*", *[f"{expr} AS {name}" for name, expr in cols.items()])
 
 
 _PICKED = {"o1": "overall_sentiment", "o2": "sentiment", "c1": "confidence_score",
            "c2": "confidence", "a": "aspects"}
 
 
-def with_parse(df: DataFrame, repaired: str = "repaired", usable: Column | None = None) -> DataFrame:
+def with_parse(df: DataFrame, repaired: str = "repaired", usable: str | None = None) -> DataFrame:
     """Add ``parsed`` (exactly one strict JSON object) and the picked score
     fields as JSON text: ``overall`` (``overall_sentiment`` when truthy, else
     ``sentiment``), ``confidence`` (``confidence_score`` when truthy, else
-    ``confidence``) and ``aspects``.  Fields are NULL unless parsed (and
-    ``usable``, when given)."""
-    r = F.col(repaired)
-    w = _stage(df, _w=F.try_parse_json(F.concat(F.lit("["), r, F.lit(',"END"]'))))
-    w = _stage(w, _obj=F.try_variant_get(F.col("_w"), "$[0]", "variant"),
-               _size=F.array_size(F.try_variant_get(F.col("_w"), "$", "array<variant>")),
-               _end=F.try_variant_get(F.col("_w"), "$[1]", "string"))
-    parsed = (r.isNotNull() & F.col("_w").isNotNull() & (F.col("_size") == 2)
-              & (F.col("_end") == "END") & _vtype(F.col("_obj")).startswith("OBJECT"))
-    w = _stage(w, parsed=F.coalesce(parsed, F.lit(False)),
-               **{f"_{t}": F.variant_get(F.col("_obj"), f"$.{k}", "variant") for t, k in _PICKED.items()})
-    w = _stage(w, **{f"_{t}_t": _vtype(F.col(f"_{t}")) for t in _PICKED})
-
-    def text(tag: str) -> Column:
-        return _json_text(r, F.col(f"_{tag}"), F.col(f"_{tag}_t"), _PICKED[tag])
-
-    def pick(first: str, second: str) -> Column:
-        return F.when(_truthy(F.col(f"_{first}"), F.col(f"_{first}_t")), text(first)).otherwise(text(second))
-
-    keep = F.col("parsed") if usable is None else (F.col("parsed") & usable)
-    w = _stage(w, overall=F.when(keep, pick("o1", "o2")), confidence=F.when(keep, pick("c1", "c2")),
-               aspects=F.when(keep, text("a")))
+    ``confidence``) and ``aspects``.  Fields are NULL unless parsed (and the
+    SQL condition ``usable`` holds, when given)."""
+    r = f"`{repaired}`"
+    w = _stage(df, _w=f"""try_parse_json(concat('[', {r}, ',"END"]'))""")
+    w = _stage(w, _obj="try_variant_get(_w, '$[0]', 'variant')",
+               _size="array_size(try_variant_get(_w, '$', 'array<variant>'))",
+               _end="try_variant_get(_w, '$[1]', 'string')")
+    parsed = (f"coalesce({r} IS NOT NULL AND _w IS NOT NULL AND _size = 2 AND _end = 'END' "
+              f"AND startswith(schema_of_variant(_obj), 'OBJECT'), false)")
+    w = _stage(w, parsed=parsed,
+               **{f"_{t}": f"variant_get(_obj, '$.{k}', 'variant')" for t, k in _PICKED.items()})
+    w = _stage(w, **{f"_{t}_t": f"schema_of_variant(_{t})" for t in _PICKED})
+
+    def text(tag: str) -> str:
+        return _json_text(r, f"_{tag}", f"_{tag}_t", _PICKED[tag])
+
+    def pick(first: str, second: str) -> str:
+        return f"CASE WHEN {_truthy(f'_{first}', f'_{first}_t')} THEN {text(first)} ELSE {text(second)} END"
+
+    keep = "parsed" if usable is None else f"(parsed AND ({usable}))"
+    w = _stage(w, overall=f"CASE WHEN {keep} THEN {pick('o1', 'o2')} END",
+               confidence=f"CASE WHEN {keep} THEN {pick('c1', 'c2')} END",
+               aspects=f"CASE WHEN {keep} THEN {text('a')} END")
     return w.drop(*[c for c in w.columns if c.startswith("_")])
 
 
-def _float_of(v: Column, t: Column) -> tuple[Column, Column]:
-    """Python ``float()`` of a JSON value: (value, error type or NULL)."""
-    s = F.try_variant_get(v, "$", "string")
-    from_text = F.replace(s, F.lit("_"), F.lit("")).try_cast("double")
-    value = (F.when(_is_number(t), F.try_variant_get(v, "$", "double"))
-             .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), 1.0).otherwise(0.0))
-             .when((t == "STRING") & s.rlike(_FLOAT_TEXT), from_text))
-    error = (F.when(v.isNull() | ~(_is_number(t) | t.isin("BOOLEAN", "STRING")), F.lit("TypeError"))
-             .when(value.isNull(), F.lit("ValueError")))
+def _float_of(v: str, t: str) -> tuple[str, str]:
+    """SQL: Python ``float()`` of a JSON value: (value, error type or NULL)."""
+    s = f"try_variant_get({v}, '$', 'string')"
+    value = (f"CASE WHEN {_is_number(t)} THEN try_variant_get({v}, '$', 'double') "
+             f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN try_variant_get({v}, '$', 'boolean') THEN 1.0D ELSE 0.0D END "
+             f"WHEN {t} = 'STRING' AND rlike({s}, {_sql(_FLOAT_TEXT)}) "
+             f"THEN try_cast(replace({s}, '_', '') AS DOUBLE) END")
+    error = (f"CASE WHEN {v} IS NULL OR NOT ({_is_number(t)} OR {t} IN ('BOOLEAN', 'STRING')) THEN 'TypeError' "
+             f"WHEN ({value}) IS NULL THEN 'ValueError' END")
     return value, error
 
 
-def _clamp(x: Column) -> Column:
-    return F.when(x.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), x)))
+def _clamp(x: str) -> str:
+    return f"CASE WHEN {x} IS NOT NULL THEN greatest(-1.0D, least(1.0D, {x})) END"
 
 
 def with_normalize(df: DataFrame, overall: str = "overall", confidence: str = "confidence",
@@ -133,49 +135,46 @@ def with_normalize(df: DataFrame, overall: str = "overall", confidence: str = "c
     failure in the order overall, confidence, then the aspects.  A row with an
     error has every score column NULL.
     """
-    empty = F.parse_json(F.lit(_EMPTY_OBJECT))
-    w = _stage(df, _ov=F.try_parse_json(F.col(overall)), _cv=F.try_parse_json(F.col(confidence)),
-               _av=F.coalesce(F.try_parse_json(F.col(aspects)), empty))
-    w = _stage(w, _ov_t=_vtype(F.col("_ov")), _cv_t=_vtype(F.col("_cv")), _av_t=_vtype(F.col("_av")),
-               **{f"_n_{a}": F.coalesce(F.try_variant_get(F.col("_av"), f"$.{a}", "variant"), empty)
-                  for a in ASPECTS})
+    empty = f"parse_json('{_EMPTY_OBJECT}')"
+    w = _stage(df, _ov=f"try_parse_json(`{overall}`)", _cv=f"try_parse_json(`{confidence}`)",
+               _av=f"coalesce(try_parse_json(`{aspects}`), {empty})")
+    w = _stage(w, _ov_t="schema_of_variant(_ov)", _cv_t="schema_of_variant(_cv)", _av_t="schema_of_variant(_av)",
+               **{f"_n_{a}": f"coalesce(try_variant_get(_av, '$.{a}', 'variant'), {empty})" for a in ASPECTS})
     nodes = {}
     for a in ASPECTS:
-        nodes[f"_n_{a}_t"] = _vtype(F.col(f"_n_{a}"))
-        nodes[f"_r_{a}"] = F.try_variant_get(F.col(f"_n_{a}"), "$.relevant", "variant")
-        nodes[f"_s_{a}"] = F.try_variant_get(F.col(f"_n_{a}"), "$.sentiment", "variant")
+        nodes[f"_n_{a}_t"] = f"schema_of_variant(_n_{a})"
+        nodes[f"_r_{a}"] = f"try_variant_get(_n_{a}, '$.relevant', 'variant')"
+        nodes[f"_s_{a}"] = f"try_variant_get(_n_{a}, '$.sentiment', 'variant')"
     w = _stage(w, **nodes)
-    w = _stage(w, **{f"_{k}_{a}_t": _vtype(F.col(f"_{k}_{a}")) for a in ASPECTS for k in ("r", "s")})
+    w = _stage(w, **{f"_{k}_{a}_t": f"schema_of_variant(_{k}_{a})" for a in ASPECTS for k in ("r", "s")})
 
-    o_val, o_err = _float_of(F.col("_ov"), F.col("_ov_t"))
-    c_val, c_err = _float_of(F.col("_cv"), F.col("_cv_t"))
+    o_val, o_err = _float_of("_ov", "_ov_t")
+    c_val, c_err = _float_of("_cv", "_cv_t")
     values = {"_o": o_val, "_o_err": o_err, "_c": c_val, "_c_err": c_err}
     for a in ASPECTS:
-        rel, rel_t = F.col(f"_r_{a}"), F.col(f"_r_{a}_t")
-        values[f"_rel_{a}"] = (F.when(rel.isNull(), F.lit(False))
-                               .when(rel_t == "NULL", F.lit(None).cast("boolean"))
-                               .when(rel_t == "BOOLEAN", F.try_variant_get(rel, "$", "boolean"))
-                               .otherwise(_truthy(rel, rel_t)))
+        rel, rel_t = f"_r_{a}", f"_r_{a}_t"
+        values[f"_rel_{a}"] = (f"CASE WHEN {rel} IS NULL THEN false WHEN {rel_t} = 'NULL' THEN CAST(NULL AS BOOLEAN) "
+                               f"WHEN {rel_t} = 'BOOLEAN' THEN try_variant_get({rel}, '$', 'boolean') "
+                               f"ELSE {_truthy(rel, rel_t)} END")
     w = _stage(w, **values)
 
     aspect_cols = {}
     for a in ASPECTS:
-        sent, sent_t = F.col(f"_s_{a}"), F.col(f"_s_{a}_t")
+        sent, sent_t = f"_s_{a}", f"_s_{a}_t"
         s_val, s_err = _float_of(sent, sent_t)
-        active = F.coalesce(F.col(f"_rel_{a}"), F.lit(False))
-        aspect_cols[f"_sent_{a}"] = F.when(active, F.when(sent.isNull(), F.lit(0.0)).otherwise(s_val))
-        aspect_cols[f"_err_{a}"] = (
-            F.when(~F.col("_av_t").startswith("OBJECT") | ~F.col(f"_n_{a}_t").startswith("OBJECT"),
-                   F.lit("AttributeError"))
-            .when(active & sent.isNotNull(), s_err))
+        active = f"coalesce(_rel_{a}, false)"
+        aspect_cols[f"_sent_{a}"] = (f"CASE WHEN {active} THEN CASE WHEN {sent} IS NULL THEN 0.0D "
+                                     f"ELSE {s_val} END END")
+        aspect_cols[f"_err_{a}"] = (f"CASE WHEN NOT startswith(_av_t, 'OBJECT') OR NOT startswith(_n_{a}_t, 'OBJECT') "
+                                    f"THEN 'AttributeError' WHEN {active} AND {sent} IS NOT NULL THEN {s_err} END")
     w = _stage(w, **aspect_cols)
-    errors = [F.col("_o_err"), F.col("_c_err")] + [F.col(f"_err_{a}") for a in ASPECTS]
-    w = _stage(w.drop("error_type") if "error_type" in w.columns else w, error_type=F.coalesce(*errors))
-    ok = F.col("error_type").isNull()
-    out = {"overall_sentiment": F.when(ok, _clamp(F.col("_o"))),
-           "confidence_score": F.when(ok, _clamp(F.col("_c")))}
+    errors = ["_o_err", "_c_err"] + [f"_err_{a}" for a in ASPECTS]
+    base = w.drop("error_type") if "error_type" in w.columns else w
+    w = _stage(base, error_type=f"coalesce({', '.join(errors)})")
+    out = {"overall_sentiment": f"CASE WHEN error_type IS NULL THEN {_clamp('_o')} END",
+           "confidence_score": f"CASE WHEN error_type IS NULL THEN {_clamp('_c')} END"}
     for a in ASPECTS:
-        out[f"{a}_sentiment"] = F.when(ok, F.col(f"_sent_{a}"))
-        out[f"{a}_relevant"] = F.when(ok, F.col(f"_rel_{a}"))
+        out[f"{a}_sentiment"] = f"CASE WHEN error_type IS NULL THEN _sent_{a} END"
+        out[f"{a}_relevant"] = f"CASE WHEN error_type IS NULL THEN _rel_{a} END"
     w = _stage(w.drop(*[c for c in out if c in w.columns]), **out)
     return w.drop(*[c for c in w.columns if c.startswith("_")])

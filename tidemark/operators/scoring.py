@@ -128,8 +128,8 @@ def score_replies(recorded: DataFrame) -> DataFrame:
     calls = (recorded.select("article_url", "attempt", "reply", "error", "scored_at",
                              "model_version", "batch_id").distinct()
              .withColumn("repaired", replies.repair(F.col("reply"))))
-    usable = F.col("error").isNull() & F.col("reply").isNotNull()
-    calls = replies.with_parse(calls, usable=usable).withColumn("usable", usable & F.col("parsed"))
+    usable = "error IS NULL AND reply IS NOT NULL"
+    calls = replies.with_parse(calls, usable=usable).withColumn("usable", F.expr(f"({usable}) AND parsed"))
     used = F.struct("attempt", "reply", "scored_at", "model_version", "overall", "confidence", "aspects")
     per_article = (calls.groupBy("article_url")
                    .agg(F.min_by(used, F.when(F.col("usable"), F.col("attempt"))).alias("u"),
