@@ -58,9 +58,9 @@ def decode_entities(c: Column) -> Column:
 
 
 def _drop_markup(c: Column) -> Column:
-    out = F.regexp_replace(c, r"(?s)<!--.*?(?:-->|$)", " ")
+    out = F.regexp_replace(c, r"(?s)<!--.*?(?:-->|$)", "")
     for tag in _DROP_ELEMENTS:
-        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?(?:</{tag}\s*>|$)", " ")
+        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?(?:</{tag}\s*>|$)", "")
     return out
 
 

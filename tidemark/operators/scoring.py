@@ -124,32 +124,36 @@ def score_replies(recorded: DataFrame) -> DataFrame:
     used reply whose scores do not convert fails with that error type and is
     not retried.  Failed rows have NULL scores, version 'failed' and the
     article's latest call time.
+
+    Every call is converted before the per-article choice, so the choice is
+    one aggregation (at most two calls per article) and the output columns
+    are plain references to its result.
     """
     calls = (recorded.select("article_url", "attempt", "reply", "error", "scored_at",
                              "model_version", "batch_id").distinct()
              .withColumn("repaired", replies.repair(F.col("reply"))))
     usable = "error IS NULL AND reply IS NOT NULL"
     calls = replies.with_parse(calls, usable=usable).withColumn("usable", F.expr(f"({usable}) AND parsed"))
-    used = F.struct("attempt", "reply", "scored_at", "model_version", "overall", "confidence", "aspects")
+    calls = replies.with_normalize(calls)
+    score_cols = ["overall_sentiment", "confidence_score"] + ASPECT_COLUMNS
+    used = F.struct("attempt", "reply", "scored_at", "model_version", "error_type", *score_cols)
     per_article = (calls.groupBy("article_url")
                    .agg(F.min_by(used, F.when(F.col("usable"), F.col("attempt"))).alias("u"),
                         F.max("scored_at").alias("last_call"),
                         F.max("batch_id").alias("batch_id")))
-    norm = replies.with_normalize(per_article.select("*", "u.overall", "u.confidence", "u.aspects"))
-    has_call = F.col("u").isNotNull()
-    error_type = F.when(~has_call, F.lit(CALL_ERROR)).otherwise(F.col("error_type"))
-    norm = norm.withColumn("error_type", error_type)
-    good = F.col("error_type").isNull()
+    error_type = F.when(F.col("u").isNull(), F.lit(CALL_ERROR)).otherwise(F.col("u.error_type"))
+    good = error_type.isNull()
     cols = [F.col("article_url"),
-            F.when(good, F.col("overall_sentiment")).alias("overall_sentiment"),
-            F.when(good, F.col("confidence_score")).alias("confidence_score"),
+            F.when(good, F.col("u.overall_sentiment")).alias("overall_sentiment"),
+            F.when(good, F.col("u.confidence_score")).alias("confidence_score"),
             F.when(good, F.col("u.scored_at")).otherwise(F.col("last_call")).alias("timestamp"),
             F.when(good, F.col("u.model_version")).otherwise(F.lit(FAILED_VERSION)).alias("model_version")]
     for a in ASPECTS:
-        cols += [F.when(good, F.col(f"{a}_sentiment")).alias(f"{a}_sentiment"),
-                 F.when(good, F.col(f"{a}_relevant")).otherwise(F.lit(False)).alias(f"{a}_relevant")]
-    cols += [F.when(good, F.col("u.reply")).alias("raw_analysis"), F.col("error_type"), F.col("batch_id")]
-    return norm.select(*cols)
+        cols += [F.when(good, F.col(f"u.{a}_sentiment")).alias(f"{a}_sentiment"),
+                 F.when(good, F.col(f"u.{a}_relevant")).otherwise(F.lit(False)).alias(f"{a}_relevant")]
+    cols += [F.when(good, F.col("u.reply")).alias("raw_analysis"), error_type.alias("error_type"),
+             F.col("batch_id")]
+    return per_article.select(*cols)
 
 
 def batch_error_counts(scored: DataFrame) -> DataFrame:
