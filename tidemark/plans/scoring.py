@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,10 +75,14 @@ def score_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recorded_scores(store: TableStore) -> tuple[DataFrame, DataFrame]:
-    """Score rows and the replies they came from, computed from a written copy
-    of the recorded replies so that every output branches from the same rows."""
+    """Score rows and the replies they came from.
+
+    The replies are written once and everything branches from that copy; the
+    score rows are kept (memory, then disk) for the branches that follow and
+    can be recomputed from the written replies if an executor is lost.
+    """
     replies = write_batch(store.read("model_replies"), f"{store.root}/_scoring/replies")
-    return write_batch(scoring.score_replies(replies), f"{store.root}/_scoring/scores"), replies
+    return scoring.score_replies(replies).persist(StorageLevel.MEMORY_AND_DISK), replies
 
 
 def score_articles(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
@@ -90,7 +95,7 @@ def batch_metrics(spark: SparkSession, folder: str, store: TableStore | None = N
     """One health row per scoring batch, also appended to ``processing_metrics``."""
     st = open_store(spark, folder, store, "batch-metrics")
     rows, replies = recorded_scores(st)
-    metrics = write_batch(scoring.batch_metrics(rows, replies), f"{st.root}/_scoring/metrics")
+    metrics = scoring.batch_metrics(rows, replies).persist(StorageLevel.MEMORY_AND_DISK)
     st.append("processing_metrics", metrics.drop("batch_id"))
     return metrics
 

@@ -106,7 +106,8 @@ def scrape_cycle(store: TableStore, source: str, as_of=DEFAULT_AS_OF, time_filte
     failed = scrape.strategy_failures(attempts, current)
     learned = scrape.strategy_learn(rows, current)
     top = strategies.agg(F.max("seq")).first()[0] or 0
-    learned_rows = write_batch(scrape.append_learned(learned, top), f"{store.root}/_cycle/{source}-learned")
+    # reads the written rows and the previous strategy snapshot only, so it is stable
+    learned_rows = scrape.append_learned(learned, top)
     store.append("url_text", rows)
     store.replace("domain_strategies", scrape.strategy_evict(strategies, failed))
     store.append("domain_strategies", learned_rows)

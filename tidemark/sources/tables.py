@@ -13,7 +13,9 @@ so every table lives in numbered snapshot folders ``<root>/<name>/v=<n>``:
   half-written table and the old version stays until the new one is whole.
 
 A store may be layered over a read-only ``seed`` folder: a table that has no
-snapshot yet is read from ``<seed>/<name>.parquet``.
+snapshot yet is read from ``<seed>/<name>.parquet``, and appends to it go to
+``v=0``, which reads as the seed plus the appended files.  No append copies
+existing rows.
 """
 
 from __future__ import annotations
@@ -85,11 +87,18 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         version = self._current(name)
+        seeded = self.seed is not None and version in (None, 0)
+        parts = []
+        if seeded:
+            parts.append(read_table(self.spark, self.seed, name))
         if version is not None:
-            return self.spark.read.schema(TABLES[name]).parquet(self.path(name, version))
-        if self.seed is not None:
-            return read_table(self.spark, self.seed, name)
-        return self.spark.createDataFrame([], TABLES[name])
+            parts.append(self.spark.read.schema(TABLES[name]).parquet(self.path(name, version)))
+        if not parts:
+            return self.spark.createDataFrame([], TABLES[name])
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next snapshot of ``name`` and make it current.
@@ -97,22 +106,14 @@ class TableStore:
         ``df`` may read the current snapshot: the new one goes to its own folder.
         """
         current = self._current(name)
-        if current is None and self.seed is not None:
-            current = 0
-        version = (current or 0) + 1
+        version = 1 if current is None else current + 1
         conform(df, name).write.mode("errorifexists").parquet(self.path(name, version))
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append ``df`` to the current snapshot (starting from the seed if any)."""
-        if self._current(name) is None:
-            base = self.read(name) if self.seed is not None else None
-            if base is not None:
-                self.replace(name, base)
-            else:
-                self.replace(name, self.spark.createDataFrame([], TABLES[name]))
+        """Append ``df`` to the current snapshot (``v=0`` over the seed when none)."""
         version = self._current(name)
-        conform(df, name).write.mode("append").parquet(self.path(name, version))
+        conform(df, name).write.mode("append").parquet(self.path(name, 0 if version is None else version))
 
 
 def write_batch(df: DataFrame, folder: str) -> DataFrame:
