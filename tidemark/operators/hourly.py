@@ -83,7 +83,18 @@ def recent_scores(scores: DataFrame, as_of, days: int = 7) -> DataFrame:
     return scores.where(F.col("timestamp") >= F.date_trunc("hour", cutoff))
 
 
+def recent_ticks(prices: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Price rows that can be valid ticks of hours at or after ``as_of - days``.
+
+    Valid tick times are fixed-width ISO strings, whose text order is time
+    order, so this is a plain string comparison that Parquet can push down.
+    """
+    cutoff = F.date_format(F.date_trunc("hour", as_timestamp(as_of) - F.make_dt_interval(F.lit(days))),
+                           "yyyy-MM-dd'T'HH")
+    return prices.where(F.col("timestamp") >= cutoff)
+
+
 def recent_hourly(scores: DataFrame, prices: DataFrame, as_of, days: int = 7) -> DataFrame:
     """The last ``days`` days of :func:`hourly_metrics`, newest hour first."""
-    table = hourly_metrics(recent_scores(scores, as_of, days), prices)
+    table = hourly_metrics(recent_scores(scores, as_of, days), recent_ticks(prices, as_of, days))
     return since(table, as_of, days).orderBy(F.col("hour").desc(), F.col("btc_price").asc_nulls_last())

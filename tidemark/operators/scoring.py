@@ -78,7 +78,7 @@ def pending_articles(scraped: DataFrame, scores: DataFrame, cap: int | None = No
     Not deduplicated: a URL stored twice gives two rows.  With ``cap``, the
     first ``cap`` rows by (article_url, article_text).
     """
-    scored = scores.select(F.col("article_url").alias("url")).where(F.col("url").isNotNull())
+    scored = scores.select(F.col("article_url").alias("url")).where(F.col("url").isNotNull()).distinct()
     rows = (scraped.where((F.col("success") == "True") & F.col("text").isNotNull())
             .select("url", "text")
             .join(scored, "url", "left_anti")
