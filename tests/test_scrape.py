@@ -83,10 +83,10 @@ def brute_force_replay(spark, fa, ds):
     return {r.domain: (r.s.strategies, r.s.learned_run) for r in final.collect()}
 
 
-@pytest.mark.parametrize("folder", ["sf0.1"])
-def test_replay_matches_run_by_run(spark, sf001, folder):
+@pytest.mark.parametrize("block", [1024, 2])
+def test_replay_matches_run_by_run(spark, sf001, block):
     root = sf001.rsplit("/", 1)[0]
-    fa = load(spark, f"{root}/{folder}", "fetch_attempts")
-    ds = load(spark, f"{root}/{folder}", "domain_strategies")
-    got = {r.domain: (r.strategy, r.learned_run) for r in scrape.replay_strategies(fa, ds).collect()}
+    fa = load(spark, f"{root}/sf0.1", "fetch_attempts")
+    ds = load(spark, f"{root}/sf0.1", "domain_strategies")
+    got = {r.domain: (r.strategy, r.learned_run) for r in scrape.replay_strategies(fa, ds, block).collect()}
     assert got == brute_force_replay(spark, fa, ds)

@@ -59,9 +59,9 @@ def decode_entities(c: Column) -> Column:
 
 def _drop_markup(c: Column) -> Column:
     out = F.regexp_replace(c, r"(?s)<!--.*?(?:-->|$)", "")
-    for tag in _DROP_ELEMENTS:
-        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?(?:</{tag}\s*>|$)", "")
-    return out
+    tags = "|".join(_DROP_ELEMENTS)
+    # one pass: each dropped element runs to its own closing tag (or the end)
+    return F.regexp_replace(out, rf"(?is)<({tags})\b[^>]*>.*?(?:</\1\s*>|$)", "")
 
 
 def _section(c: Column, tag: str) -> Column:

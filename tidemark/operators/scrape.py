@@ -184,7 +184,59 @@ def append_learned(learned: DataFrame, top_seq: int) -> DataFrame:
     return learned.select("domain", "strategies", (F.lit(top_seq) + n).cast("long").alias("seq"))
 
 
-def replay_strategies(attempts: DataFrame, strategies: DataFrame) -> DataFrame:
+# Replay states of one domain, by index: unknown, the original stored method,
+# or a method learned during the replay.
+_STATES = ("unknown", "original") + DEFAULT_METHODS
+_UNKNOWN, _ORIGINAL = 0, 1
+# A transition table maps each state index to ``run_code * 8 + next_state``;
+# run_code 0 means no learned run, 1 keeps the run that set the state, and
+# n + 2 is the run numbered n.
+_NONE, _KEEP = 0, 1
+
+
+def _entry(state: Column, run_code: Column) -> Column:
+    return (run_code * 8 + state).cast("long")
+
+
+def _run_table(fails: list[Column], learned: Column, seq_no: Column) -> Column:
+    """One run's effect on a domain: evict a failing known state, learn for an unknown one."""
+    learned_state = F.lit(None).cast("int")
+    for i, m in enumerate(DEFAULT_METHODS, start=2):
+        learned_state = F.when(learned == m, F.lit(i)).otherwise(learned_state)
+    unknown = F.when(learned_state.isNotNull(), _entry(learned_state, seq_no + 2)) \
+        .otherwise(_entry(F.lit(_UNKNOWN), F.lit(_NONE)))
+    known = [F.when(fail, _entry(F.lit(_UNKNOWN), F.lit(_NONE))).otherwise(_entry(F.lit(i), F.lit(_KEEP)))
+             for i, fail in enumerate(fails, start=1)]
+    return F.array(unknown, *known)
+
+
+def _identity_table() -> Column:
+    return F.array(*[F.lit(i + 8 * _KEEP).cast("long") for i in range(len(_STATES))])
+
+
+def _then(first: Column, second: Column) -> Column:
+    """The table of applying ``first`` and then ``second``."""
+    def step(e: Column) -> Column:
+        nxt = F.element_at(second, (e % 8 + 1).cast("int"))
+        code = F.floor(nxt / 8)
+        return F.when(code == _KEEP, F.floor(e / 8) * 8 + nxt % 8).otherwise(nxt).cast("long")
+    return F.transform(first, step)
+
+
+def _fold_blocks(tables: DataFrame, key: str, block: int) -> DataFrame:
+    """Compose the tables of each group of ``block`` consecutive ``key`` values.
+
+    Each group holds at most ``block`` tables, so no task ever gathers more
+    than ``block`` of a domain's runs; the result is keyed by the group.
+    """
+    grouped = (tables.withColumn("_blk", F.floor(F.col(key) / block))
+               .groupBy("domain", "_blk")
+               .agg(F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), "f"))).alias("fs")))
+    return grouped.select("domain", F.col("_blk").alias(key),
+                          F.aggregate("fs", _identity_table(), lambda acc, x: _then(acc, x["f"])).alias("f"))
+
+
+def replay_strategies(attempts: DataFrame, strategies: DataFrame, block: int = 1024) -> DataFrame:
     """Replay every recorded scrape run in ``run_id`` order against the strategy
     table the previous run left, and return the final current strategies with
     the run that learned each (NULL when it came from the original table).
@@ -192,11 +244,14 @@ def replay_strategies(attempts: DataFrame, strategies: DataFrame) -> DataFrame:
     The table only changes per domain, and a domain's next state depends only
     on its own URLs in the run: a known domain is evicted when one of its URLs
     fails its first attempt with the stored method; an unknown domain learns
-    the method of its last resolved URL.  So every (domain, run) is reduced to
-    a few flags in one distributed pass (per-URL aggregation of the gate
-    results), and each domain folds its runs in order with ``aggregate`` over
-    its sorted (domain, run) summaries: one small struct per run the domain
-    took part in, never its fetch rows.
+    the method of its last resolved URL.  So every (domain, run) is reduced in
+    one distributed pass to a small transition table over the five states a
+    domain can be in (unknown, original method, or one of three learned
+    methods).  Applying tables one after another is associative, so each
+    domain's runs are composed in blocks of ``block`` consecutive runs, then
+    blocks of blocks, and the result is applied to the domain's start state:
+    no task holds more than ``block`` tables, however many runs a hot domain
+    took part in.
     """
     current = strategy_current(strategies)
     rows = (attempts.withColumn("domain", url_domain(F.col("url")))
@@ -217,36 +272,36 @@ def replay_strategies(attempts: DataFrame, strategies: DataFrame) -> DataFrame:
     per_run = (per_url.groupBy("domain", "run_id")
                .agg(*[(F.min(f"ok_{k}") == 0).alias(f"fail_{k}") for k in ("orig",) + DEFAULT_METHODS],
                     F.max_by("method", F.when(F.col("method").isNotNull(), F.col("url"))).alias("learned")))
-    runs = per_run.groupBy("domain").agg(F.array_sort(F.collect_list(F.struct(
-        "run_id", "fail_orig", *[f"fail_{m}" for m in DEFAULT_METHODS], "learned"))).alias("runs"))
-
-    init = F.struct(F.col("known").alias("known"), F.col("strategy").alias("strategy"),
-                    F.col("known").alias("is_orig"), F.lit(None).cast("long").alias("learned_run"))
-
-    def step(state: Column, run: Column) -> Column:
-        failing = F.when(state["is_orig"], run["fail_orig"])
-        for m in DEFAULT_METHODS:
-            failing = failing.when(state["strategy"] == m, run[f"fail_{m}"])
-        failing = failing.otherwise(F.lit(True))
-        evicted = F.struct(F.lit(False).alias("known"), F.lit(None).cast("string").alias("strategy"),
-                           F.lit(False).alias("is_orig"), F.lit(None).cast("long").alias("learned_run"))
-        learned = F.struct(F.lit(True).alias("known"), run["learned"].alias("strategy"),
-                           F.lit(False).alias("is_orig"), run["run_id"].alias("learned_run"))
-        return (F.when(state["known"] & failing, evicted)
-                .when(state["known"], state)
-                .when(run["learned"].isNotNull(), learned)
-                .otherwise(state))
+    # runs numbered 0, 1, 2, ... in run_id order (one small row per run)
+    order = (attempts.select("run_id").distinct()
+             .withColumn("seq_no", F.dense_rank().over(Window.orderBy("run_id")) - 1))
+    fails = [F.coalesce(F.col("fail_orig"), F.lit(True))] + [F.col(f"fail_{m}") for m in DEFAULT_METHODS]
+    tables = (per_run.join(order, "run_id")
+              .select("domain", "seq_no", _run_table(fails, F.col("learned"), F.col("seq_no")).alias("f")))
+    # compose in blocks until at most ``block`` tables per domain remain
+    runs = order.count()
+    level, width = tables, 1
+    while width * block < runs:
+        level = _fold_blocks(level, "seq_no", block)
+        width *= block
+    per_domain = _fold_blocks(level, "seq_no", max(2, runs))
 
     start = current.select("domain", "strategy", F.lit(True).alias("known"))
-    folded = (runs.join(start, "domain", "left")
-              .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
-              .select("domain", F.aggregate("runs", init, step).alias("s"))
-              .where(F.col("s.known"))
-              .select("domain", F.col("s.strategy").alias("strategy"),
-                      F.col("s.learned_run").alias("learned_run")))
-    untouched = (start.join(runs.select("domain"), "domain", "left_anti")
-                 .select("domain", "strategy", F.lit(None).cast("long").alias("learned_run")))
-    return folded.unionByName(untouched)
+    begin = F.when(F.col("known"), F.lit(_ORIGINAL)).otherwise(F.lit(_UNKNOWN))
+    # a domain that took part in no run keeps its start state
+    table = F.coalesce(F.col("f"), _identity_table())
+    final = F.element_at(table, (begin + 1).cast("int"))
+    names = F.lit(None).cast("string")
+    for i, m in enumerate(DEFAULT_METHODS, start=2):
+        names = F.when(F.col("state") == i, F.lit(m)).otherwise(names)
+    ended = (per_domain.join(start, "domain", "full")
+             .select("domain", "strategy", (final % 8).alias("state"), F.floor(final / 8).alias("code"))
+             .where(F.col("state") != _UNKNOWN))
+    learned_at = order.select((F.col("seq_no") + 2).alias("code"), F.col("run_id").alias("learned_run"))
+    return (ended.join(learned_at, "code", "left")
+            .select("domain",
+                    F.when(F.col("state") == _ORIGINAL, F.col("strategy")).otherwise(names).alias("strategy"),
+                    "learned_run"))
 
 
 def domain_scrape_success(scraped: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import replies
 from tidemark.operators import hourly, scoring
 from tidemark.plans.common import load, open_store
-from tidemark.sources.tables import TableStore, write_batch
+from tidemark.sources.tables import TableStore, spread, write_batch
 
 PURGE_FAILED_SCORES_SQL = """
 SELECT article_url, overall_sentiment, confidence_score, "timestamp", model_version,
@@ -56,7 +56,7 @@ def prompt_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replies(spark, folder):
-    return load(spark, folder, "model_replies")
+    return spread(load(spark, folder, "model_replies"))
 
 
 def reply_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import frontier, scrape
 from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans.common import load, open_store
-from tidemark.sources.tables import TableStore
+from tidemark.sources.tables import TableStore, spread
 
 STRATEGY_CURRENT_SQL = """
 SELECT domain, arg_max({'s': strategies}, seq).s AS strategy
@@ -17,7 +17,7 @@ FROM domain_strategies WHERE domain IS NOT NULL GROUP BY domain
 
 
 def _attempts(spark, folder):
-    return load(spark, folder, "fetch_attempts")
+    return spread(load(spark, folder, "fetch_attempts"))
 
 
 def _current(spark, folder):
@@ -96,7 +96,7 @@ def scrape_cycle(store: TableStore, source: str, as_of=DEFAULT_AS_OF, time_filte
                                   store.read("url_text"), as_of, time_filter, cap)
     strategies = store.read("domain_strategies")
     current = scrape.strategy_current(strategies)
-    attempts = store.read("fetch_attempts").join(batch.select("url"), "url", "left_semi")
+    attempts = spread(store.read("fetch_attempts")).join(batch.select("url"), "url", "left_semi")
 
     rows_dir = f"{store.root}/_cycle/{source}-rows"
     from tidemark.sources.tables import write_batch

@@ -116,6 +116,19 @@ class TableStore:
         conform(df, name).write.mode("append").parquet(self.path(name, 0 if version is None else version))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A large input already arrives in many more partitions than there are
+    cores and is returned unchanged; only an input read as fewer partitions
+    than the default parallelism (a small file) is redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def write_batch(df: DataFrame, folder: str) -> DataFrame:
     """Materialise one batch as Parquet in ``folder`` and read it back.
 
