@@ -126,11 +126,12 @@ def score_replies(recorded: DataFrame) -> DataFrame:
     article's latest call time.
 
     Every call is converted before the per-article choice, so the choice is
-    one aggregation (at most two calls per article) and the output columns
-    are plain references to its result.
+    one aggregation (one shuffle, by article; at most two calls per article)
+    and the output columns are plain references to its result.  Repeated
+    identical call rows need no de-duplication: they cannot change the pick.
     """
     calls = (recorded.select("article_url", "attempt", "reply", "error", "scored_at",
-                             "model_version", "batch_id").distinct()
+                             "model_version", "batch_id")
              .withColumn("repaired", replies.repair(F.col("reply"))))
     usable = "error IS NULL AND reply IS NOT NULL"
     calls = replies.with_parse(calls, usable=usable).withColumn("usable", F.expr(f"({usable}) AND parsed"))
