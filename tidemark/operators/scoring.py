@@ -72,6 +72,12 @@ def keep_good_scores(scores: DataFrame) -> DataFrame:
                         & F.col("overall_sentiment").isNotNull())
 
 
+def purgeable_scores(scores: DataFrame) -> DataFrame:
+    """The rows :func:`keep_good_scores` removes."""
+    return scores.where(F.col("model_version").eqNullSafe(FAILED_VERSION)
+                        | F.col("overall_sentiment").isNull())
+
+
 def pending_articles(scraped: DataFrame, scores: DataFrame, cap: int | None = None) -> DataFrame:
     """Successful scrapes ('True' exactly, text present) without any score row.
 
@@ -129,6 +135,9 @@ def score_replies(recorded: DataFrame) -> DataFrame:
     one aggregation (one shuffle, by article; at most two calls per article)
     and the output columns are plain references to its result.  Repeated
     identical call rows need no de-duplication: they cannot change the pick.
+    An attempt recorded twice with different content counts by its latest
+    recording (then the smaller reply text), so the pick never depends on
+    row order.
     """
     calls = (recorded.select("article_url", "attempt", "reply", "error", "scored_at",
                              "model_version", "batch_id")
@@ -139,7 +148,8 @@ def score_replies(recorded: DataFrame) -> DataFrame:
     score_cols = ["overall_sentiment", "confidence_score"] + ASPECT_COLUMNS
     used = F.struct("attempt", "reply", "scored_at", "model_version", "error_type", *score_cols)
     per_article = (calls.groupBy("article_url")
-                   .agg(F.min_by(used, F.when(F.col("usable"), F.col("attempt"))).alias("u"),
+                   .agg(F.min_by(used, F.when(F.col("usable"), F.struct(
+                       "attempt", F.negative(F.unix_micros("scored_at")), "reply"))).alias("u"),
                         F.max("scored_at").alias("last_call"),
                         F.max("batch_id").alias("batch_id")))
     error_type = F.when(F.col("u").isNull(), F.lit(CALL_ERROR)).otherwise(F.col("u.error_type"))
@@ -175,8 +185,10 @@ def batch_metrics(scored: DataFrame, recorded: DataFrame) -> DataFrame:
     article (distinct calls' elapsed time over articles), error counts and
     per-source success rates (both in ascending key order)."""
     ok = (F.col("model_version") != FAILED_VERSION) | F.col("model_version").isNull()
-    calls = (recorded.select("batch_id", "article_url", "attempt", "elapsed_seconds", "scored_at")
-             .dropDuplicates(["batch_id", "article_url", "attempt"]))
+    # one timing per (article, attempt); a call recorded twice counts by its latest recording
+    calls = (recorded.groupBy("batch_id", "article_url", "attempt")
+             .agg(F.max_by("elapsed_seconds", F.struct("scored_at", "elapsed_seconds")).alias("elapsed_seconds"),
+                  F.max("scored_at").alias("scored_at")))
     timing = calls.groupBy("batch_id").agg(F.sum("elapsed_seconds").alias("elapsed"),
                                            F.max("scored_at").alias("last_call"))
     counts = scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("total_articles"),

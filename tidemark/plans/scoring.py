@@ -35,8 +35,15 @@ WHERE success = 'True' AND text IS NOT NULL
 
 def purge_failed(store: TableStore) -> DataFrame:
     """Write the stored scores minus failed or scoreless rows as a new snapshot
-    of ``article_sentiments`` and return it."""
-    return store.replace("article_sentiments", scoring.keep_good_scores(store.read("article_sentiments")))
+    of ``article_sentiments`` and return it.
+
+    Plain Parquet has no row delete, so a purge rewrites the table; it is
+    skipped when a pushed-down probe finds no row to remove.
+    """
+    scores = store.read("article_sentiments")
+    if scoring.purgeable_scores(scores).isEmpty():
+        return scores
+    return store.replace("article_sentiments", scoring.keep_good_scores(scores))
 
 
 def purge_failed_scores(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
