@@ -146,10 +146,14 @@ def score_with_model(store: TableStore, make_scorer: Callable, model_version: st
                      cap: int | None = None) -> DataFrame:
     """Score the pending texts live: call the scorer once per article, write the
     replies, call again only for unusable replies with the retry prompt,
-    write those, and derive one score row per article from the written calls."""
+    write those, and derive one score row per article from the written calls.
+
+    Prompts are a pure function of the stored tables, which this job does not
+    change; the replies are not (a model may answer differently when a task
+    is re-run), so each round of calls is written once and read back.
+    """
     pending = scoring.pending_articles(store.read("url_text"), store.read("article_sentiments"), cap)
     prompts = scoring.build_prompts(pending.dropDuplicates(["article_url"]))
-    prompts = write_batch(prompts, f"{store.root}/_live/prompts")
     first = write_batch(scoring.call_scorer(prompts, make_scorer, model_version),
                         f"{store.root}/_live/calls-1")
     checked = replies.with_parse(first.withColumn("repaired", replies.repair(F.col("reply"))))
