@@ -74,6 +74,9 @@ HAND_REPLIES = [
     '   \n{"overall_sentiment": 0.35, "confidence_score": 0.5, "summary": "a ""quoted"" word"}\n  ',
     '',
     '```',
+    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": 0.4, "relevant": null}}}',
+    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": null}}',
+    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": true, "relevant": 1}}}',
 ]
 
 
@@ -141,3 +144,16 @@ def test_one_row_per_article_with_retry(spark):
     assert out["u3"]["error_type"] == "TypeError" and out["u3"]["overall_sentiment"] is None
     assert all(out["u3"][f"{a}_relevant"] is False for a in ASPECTS)
     assert out["u4"]["overall_sentiment"] == 0.7
+
+
+def test_zero_can_be_kept_as_a_score(spark):
+    rows = [("u1", 1, '{"overall_sentiment": 0.0, "confidence_score": 0.5}', None),
+            ("u2", 1, '{"overall_sentiment": null, "sentiment": 0.3, "confidence_score": 0.5}', None)]
+    df = spark.createDataFrame(
+        [(u, a, r, e, 1.0, None, "m-1", 1) for u, a, r, e in rows],
+        "article_url string, attempt int, reply string, error string, elapsed_seconds double, "
+        "scored_at timestamp, model_version string, batch_id long")
+    default = {r.article_url: r for r in scoring.score_replies(df).collect()}
+    kept = {r.article_url: r for r in scoring.score_replies(df, zero_is_missing=False).collect()}
+    assert default["u1"].error_type == "TypeError" and kept["u1"].overall_sentiment == 0.0
+    assert default["u2"].overall_sentiment == 0.3 and kept["u2"].overall_sentiment == 0.3

@@ -80,12 +80,23 @@ _PICKED = {"o1": "overall_sentiment", "o2": "sentiment", "c1": "confidence_score
            "c2": "confidence", "a": "aspects"}
 
 
-def with_parse(df: DataFrame, repaired: str = "repaired", usable: str | None = None) -> DataFrame:
+def _present(v: str, t: str) -> str:
+    """SQL: the key is there and its value is not JSON null."""
+    return f"({v} IS NOT NULL AND {t} <> 'VOID')"
+
+
+def with_parse(df: DataFrame, repaired: str = "repaired", usable: str | None = None,
+               zero_is_missing: bool = True) -> DataFrame:
     """Add ``parsed`` (exactly one strict JSON object) and the picked score
     fields as JSON text: ``overall`` (``overall_sentiment`` when truthy, else
     ``sentiment``), ``confidence`` (``confidence_score`` when truthy, else
     ``confidence``) and ``aspects``.  Fields are NULL unless parsed (and the
-    SQL condition ``usable`` holds, when given)."""
+    SQL condition ``usable`` holds, when given).
+
+    By default a falsy primary value (0, '', false, null, empty) falls back to
+    the alias key, so a score of exactly 0 without an alias fails the article;
+    with ``zero_is_missing=False`` any present, non-null primary value is kept.
+    """
     r = f"`{repaired}`"
     w = _stage(df, _w=f"""try_parse_json(concat('[', {r}, ',"END"]'))""")
     w = _stage(w, _obj="try_variant_get(_w, '$[0]', 'variant')",
@@ -100,8 +111,10 @@ def with_parse(df: DataFrame, repaired: str = "repaired", usable: str | None = N
     def text(tag: str) -> str:
         return _json_text(r, f"_{tag}", f"_{tag}_t", _PICKED[tag])
 
+    keep_first = _truthy if zero_is_missing else _present
+
     def pick(first: str, second: str) -> str:
-        return f"CASE WHEN {_truthy(f'_{first}', f'_{first}_t')} THEN {text(first)} ELSE {text(second)} END"
+        return f"CASE WHEN {keep_first(f'_{first}', f'_{first}_t')} THEN {text(first)} ELSE {text(second)} END"
 
     keep = "parsed" if usable is None else f"(parsed AND ({usable}))"
     w = _stage(w, overall=f"CASE WHEN {keep} THEN {pick('o1', 'o2')} END",
@@ -153,7 +166,7 @@ def with_normalize(df: DataFrame, overall: str = "overall", confidence: str = "c
     values = {"_o": o_val, "_o_err": o_err, "_c": c_val, "_c_err": c_err}
     for a in ASPECTS:
         rel, rel_t = f"_r_{a}", f"_r_{a}_t"
-        values[f"_rel_{a}"] = (f"CASE WHEN {rel} IS NULL THEN false WHEN {rel_t} = 'NULL' THEN CAST(NULL AS BOOLEAN) "
+        values[f"_rel_{a}"] = (f"CASE WHEN {rel} IS NULL THEN false WHEN {rel_t} = 'VOID' THEN CAST(NULL AS BOOLEAN) "
                                f"WHEN {rel_t} = 'BOOLEAN' THEN try_variant_get({rel}, '$', 'boolean') "
                                f"ELSE {_truthy(rel, rel_t)} END")
     w = _stage(w, **values)

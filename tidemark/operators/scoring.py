@@ -122,14 +122,15 @@ def normalize_parsed(parsed: DataFrame) -> DataFrame:
                       *ASPECT_COLUMNS, "error_type")
 
 
-def score_replies(recorded: DataFrame) -> DataFrame:
+def score_replies(recorded: DataFrame, zero_is_missing: bool = True) -> DataFrame:
     """Exactly one score row per article from its recorded calls.
 
     Attempt 1 is used if usable (no call error, a strict single object), else
     attempt 2 if usable; with neither the article fails with 'Exception'.  A
     used reply whose scores do not convert fails with that error type and is
     not retried.  Failed rows have NULL scores, version 'failed' and the
-    article's latest call time.
+    article's latest call time.  ``zero_is_missing`` is passed to the field
+    picking (see :func:`tidemark.functions.replies.with_parse`).
 
     Every call is converted before the per-article choice, so the choice is
     one aggregation (one shuffle, by article; at most two calls per article)
@@ -143,7 +144,8 @@ def score_replies(recorded: DataFrame) -> DataFrame:
                              "model_version", "batch_id")
              .withColumn("repaired", replies.repair(F.col("reply"))))
     usable = "error IS NULL AND reply IS NOT NULL"
-    calls = replies.with_parse(calls, usable=usable).withColumn("usable", F.expr(f"({usable}) AND parsed"))
+    calls = (replies.with_parse(calls, usable=usable, zero_is_missing=zero_is_missing)
+             .withColumn("usable", F.expr(f"({usable}) AND parsed")))
     calls = replies.with_normalize(calls)
     score_cols = ["overall_sentiment", "confidence_score"] + ASPECT_COLUMNS
     used = F.struct("attempt", "reply", "scored_at", "model_version", "error_type", *score_cols)
