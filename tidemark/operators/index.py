@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.hourly import as_timestamp, hourly_metrics_last_price, since
+from tidemark.operators.hourly import hourly_metrics_last_price, since
 
 NEWEST_FIRST = "newest_first"
 CHRONOLOGICAL = "chronological"
@@ -181,7 +181,3 @@ def price_interest_series(scores: DataFrame, prices: DataFrame, trends: DataFram
 def trends_newest_first(trends: DataFrame) -> DataFrame:
     """Every stored interest point, newest first, without a date filter."""
     return trends.select("datetime", "bitcoin").orderBy(F.col("datetime").desc())
-
-
-def report_cutoff(as_of, days: int = 7) -> Column:
-    return as_timestamp(as_of) - F.make_dt_interval(F.lit(days))

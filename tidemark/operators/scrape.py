@@ -31,8 +31,6 @@ MIN_TEXT_CHARS = 25        # extracted text must be at least this long
 MIN_REQUESTS_BYTES = 1000  # a 'requests' body must be longer than this (UTF-8 bytes)
 MAX_ATTEMPT = 3
 
-URL_TEXT_COLUMNS = ["url", "text", "status_code", "success", "retry_count", "scraping_method"]
-
 
 def strategy_current(strategies: DataFrame) -> DataFrame:
     """One stored method per non-NULL domain: the row with the highest ``seq``

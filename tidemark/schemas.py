@@ -138,11 +138,3 @@ POSTS_PAYLOAD = T.StructType([
         ]))),
     ]))),
 ])
-
-PRICE_PAYLOAD = T.StructType([
-    T.StructField("data", T.StructType([
-        T.StructField("amount", T.StringType()),
-        T.StructField("base", T.StringType()),
-        T.StructField("currency", T.StringType()),
-    ])),
-])
