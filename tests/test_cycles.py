@@ -70,3 +70,12 @@ def test_sentiment_cycle(spark, sf001):
     assert bag(spark_rows(st.read("article_sentiments"))) == bag(spark_rows(scores))
     metrics = st.read("processing_metrics").count() - load(spark, sf001, "processing_metrics").count()
     assert metrics == new.select("batch_id").distinct().count()
+
+
+def test_unfinished_snapshot_is_ignored_and_skipped(spark, sf001):
+    st = fresh(spark, seed=sf001)
+    spark.createDataFrame([("https://half.example/",)], "url string").write.parquet(
+        f"{st.root}/blacklisted_urls/v=1/_temporary/part")  # a crashed write: no _SUCCESS
+    assert st.read("blacklisted_urls").count() == load(spark, sf001, "blacklisted_urls").count()
+    st.replace("blacklisted_urls", spark.createDataFrame([("https://x.example/",)], "url string"))
+    assert [r.url for r in st.read("blacklisted_urls").collect()] == ["https://x.example/"]

@@ -52,7 +52,8 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath, jvm
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, committed: bool = True) -> list[int]:
+        """Snapshot numbers of ``name``; only finished ones unless ``committed`` is False."""
         fs, path, jvm = self._fs(f"{self.root}/{name}")
         if not fs.exists(path):
             return []
@@ -61,7 +62,7 @@ class TableStore:
             leaf = status.getPath().getName()
             if leaf.startswith("v=") and leaf[2:].isdigit():
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
+                if not committed or fs.exists(marker):
                     out.append(int(leaf[2:]))
         return sorted(out)
 
@@ -105,8 +106,8 @@ class TableStore:
 
         ``df`` may read the current snapshot: the new one goes to its own folder.
         """
-        current = self._current(name)
-        version = 1 if current is None else current + 1
+        # above every folder, also one a failed earlier write left unfinished
+        version = max(self._versions(name, committed=False) + [0]) + 1
         conform(df, name).write.mode("errorifexists").parquet(self.path(name, version))
         return self.read(name)
 
