@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import index
 
@@ -100,3 +101,15 @@ def test_matched_null_point_stays_null(spark):
     pts = spark.createDataFrame([(T0 + dt.timedelta(hours=1), None), (T0 + dt.timedelta(hours=2), 5.0)],
                                 "datetime timestamp_ntz, bitcoin double")
     assert index.trend_asof(hours, pts, index.NEWEST_FIRST).collect()[0]["trend"] is None
+
+
+def test_keys_make_independent_series(spark, slice_, trends):
+    one = index.fear_greed(index.sequence(slice_), trends).select("hour", "fear_greed_index")
+    two = (slice_.withColumn("asset", F.lit("a"))
+           .unionByName(slice_.withColumn("asset", F.lit("b"))))
+    keyed = index.fear_greed(index.sequence(two, keys=("asset",)), trends, keys=("asset",))
+    want = sorted((r.hour, round(r.fear_greed_index, 9)) for r in one.collect())
+    for asset in ("a", "b"):
+        got = sorted((r.hour, round(r.fear_greed_index, 9))
+                     for r in keyed.where(F.col("asset") == asset).collect())
+        assert got == want

@@ -38,51 +38,56 @@ def _order(order: str) -> list[Column]:
     raise ValueError(f"unknown order {order!r}")
 
 
-def sequence(hourly: DataFrame, order: str = NEWEST_FIRST) -> DataFrame:
-    """Number the rows of the hourly slice: ``pos`` 0 is the first row in ``order``."""
-    w = Window.orderBy(*_order(order))
+def sequence(hourly: DataFrame, order: str = NEWEST_FIRST, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Number the rows of the hourly slice: ``pos`` 0 is the first row in ``order``.
+
+    ``keys`` (for example an asset or topic column) make each key its own
+    series; every window below is then partitioned by them.
+    """
+    w = Window.partitionBy(*keys).orderBy(*_order(order))
     return hourly.withColumn("pos", F.row_number().over(w) - 1)
 
 
-def _whole() -> Window:
-    return Window.partitionBy()
+def _whole(keys: tuple[str, ...] = ()) -> Window:
+    return Window.partitionBy(*keys)
 
 
-def _trailing(rows: int) -> Window:
-    return Window.orderBy("pos").rowsBetween(-(rows - 1), 0)
+def _by_pos(keys: tuple[str, ...] = ()) -> Window:
+    return Window.partitionBy(*keys).orderBy("pos")
 
 
-def rolling_volatility(seq: DataFrame, rows: int = WINDOW_ROWS) -> DataFrame:
+def rolling_volatility(seq: DataFrame, rows: int = WINDOW_ROWS, keys: tuple[str, ...] = ()) -> DataFrame:
     """Sample standard deviation of the non-NULL prices over the row and the
     ``rows - 1`` rows before it in sequence order; NULL with fewer than two."""
-    return seq.withColumn("volatility", F.stddev_samp("btc_price").over(_trailing(rows)))
+    w = _by_pos(keys).rowsBetween(-(rows - 1), 0)
+    return seq.withColumn("volatility", F.stddev_samp("btc_price").over(w))
 
 
-def volatility_score(vol: DataFrame) -> DataFrame:
+def volatility_score(vol: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """``100 - 100 * v / max(v)`` with the maximum over the whole slice."""
-    top = F.max("volatility").over(_whole())
+    top = F.max("volatility").over(_whole(keys))
     return vol.withColumn(
         "volatility_score",
         F.when(F.col("volatility").isNotNull() & (top != 0), 100 - 100 * F.col("volatility") / top))
 
 
-def price_momentum(seq: DataFrame, rows: int = WINDOW_ROWS) -> DataFrame:
+def price_momentum(seq: DataFrame, rows: int = WINDOW_ROWS, keys: tuple[str, ...] = ()) -> DataFrame:
     """Percent change of the carried price against the row ``rows`` positions
     earlier in sequence order; prices are carried over NULLs from earlier
     positions first."""
     carried = F.last("btc_price", ignorenulls=True).over(
-        Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))
+        _by_pos(keys).rowsBetween(Window.unboundedPreceding, 0))
     with_carry = seq.withColumn("_carried", carried)
-    earlier = F.lag("_carried", rows).over(Window.orderBy("pos"))
+    earlier = F.lag("_carried", rows).over(_by_pos(keys))
     return (with_carry
             .withColumn("momentum", (F.try_divide(F.col("_carried"), earlier) - 1) * 100)
             .drop("_carried"))
 
 
-def momentum_score(mom: DataFrame) -> DataFrame:
+def momentum_score(mom: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Min-max scaling of momentum to 0-100 over the whole slice; NULL if constant."""
-    lo = F.min("momentum").over(_whole())
-    hi = F.max("momentum").over(_whole())
+    lo = F.min("momentum").over(_whole(keys))
+    hi = F.max("momentum").over(_whole(keys))
     return mom.withColumn(
         "momentum_score",
         F.when(hi != lo, 100 * (F.col("momentum") - lo) / (hi - lo)))
@@ -134,11 +139,12 @@ def _part(c: Column) -> Column:
 
 
 def fear_greed(seq: DataFrame, trends: DataFrame, order: str = NEWEST_FIRST,
-               rows: int = WINDOW_ROWS) -> DataFrame:
+               rows: int = WINDOW_ROWS, keys: tuple[str, ...] = ()) -> DataFrame:
     """The index per row of a numbered slice: 0.25 V + 0.25 M + 0.35 S + 0.15 T,
-    each missing part counted as 50, clipped to 0-100."""
+    each missing part counted as 50, clipped to 0-100.  ``keys`` as in
+    :func:`sequence`; the search-interest series is shared by all keys."""
     scored = sentiment_score(momentum_score(price_momentum(
-        volatility_score(rolling_volatility(seq, rows)), rows)))
+        volatility_score(rolling_volatility(seq, rows, keys), keys), rows, keys), keys))
     trend = trend_asof(seq.select("hour"), trends, order)
     index = (WEIGHTS["volatility"] * _part(F.col("volatility_score"))
              + WEIGHTS["momentum"] * _part(F.col("momentum_score"))
