@@ -128,9 +128,9 @@ def run_sentiment_cycle(store: TableStore) -> DataFrame:
     """The steps of :func:`sentiment_cycle` on a store, in order; a failed write raises."""
     purged = purge_failed(store)
     pending = scoring.pending_articles(store.read("url_text"), purged)
+    # recorded replies are a stored table, so reading them again gives the same rows
     replies = store.read("model_replies").join(
         pending.select(F.col("article_url")).distinct(), "article_url", "left_semi")
-    replies = write_batch(replies, f"{store.root}/_cycle/replies")
     scored = scoring.score_replies(replies)
     new_rows = write_batch(
         pending.select("article_url").join(scored, "article_url"), f"{store.root}/_cycle/scores")
