@@ -57,6 +57,25 @@ WHERE hour >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL 7 DAY
 ORDER BY hour DESC, btc_price ASC NULLS LAST
 """
 
+_RECENT_HOURS_SQL = f"""
+SELECT DISTINCT hour FROM ({HOURLY_METRICS_SQL})
+WHERE hour >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL 7 DAY
+"""
+
+_POINTS_SQL = "SELECT datetime, max(bitcoin) AS bitcoin FROM trends_data GROUP BY datetime"
+
+TRENDS_ASOF_SQL = f"""
+WITH h AS ({_RECENT_HOURS_SQL}), p AS ({_POINTS_SQL})
+SELECT h.hour, p.bitcoin AS trend
+FROM h ASOF LEFT JOIN p ON CAST(timezone('UTC', h.hour) AS TIMESTAMP) <= p.datetime
+"""
+
+TRENDS_ASOF_CHRONOLOGICAL_SQL = f"""
+WITH h AS ({_RECENT_HOURS_SQL}), p AS ({_POINTS_SQL})
+SELECT h.hour, p.bitcoin AS trend
+FROM h ASOF LEFT JOIN p ON CAST(timezone('UTC', h.hour) AS TIMESTAMP) >= p.datetime
+"""
+
 TRENDS_SERIES_SQL = "SELECT datetime, bitcoin FROM trends_data ORDER BY datetime DESC"
 
 

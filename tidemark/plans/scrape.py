@@ -16,6 +16,20 @@ FROM domain_strategies WHERE domain IS NOT NULL GROUP BY domain
 """
 
 
+STRATEGY_PLAN_SQL = f"""
+WITH cur AS ({STRATEGY_CURRENT_SQL}),
+u AS (SELECT DISTINCT url FROM fetch_attempts),
+d AS (SELECT url, CASE WHEN contains(n, '[') <> contains(n, ']') THEN 'unknown'
+                       ELSE replace(n, 'www.', '') END AS domain
+      FROM (SELECT url, regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1) AS n FROM u))
+SELECT d.url, 1 AS rank, d.domain, cur.strategy FROM d JOIN cur ON d.domain = cur.domain
+UNION ALL
+SELECT d.url, m.rank, d.domain, m.strategy
+FROM d CROSS JOIN (VALUES (1, 'requests'), (2, 'trafilatura'), (3, 'selenium')) m(rank, strategy)
+WHERE d.domain NOT IN (SELECT domain FROM cur)
+"""
+
+
 def _attempts(spark, folder):
     return spread(load(spark, folder, "fetch_attempts"))
 
