@@ -32,7 +32,7 @@ ticks AS (
   SELECT date_trunc('hour', strptime(replace("timestamp", 'T', ' '),
                       ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])) AS hour,
          strptime(replace("timestamp", 'T', ' '), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) AS t,
-         CAST(trim(price) AS DOUBLE) AS btc_price
+         TRY_CAST(trim(price) AS DOUBLE) AS btc_price
   FROM prices_raw
   WHERE regexp_full_match("timestamp", '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
     AND regexp_full_match(trim(price), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)')
@@ -76,6 +76,26 @@ SELECT h.hour, p.bitcoin AS trend
 FROM h ASOF LEFT JOIN p ON CAST(timezone('UTC', h.hour) AS TIMESTAMP) >= p.datetime
 """
 
+PRICE_INTEREST_SERIES_SQL = f"""
+WITH pr AS (SELECT CAST(timezone('UTC', hour) AS TIMESTAMP) AS ts, btc_price
+            FROM ({HOURLY_METRICS_LAST_PRICE_SQL})
+            WHERE hour >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL 7 DAY),
+p AS ({_POINTS_SQL})
+SELECT coalesce(pr.ts, p.datetime) AS ts, pr.btc_price, p.bitcoin AS trend
+FROM pr FULL OUTER JOIN p ON pr.ts = p.datetime
+"""
+
+SENTIMENT_PRICE_TREND_SQL = f"""
+WITH pts AS (SELECT hour, avg_sentiment, btc_price FROM ({RECENT_HOURLY_SQL})
+             WHERE avg_sentiment IS NOT NULL AND btc_price IS NOT NULL),
+line AS (SELECT CASE WHEN count(*) >= 2 AND max(avg_sentiment) > min(avg_sentiment)
+                     THEN regr_slope(btc_price, avg_sentiment) END AS slope,
+                CASE WHEN count(*) >= 2 AND max(avg_sentiment) > min(avg_sentiment)
+                     THEN regr_intercept(btc_price, avg_sentiment) END AS intercept FROM pts)
+SELECT hour, avg_sentiment, btc_price, slope, intercept, intercept + slope * avg_sentiment AS fitted
+FROM pts, line
+"""
+
 TRENDS_SERIES_SQL = "SELECT datetime, bitcoin FROM trends_data ORDER BY datetime DESC"
 
 

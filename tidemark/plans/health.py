@@ -20,8 +20,27 @@ FROM (SELECT date, unnest(errors) AS e FROM processing_metrics)
 WHERE e IS NOT NULL GROUP BY date, e.error_type
 """
 
+DAILY_ERROR_SUMMARY_SQL = f"""
+SELECT date, list({{'error_type': error_type, 'count': error_count}}
+                 ORDER BY error_count DESC NULLS LAST, error_type ASC NULLS LAST) AS error_summary
+FROM ({DAILY_ERRORS_SQL}) GROUP BY date
+"""
+
+DAILY_SOURCE_SUMMARY_SQL = """
+SELECT date, list(s ORDER BY s.source ASC NULLS LAST, s.success_rate ASC NULLS LAST) AS source_stats_summary
+FROM (SELECT date, unnest(source_stats) AS s FROM processing_metrics) WHERE s IS NOT NULL GROUP BY date
+"""
+
 LATEST_DAYS_SQL = f"SELECT * FROM ({DAILY_TOTALS_SQL}) ORDER BY date DESC LIMIT 30"
 
+DAILY_HEALTH_REPORT_SQL = f"""
+WITH days AS ({LATEST_DAYS_SQL})
+SELECT days.*, e.error_summary, s.source_stats_summary
+FROM days LEFT JOIN ({DAILY_ERROR_SUMMARY_SQL}) e ON days.date = e.date
+          LEFT JOIN ({DAILY_SOURCE_SUMMARY_SQL}) s ON days.date = s.date
+ORDER BY days.date DESC
+"""
+
 WORST_SOURCES_SQL = f"""
 WITH days AS ({LATEST_DAYS_SQL}),
 obs AS (SELECT s.source AS source, s.success_rate AS r
