@@ -96,6 +96,50 @@ SELECT hour, avg_sentiment, btc_price, slope, intercept, intercept + slope * avg
 FROM pts, line
 """
 
+
+
+def _index_sql(order: str, trend_sql: str) -> str:
+    """DuckDB form of the index columns over the recent slice in ``order``."""
+    return f"""
+WITH s AS (SELECT *, row_number() OVER (ORDER BY {order}, btc_price ASC NULLS LAST) - 1 AS pos
+           FROM ({RECENT_HOURLY_SQL})),
+v AS (SELECT *, stddev_samp(btc_price) OVER (ORDER BY pos ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS volatility,
+             last_value(btc_price IGNORE NULLS) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS carried
+      FROM s),
+m AS (SELECT *, (carried / nullif(lag(carried, 6) OVER (ORDER BY pos), 0) - 1) * 100 AS momentum FROM v),
+x AS (SELECT *, max(volatility) OVER () AS top, min(momentum) OVER () AS lo, max(momentum) OVER () AS hi FROM m),
+sc AS (SELECT x.*,
+              CASE WHEN volatility IS NOT NULL AND top <> 0 THEN 100 - 100 * volatility / top END AS volatility_score,
+              CASE WHEN hi <> lo THEN 100 * (momentum - lo) / (hi - lo) END AS momentum_score,
+              (avg_sentiment + 1) * 50 AS sentiment_score,
+              t.trend
+       FROM x LEFT JOIN ({trend_sql}) t ON x.hour = t.hour)
+SELECT *, greatest(0.0, least(100.0, 0.25 * coalesce(volatility_score, 50) + 0.25 * coalesce(momentum_score, 50)
+                                     + 0.35 * coalesce(sentiment_score, 50) + 0.15 * coalesce(trend, 50)))
+          AS fear_greed_index
+FROM sc
+"""
+
+
+_NEWEST_FIRST_INDEX_SQL = _index_sql("hour DESC", TRENDS_ASOF_SQL)
+_CHRONOLOGICAL_INDEX_SQL = _index_sql("hour ASC", TRENDS_ASOF_CHRONOLOGICAL_SQL)
+
+ROLLING_VOLATILITY_SQL = f"SELECT hour, btc_price, volatility FROM ({_NEWEST_FIRST_INDEX_SQL})"
+VOLATILITY_SCORE_SQL = f"SELECT hour, btc_price, volatility_score FROM ({_NEWEST_FIRST_INDEX_SQL})"
+PRICE_MOMENTUM_SQL = f"SELECT hour, btc_price, momentum FROM ({_NEWEST_FIRST_INDEX_SQL})"
+MOMENTUM_SCORE_SQL = f"SELECT hour, btc_price, momentum_score FROM ({_NEWEST_FIRST_INDEX_SQL})"
+SENTIMENT_SCORE_SQL = f"SELECT hour, btc_price, sentiment_score FROM ({_NEWEST_FIRST_INDEX_SQL})"
+FEAR_GREED_INDEX_SQL = (f"SELECT hour, btc_price, avg_sentiment, trend, fear_greed_index "
+                        f"FROM ({_NEWEST_FIRST_INDEX_SQL})")
+FEAR_GREED_INDEX_CHRONOLOGICAL_SQL = (f"SELECT hour, btc_price, avg_sentiment, trend, fear_greed_index "
+                                      f"FROM ({_CHRONOLOGICAL_INDEX_SQL})")
+FEAR_GREED_ZONES_SQL = f"""
+SELECT hour, btc_price, fear_greed_index,
+       CASE WHEN fear_greed_index <= 25 THEN 'extreme fear' WHEN fear_greed_index >= 75 THEN 'extreme greed' END AS zone
+FROM ({_NEWEST_FIRST_INDEX_SQL})
+"""
+
 TRENDS_SERIES_SQL = "SELECT datetime, bitcoin FROM trends_data ORDER BY datetime DESC"
 
 
