@@ -33,6 +33,23 @@ WHERE success = 'True' AND text IS NOT NULL
 """
 
 
+REPLY_REPAIR_SQL = r"""
+WITH s AS (SELECT DISTINCT article_url, attempt, regexp_replace(reply, '^\s+|\s+$', '', 'g') AS s
+           FROM model_replies WHERE reply IS NOT NULL),
+b AS (SELECT article_url, attempt,
+             CASE WHEN NOT starts_with(s, '```') THEN s
+                  WHEN contains(s, chr(10))
+                  THEN regexp_replace(substr(s, strpos(s, chr(10)) + 1), '
+[^
+]*$', '') END AS b
+      FROM s)
+SELECT article_url, attempt,
+       replace(replace(replace(replace(replace(replace(b, chr(10), ''), ' ', ''), chr(9), ''),
+               '}{', '},{'), '""', '"'), ',,', ',') AS repaired
+FROM b
+"""
+
+
 def purge_failed(store: TableStore) -> DataFrame:
     """Write the stored scores minus failed or scoreless rows as a new snapshot
     of ``article_sentiments`` and return it.
