@@ -30,6 +30,80 @@ WHERE d.domain NOT IN (SELECT domain FROM cur)
 """
 
 
+def _page_text_sql(body: str) -> str:
+    """DuckDB form of the page-text rule (one pass per dropped element)."""
+    c = f"regexp_replace({body}, '(?s)<!--.*?(?:-->|$)', '', 'g')"
+    for tag in ("script", "style", "nav", "footer"):
+        c = f"regexp_replace({c}, '(?is)<{tag}\\b[^>]*>.*?(?:</{tag}\\s*>|$)', '', 'g')"
+    return c
+
+
+_GATE_WITH_TEXT_SQL = f"""
+WITH c AS (SELECT url, strategy, attempt, status_code, body,
+                  {_page_text_sql('body')} AS cleaned FROM fetch_attempts),
+r AS (SELECT *, CASE WHEN regexp_matches(cleaned, '(?i)<article\\b')
+                     THEN regexp_extract(cleaned, '(?is)<article\\b[^>]*>(.*?)(?:</article\\s*>|$)', 1)
+                     WHEN regexp_matches(cleaned, '(?i)<main\\b')
+                     THEN regexp_extract(cleaned, '(?is)<main\\b[^>]*>(.*?)(?:</main\\s*>|$)', 1)
+                     WHEN regexp_matches(cleaned, '(?i)<body\\b')
+                     THEN regexp_extract(cleaned, '(?is)<body\\b[^>]*>(.*?)(?:</body\\s*>|$)', 1)
+                     ELSE cleaned END AS region FROM c),
+t AS (SELECT *, trim(regexp_replace(
+                  replace(replace(replace(replace(regexp_replace(region, '<[^>]*>', '', 'g'),
+                      '&middot;', '·'), '&quot;', '"'), '&copy;', '©'), '&amp;', '&'),
+                  '[\\s\\x{{00A0}}]+', ' ', 'g')) AS text FROM r)
+SELECT url, strategy, attempt,
+       coalesce(status_code = 200 AND body IS NOT NULL AND length(trim(body, ' ' || chr(9) || chr(10) || chr(13))) > 25
+                AND length(text) >= 25 AND (strategy <> 'requests' OR octet_length(encode(body)) > 1000), false)
+         AS passes,
+       text
+FROM t
+"""
+
+FETCH_QUALITY_GATE_SQL = f"SELECT url, strategy, attempt, passes FROM ({_GATE_WITH_TEXT_SQL})"
+
+_CANDIDATES_SQL = f"""
+WITH g AS ({_GATE_WITH_TEXT_SQL}),
+p AS ({STRATEGY_PLAN_SQL})
+SELECT g.url, g.strategy, g.attempt, g.passes, g.text, p.rank, p.domain
+FROM g JOIN p ON g.url = p.url AND g.strategy = p.strategy
+WHERE g.attempt BETWEEN 1 AND 3
+"""
+
+SCRAPE_RESOLVE_SQL = f"""
+SELECT url, arg_min(text, (attempt, rank)) AS text, '200' AS status_code, 'True' AS success,
+       CAST(min(attempt) AS VARCHAR) AS retry_count, arg_min(strategy, (attempt, rank)) AS scraping_method
+FROM ({_CANDIDATES_SQL}) WHERE passes GROUP BY url
+"""
+
+STRATEGY_FAILURES_SQL = f"""
+WITH cur AS ({STRATEGY_CURRENT_SQL}),
+u AS (SELECT DISTINCT url, CASE WHEN contains(n, '[') <> contains(n, ']') THEN 'unknown'
+                                ELSE replace(n, 'www.', '') END AS domain
+      FROM (SELECT url, regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1) AS n
+            FROM fetch_attempts)),
+g AS ({_GATE_WITH_TEXT_SQL})
+SELECT DISTINCT u.domain FROM u JOIN cur ON u.domain = cur.domain
+WHERE NOT EXISTS (SELECT 1 FROM g WHERE g.url = u.url AND g.strategy = cur.strategy AND g.attempt = 1 AND g.passes)
+"""
+
+STRATEGY_LEARN_SQL = f"""
+WITH cur AS ({STRATEGY_CURRENT_SQL}),
+r AS (SELECT url, CASE WHEN contains(n, '[') <> contains(n, ']') THEN 'unknown'
+                       ELSE replace(n, 'www.', '') END AS domain, scraping_method
+      FROM (SELECT url, scraping_method,
+                   regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1) AS n
+            FROM ({SCRAPE_RESOLVE_SQL})))
+SELECT domain, arg_max(scraping_method, url) AS strategies FROM r
+WHERE domain NOT IN (SELECT domain FROM cur) GROUP BY domain
+"""
+
+STRATEGY_EVICT_SQL = f"""
+SELECT domain, strategies, seq FROM domain_strategies
+WHERE domain IS NULL OR domain NOT IN (SELECT domain FROM ({STRATEGY_FAILURES_SQL}))
+"""
+
+
 def _attempts(spark, folder):
     return spread(load(spark, folder, "fetch_attempts"))
 
