@@ -124,10 +124,12 @@ def spread(df: DataFrame) -> DataFrame:
     cores and is returned unchanged; only an input read as fewer partitions
     than the default parallelism (a small file) is redistributed.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access: leave the input as it is
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def write_batch(df: DataFrame, folder: str) -> DataFrame:
