@@ -50,6 +50,30 @@ FROM b
 """
 
 
+def _truthy_sql(v: str) -> str:
+    """DuckDB: Python truthiness of the JSON text ``v`` (NULL when absent)."""
+    return (f"({v} IS NOT NULL AND CAST({v} AS VARCHAR) NOT IN ('null', 'false', '\"\"', '[]', '{{}}') "
+            f"AND NOT coalesce(json_type({v}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"AND TRY_CAST(CAST({v} AS VARCHAR) AS DOUBLE) = 0, false))")
+
+
+REPLY_PARSE_SQL = f"""
+WITH r AS ({REPLY_REPAIR_SQL}),
+p AS (SELECT *, CASE WHEN coalesce(json_valid(repaired), false) THEN json_type(repaired) = 'OBJECT' ELSE false END
+                AS parsed FROM r),
+q AS (SELECT *, CASE WHEN parsed THEN repaired END AS j FROM p),
+f AS (SELECT *, json_extract(j, '$.overall_sentiment') AS o1, json_extract(j, '$.sentiment') AS o2,
+             json_extract(j, '$.confidence_score') AS c1, json_extract(j, '$.confidence') AS c2,
+             json_extract(j, '$.aspects') AS a
+      FROM q)
+SELECT article_url, attempt, parsed,
+       CASE WHEN parsed THEN CAST(CASE WHEN {_truthy_sql('o1')} THEN o1 ELSE o2 END AS VARCHAR) END AS overall,
+       CASE WHEN parsed THEN CAST(CASE WHEN {_truthy_sql('c1')} THEN c1 ELSE c2 END AS VARCHAR) END AS confidence,
+       CASE WHEN parsed THEN CAST(a AS VARCHAR) END AS aspects
+FROM f
+"""
+
+
 def purge_failed(store: TableStore) -> DataFrame:
     """Write the stored scores minus failed or scoreless rows as a new snapshot
     of ``article_sentiments`` and return it.
