@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import replies
 from tidemark.operators import hourly, scoring
+from tidemark.schemas import ASPECTS
 from tidemark.plans.common import load, open_store
 from tidemark.sources.tables import TableStore, write_batch
 
@@ -33,20 +34,23 @@ WHERE success = 'True' AND text IS NOT NULL
 """
 
 
-REPLY_REPAIR_SQL = r"""
-WITH s AS (SELECT DISTINCT article_url, attempt, regexp_replace(reply, '^\s+|\s+$', '', 'g') AS s
-           FROM model_replies WHERE reply IS NOT NULL),
-b AS (SELECT article_url, attempt,
-             CASE WHEN NOT starts_with(s, '```') THEN s
-                  WHEN contains(s, chr(10))
-                  THEN regexp_replace(substr(s, strpos(s, chr(10)) + 1), '
-[^
-]*$', '') END AS b
-      FROM s)
-SELECT article_url, attempt,
-       replace(replace(replace(replace(replace(replace(b, chr(10), ''), ' ', ''), chr(9), ''),
-               '}{', '},{'), '""', '"'), ',,', ',') AS repaired
-FROM b
+def _repaired_sql(source: str) -> str:
+    """DuckDB: the rows of ``source`` with ``repaired``, the fixed clean-up of ``reply``."""
+    nl = "chr(10)"
+    return f"""
+SELECT *, replace(replace(replace(replace(replace(replace(b, {nl}, ''), ' ', ''), chr(9), ''),
+              '}}{{', '}},{{'), '""', '"'), ',,', ',') AS repaired
+FROM (SELECT *, CASE WHEN NOT starts_with(s, '```') THEN s
+                     WHEN contains(s, {nl})
+                     THEN regexp_replace(substr(s, strpos(s, {nl}) + 1), {nl} || '[^' || {nl} || ']*$', '')
+                END AS b
+      FROM (SELECT *, regexp_replace(reply, '^\\s+|\\s+$', '', 'g') AS s FROM ({source})))
+"""
+
+
+REPLY_REPAIR_SQL = f"""
+SELECT DISTINCT article_url, attempt, repaired
+FROM ({_repaired_sql("SELECT * FROM model_replies WHERE reply IS NOT NULL")})
 """
 
 
@@ -57,16 +61,18 @@ def _truthy_sql(v: str) -> str:
             f"AND TRY_CAST(CAST({v} AS VARCHAR) AS DOUBLE) = 0, false))")
 
 
-REPLY_PARSE_SQL = f"""
-WITH r AS ({REPLY_REPAIR_SQL}),
-p AS (SELECT *, CASE WHEN coalesce(json_valid(repaired), false) THEN json_type(repaired) = 'OBJECT' ELSE false END
-                AS parsed FROM r),
+def _parsed_sql(source: str) -> str:
+    """DuckDB: rows of ``source`` (with ``repaired``) plus ``parsed`` and the picked fields."""
+    return f"""
+WITH p AS (SELECT *, CASE WHEN coalesce(json_valid(repaired), false) THEN json_type(repaired) = 'OBJECT'
+                          ELSE false END AS parsed
+           FROM ({source})),
 q AS (SELECT *, CASE WHEN parsed THEN repaired END AS j FROM p),
 f AS (SELECT *, json_extract(j, '$.overall_sentiment') AS o1, json_extract(j, '$.sentiment') AS o2,
              json_extract(j, '$.confidence_score') AS c1, json_extract(j, '$.confidence') AS c2,
              json_extract(j, '$.aspects') AS a
       FROM q)
-SELECT article_url, attempt, parsed,
+SELECT * EXCLUDE (j, o1, o2, c1, c2, a),
        CASE WHEN parsed THEN CAST(CASE WHEN {_truthy_sql('o1')} THEN o1 ELSE o2 END AS VARCHAR) END AS overall,
        CASE WHEN parsed THEN CAST(CASE WHEN {_truthy_sql('c1')} THEN c1 ELSE c2 END AS VARCHAR) END AS confidence,
        CASE WHEN parsed THEN CAST(a AS VARCHAR) END AS aspects
@@ -74,6 +80,109 @@ FROM f
 """
 
 
+REPLY_PARSE_SQL = f"""
+SELECT article_url, attempt, parsed, overall, confidence, aspects FROM ({_parsed_sql(REPLY_REPAIR_SQL)})
+"""
+
+_NUMERIC_JSON = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+_FLOAT_TEXT_SQL = r"'^[+-]?((\d(_?\d)*)(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)([eE][+-]?\d(_?\d)*)?$|^[+-]?(?i:inf|infinity|nan)$'"
+
+
+def _float_sql(x: str) -> tuple[str, str]:
+    """DuckDB: Python float() of the JSON text ``x``: (value, error type)."""
+    s = f"json_extract_string({x}, '$')"
+    value = (f"CASE WHEN json_type({x}) IN {_NUMERIC_JSON} THEN TRY_CAST(CAST({x} AS VARCHAR) AS DOUBLE) "
+             f"WHEN json_type({x}) = 'BOOLEAN' THEN CASE WHEN CAST({x} AS VARCHAR) = 'true' THEN 1.0 ELSE 0.0 END "
+             f"WHEN json_type({x}) = 'VARCHAR' AND regexp_matches({s}, {_FLOAT_TEXT_SQL}) "
+             f"THEN TRY_CAST(replace({s}, '_', '') AS DOUBLE) END")
+    error = (f"CASE WHEN {x} IS NULL OR json_type({x}) NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN', 'VARCHAR') "
+             f"THEN 'TypeError' WHEN ({value}) IS NULL THEN 'ValueError' END")
+    return value, error
+
+
+def _normalized_sql(source: str) -> str:
+    """DuckDB: rows of ``source`` (with picked fields) plus typed scores and ``error_type``."""
+    o_val, o_err = _float_sql("CAST(overall AS JSON)")
+    c_val, c_err = _float_sql("CAST(confidence AS JSON)")
+    nodes, rels, sents, cols, errs = [], [], [], [], ["o_err", "c_err"]
+    for a in ASPECTS:
+        nodes.append(f"coalesce(json_extract(av, '$.{a}'), '{{}}') AS n_{a}")
+        r = f"json_extract(n_{a}, '$.relevant')"
+        rels.append(f"CASE WHEN {r} IS NULL THEN false WHEN json_type({r}) = 'NULL' THEN NULL "
+                    f"WHEN json_type({r}) = 'BOOLEAN' THEN CAST(CAST({r} AS VARCHAR) AS BOOLEAN) "
+                    f"ELSE {_truthy_sql(r)} END AS rel_{a}")
+        sents.append(f"json_extract(n_{a}, '$.sentiment') AS s_{a}")
+        s_val, s_err = _float_sql(f"s_{a}")
+        active = f"coalesce(rel_{a}, false)"
+        cols.append(f"CASE WHEN {active} THEN CASE WHEN s_{a} IS NULL THEN 0.0 ELSE {s_val} END END AS sent_{a}")
+        cols.append(f"CASE WHEN json_type(av) <> 'OBJECT' OR json_type(n_{a}) <> 'OBJECT' THEN 'AttributeError' "
+                    f"WHEN {active} AND s_{a} IS NOT NULL THEN {s_err} END AS err_{a}")
+        errs.append(f"err_{a}")
+    outs = ", ".join(f"CASE WHEN error_type IS NULL THEN sent_{a} END AS {a}_sentiment, "
+                     f"CASE WHEN error_type IS NULL THEN rel_{a} END AS {a}_relevant" for a in ASPECTS)
+    helpers = ", ".join(["o", "o_err", "c", "c_err", "av"] + [f"{k}_{a}" for a in ASPECTS
+                                                             for k in ("n", "rel", "s", "sent", "err")])
+    return f"""
+WITH v AS (SELECT *, {o_val} AS o, {o_err} AS o_err, {c_val} AS c, {c_err} AS c_err,
+                  CAST(coalesce(aspects, '{{}}') AS JSON) AS av FROM ({source})),
+n AS (SELECT *, {", ".join(nodes)} FROM v),
+r AS (SELECT *, {", ".join(rels)}, {", ".join(sents)} FROM n),
+e AS (SELECT *, {", ".join(cols)} FROM r),
+t AS (SELECT *, coalesce({", ".join(errs)}) AS error_type FROM e)
+SELECT * EXCLUDE ({helpers}),
+       CASE WHEN error_type IS NULL THEN greatest(-1.0, least(1.0, o)) END AS overall_sentiment,
+       CASE WHEN error_type IS NULL THEN greatest(-1.0, least(1.0, c)) END AS confidence_score,
+       {outs}
+FROM t
+"""
+
+
+_SCORE_COLUMNS_SQL = ("overall_sentiment, confidence_score, "
+                      + ", ".join(f"{a}_sentiment, {a}_relevant" for a in ASPECTS))
+
+SCORE_NORMALIZE_SQL = f"""
+SELECT article_url, attempt, {_SCORE_COLUMNS_SQL}, error_type
+FROM ({_normalized_sql(REPLY_PARSE_SQL)}) WHERE parsed
+"""
+
+_CALLS_SQL = _normalized_sql(_parsed_sql(_repaired_sql("SELECT * FROM model_replies")))
+
+SCORE_ARTICLES_SQL = f"""
+WITH c AS (SELECT *, error IS NULL AND reply IS NOT NULL AND parsed AS usable FROM ({_CALLS_SQL})),
+k AS (SELECT article_url,
+             arg_min({{'attempt': attempt, 'reply': reply, 'scored_at': scored_at, 'model_version': model_version,
+                      'error_type': error_type, {", ".join(f"'{c}': {c}" for c in _SCORE_COLUMNS_SQL.split(", "))}}},
+                     (attempt, -epoch_us(scored_at), reply)) FILTER (WHERE usable) AS u,
+             max(scored_at) AS last_call, max(batch_id) AS batch_id
+      FROM c GROUP BY article_url),
+g AS (SELECT *, CASE WHEN u IS NULL THEN 'Exception' ELSE u.error_type END AS et FROM k)
+SELECT article_url,
+       CASE WHEN et IS NULL THEN u.overall_sentiment END AS overall_sentiment,
+       CASE WHEN et IS NULL THEN u.confidence_score END AS confidence_score,
+       CASE WHEN et IS NULL THEN u.scored_at ELSE last_call END AS "timestamp",
+       CASE WHEN et IS NULL THEN u.model_version ELSE 'failed' END AS model_version,
+       {", ".join(f"CASE WHEN et IS NULL THEN u.{a}_sentiment END AS {a}_sentiment, "
+                  f"CASE WHEN et IS NULL THEN u.{a}_relevant ELSE false END AS {a}_relevant" for a in ASPECTS)},
+       CASE WHEN et IS NULL THEN u.reply END AS raw_analysis, et AS error_type, batch_id
+FROM g
+"""
+
+BATCH_ERROR_COUNTS_SQL = f"""
+SELECT batch_id, error_type, count(*) AS count FROM ({SCORE_ARTICLES_SQL})
+WHERE error_type IS NOT NULL GROUP BY batch_id, error_type
+"""
+
+_DOMAIN_OF_ARTICLE_SQL = """CASE WHEN contains(n, '[') <> contains(n, ']') THEN 'unknown' ELSE replace(n, 'www.', '') END"""
+
+BATCH_SOURCE_RATES_SQL = f"""
+SELECT batch_id, {_DOMAIN_OF_ARTICLE_SQL} AS source,
+       avg(CASE WHEN model_version IS DISTINCT FROM 'failed' THEN 1.0 ELSE 0.0 END) AS success_rate
+FROM (SELECT *, regexp_extract(article_url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1) AS n
+      FROM ({SCORE_ARTICLES_SQL}))
+GROUP BY 1, 2
+"""
+
+
 def purge_failed(store: TableStore) -> DataFrame:
     """Write the stored scores minus failed or scoreless rows as a new snapshot
     of ``article_sentiments`` and return it.
