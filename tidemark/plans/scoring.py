@@ -183,6 +183,28 @@ GROUP BY 1, 2
 """
 
 
+BATCH_METRICS_SQL = f"""
+WITH s AS ({SCORE_ARTICLES_SQL}),
+t AS (SELECT batch_id, article_url, attempt, arg_max(elapsed_seconds, (scored_at, elapsed_seconds)) AS e,
+             max(scored_at) AS sa
+      FROM model_replies GROUP BY 1, 2, 3),
+tim AS (SELECT batch_id, sum(e) AS elapsed, max(sa) AS last_call FROM t GROUP BY 1),
+cnt AS (SELECT batch_id, count(*) AS total,
+               count(*) FILTER (WHERE model_version IS DISTINCT FROM 'failed') AS ok,
+               count(*) FILTER (WHERE model_version = 'failed') AS bad
+        FROM s GROUP BY 1),
+err AS (SELECT batch_id, list({{'error_type': error_type, 'count': count}} ORDER BY error_type) AS errors
+        FROM ({BATCH_ERROR_COUNTS_SQL}) GROUP BY 1),
+src AS (SELECT batch_id, list({{'source': source, 'success_rate': success_rate}} ORDER BY source) AS source_stats
+        FROM ({BATCH_SOURCE_RATES_SQL}) GROUP BY 1)
+SELECT cnt.batch_id, CAST(timezone('UTC', last_call) AS DATE) AS date, total AS total_articles,
+       ok AS successful_scrapes, bad AS failed_scrapes, elapsed / total AS avg_processing_time,
+       coalesce(errors, []) AS errors, coalesce(source_stats, []) AS source_stats
+FROM cnt LEFT JOIN tim ON cnt.batch_id = tim.batch_id LEFT JOIN err ON cnt.batch_id = err.batch_id
+         LEFT JOIN src ON cnt.batch_id = src.batch_id
+"""
+
+
 def purge_failed(store: TableStore) -> DataFrame:
     """Write the stored scores minus failed or scoreless rows as a new snapshot
     of ``article_sentiments`` and return it.
