@@ -30,6 +30,7 @@ MIN_BODY_CHARS = 25        # stripped body must be longer than this
 MIN_TEXT_CHARS = 25        # extracted text must be at least this long
 MIN_REQUESTS_BYTES = 1000  # a 'requests' body must be longer than this (UTF-8 bytes)
 MAX_ATTEMPT = 3
+FAILURE_TEXT = "scrape failed: no method produced an acceptable page"
 
 
 def strategy_current(strategies: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def _url_text_rows(resolved: DataFrame, emit_failures: bool) -> DataFrame:
     return rows.select(
         "url",
         F.when(ok, F.col("w.text")).otherwise(
-            F.lit("scrape failed: no method produced an acceptable page")).alias("text"),
+            F.lit(FAILURE_TEXT)).alias("text"),
         F.when(ok, F.lit("200")).otherwise(F.col("first_status").cast("string")).alias("status_code"),
         F.when(ok, F.lit("True")).otherwise(F.lit("False")).alias("success"),
         F.when(ok, F.col("w.attempt").cast("string")).otherwise(F.lit(str(MAX_ATTEMPT))).alias("retry_count"),

@@ -27,7 +27,7 @@ SELECT date_trunc('hour', "timestamp") AS hour,
 FROM article_sentiments GROUP BY 1
 """
 
-_TICKS_SQL = """
+VALID_TICKS_CTE_SQL = """
 ticks AS (
   SELECT date_trunc('hour', strptime(replace("timestamp", 'T', ' '),
                       ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])) AS hour,
@@ -39,13 +39,13 @@ ticks AS (
 )"""
 
 HOURLY_METRICS_SQL = f"""
-WITH h AS ({HOURLY_SENTIMENT_SQL}), {_TICKS_SQL}
+WITH h AS ({HOURLY_SENTIMENT_SQL}), {VALID_TICKS_CTE_SQL}
 SELECT h.hour, h.avg_sentiment, h.price_sentiment, h.article_count, ticks.btc_price
 FROM h LEFT JOIN ticks ON h.hour = ticks.hour
 """
 
 HOURLY_METRICS_LAST_PRICE_SQL = f"""
-WITH h AS ({HOURLY_SENTIMENT_SQL}), {_TICKS_SQL},
+WITH h AS ({HOURLY_SENTIMENT_SQL}), {VALID_TICKS_CTE_SQL},
 last AS (SELECT hour, arg_max(btc_price, (t, btc_price)) AS btc_price FROM ticks GROUP BY hour)
 SELECT h.hour, h.avg_sentiment, h.price_sentiment, h.article_count, last.btc_price
 FROM h LEFT JOIN last ON h.hour = last.hour

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import replies
 from tidemark.operators import hourly, scoring
+from tidemark.plans.dashboard import VALID_TICKS_CTE_SQL
 from tidemark.schemas import ASPECTS
 from tidemark.plans.common import load, open_store
 from tidemark.sources.tables import TableStore, write_batch
@@ -205,6 +206,50 @@ FROM cnt LEFT JOIN tim ON cnt.batch_id = tim.batch_id LEFT JOIN err ON cnt.batch
 """
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+PROMPT_BUILD_SQL = f"""
+SELECT article_url, {_sql_text(scoring.PROMPT_INSTRUCTIONS)} || article_text AS prompt,
+       {_sql_text(scoring.RETRY_INSTRUCTIONS)} || article_text AS retry_prompt
+FROM ({PENDING_ARTICLES_SQL})
+"""
+
+_GOOD_SCORES_SQL = """
+SELECT * FROM article_sentiments WHERE model_version IS DISTINCT FROM 'failed' AND overall_sentiment IS NOT NULL
+"""
+
+_PENDING_AFTER_PURGE_SQL = f"""
+SELECT url AS article_url FROM url_text u
+WHERE success = 'True' AND text IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({_GOOD_SCORES_SQL}) s WHERE s.article_url = u.url)
+"""
+
+STREAM_SCORE_PENDING_SQL = f"""
+SELECT article_url, overall_sentiment, confidence_score, "timestamp", model_version,
+       {_SCORE_COLUMNS_SQL.replace("overall_sentiment, confidence_score, ", "")}, raw_analysis
+FROM ({SCORE_ARTICLES_SQL})
+WHERE article_url IN (SELECT article_url FROM ({_PENDING_AFTER_PURGE_SQL}))
+  AND model_version IS DISTINCT FROM 'failed' AND overall_sentiment IS NOT NULL
+"""
+
+SENTIMENT_CYCLE_SQL = f"""
+WITH new AS (SELECT s.* FROM ({_PENDING_AFTER_PURGE_SQL}) p JOIN ({SCORE_ARTICLES_SQL}) s
+             ON p.article_url = s.article_url),
+scores AS (SELECT "timestamp", overall_sentiment, sentiment_aspects.price.sentiment AS ps,
+                  sentiment_aspects.price.relevant AS pr FROM ({_GOOD_SCORES_SQL})
+           UNION ALL
+           SELECT "timestamp", overall_sentiment, price_sentiment, price_relevant FROM new),
+h AS (SELECT date_trunc('hour', "timestamp") AS hour, avg(overall_sentiment) AS avg_sentiment,
+             avg(CASE WHEN pr AND ps IS NOT NULL THEN ps END) AS price_sentiment, count(*) AS article_count
+      FROM scores GROUP BY 1),
+{VALID_TICKS_CTE_SQL.strip()}
+SELECT h.hour, h.avg_sentiment, h.price_sentiment, h.article_count, ticks.btc_price
+FROM h LEFT JOIN ticks ON h.hour = ticks.hour
+"""
+
+
 def purge_failed(store: TableStore) -> DataFrame:
     """Write the stored scores minus failed or scoreless rows as a new snapshot
     of ``article_sentiments`` and return it.

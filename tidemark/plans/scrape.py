@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import frontier, scrape
 from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans.common import load, open_store
+from tidemark.plans.frontier import NEWS_URL_FRONTIER_SQL, POSTS_URL_FRONTIER_SQL
 from tidemark.sources.tables import TableStore, spread, write_batch
 
 STRATEGY_CURRENT_SQL = """
@@ -104,6 +105,32 @@ WHERE domain IS NULL OR domain NOT IN (SELECT domain FROM ({STRATEGY_FAILURES_SQ
 """
 
 
+SCRAPE_RESOLVE_WITH_FAILURES_SQL = f"""
+WITH ok AS ({SCRAPE_RESOLVE_SQL}),
+p AS ({STRATEGY_PLAN_SQL}),
+first AS (SELECT p.url, p.strategy,
+                 (SELECT max(f.status_code) FROM fetch_attempts f
+                  WHERE f.url = p.url AND f.strategy = p.strategy AND f.attempt = 1) AS status
+          FROM p WHERE p.rank = 1)
+SELECT * FROM ok
+UNION ALL
+SELECT url, '{scrape.FAILURE_TEXT}' AS text, CAST(status AS VARCHAR) AS status_code, 'False' AS success,
+       '3' AS retry_count, strategy AS scraping_method
+FROM first WHERE url NOT IN (SELECT url FROM ok)
+"""
+
+ARTICLE_EXTRACT_SQL = f"SELECT url, strategy, attempt, text FROM ({_GATE_WITH_TEXT_SQL})"
+
+
+def _cycle_rows_sql(frontier_sql: str) -> str:
+    """DuckDB: the text rows a scrape cycle appends for the URLs of ``frontier_sql``."""
+    return f"SELECT * FROM ({SCRAPE_RESOLVE_SQL}) WHERE url IN (SELECT url FROM ({frontier_sql}))"
+
+
+NEWS_SCRAPE_CYCLE_SQL = _cycle_rows_sql(NEWS_URL_FRONTIER_SQL)
+POSTS_SCRAPE_CYCLE_SQL = _cycle_rows_sql(POSTS_URL_FRONTIER_SQL)
+
+
 def _attempts(spark, folder):
     return spread(load(spark, folder, "fetch_attempts"))
 
