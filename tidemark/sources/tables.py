@@ -26,6 +26,14 @@ from pyspark.sql import functions as F
 from tidemark.schemas import TABLES
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a directory (on any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one stored table under its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
