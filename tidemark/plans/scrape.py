@@ -211,7 +211,8 @@ def scrape_cycle(store: TableStore, source: str, as_of=DEFAULT_AS_OF, time_filte
                                   store.read("url_text"), as_of, time_filter, cap)
     strategies = store.read("domain_strategies")
     current = scrape.strategy_current(strategies)
-    attempts = spread(store.read("fetch_attempts")).join(batch.select("url"), "url", "left_semi")
+    # keep the batch's fetches first, then spread only those for the HTML work
+    attempts = spread(store.read("fetch_attempts").join(batch.select("url"), "url", "left_semi"))
 
     rows_dir = f"{store.root}/_cycle/{source}-rows"
     rows = write_batch(scrape.scrape_resolve(attempts, current), rows_dir)
