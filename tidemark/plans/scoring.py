@@ -301,12 +301,11 @@ def score_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def recorded_scores(store: TableStore) -> tuple[DataFrame, DataFrame]:
     """Score rows and the replies they came from.
 
-    The replies are written once and everything branches from that copy; the
-    score rows are kept (memory, then disk) for the branches that follow and
-    can be recomputed from the written replies if an executor is lost.
+    The replies are written once and everything branches from that copy, so
+    the score rows can be recomputed from it if an executor is lost.
     """
     replies = write_batch(store.read("model_replies"), f"{store.root}/_scoring/replies")
-    return scoring.score_replies(replies).persist(StorageLevel.MEMORY_AND_DISK), replies
+    return scoring.score_replies(replies), replies
 
 
 def score_articles(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
@@ -319,8 +318,11 @@ def batch_metrics(spark: SparkSession, folder: str, store: TableStore | None = N
     """One health row per scoring batch, also appended to ``processing_metrics``."""
     st = open_store(spark, folder, store, "batch-metrics")
     rows, replies = recorded_scores(st)
+    # the score rows feed four branches of the metrics; keep them only until those are computed
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     metrics = scoring.batch_metrics(rows, replies).persist(StorageLevel.MEMORY_AND_DISK)
     st.append("processing_metrics", metrics.drop("batch_id"))
+    rows.unpersist()
     return metrics
 
 
