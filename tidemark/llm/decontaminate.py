@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import packed, unpacked
 from tidemark.llm.words import NOT_ALNUM, slices, whole, windows, words
 
 #: Words of items that one automaton holds; more items are matched in further passes.
@@ -152,16 +153,15 @@ def _matching(block, window: int):
             old = zip(part["hits"].to_pylist(), part["items"].to_pylist())
             both = [(h + x, sorted(m | set(y))) for h, m, (x, y) in zip(hits, matched, old)]
             yield pa.record_batch([
-                part["doc_id"], part["text"], pa.array(np.diff(found.first), pa.int64()),
+                part["doc_id"], part["text"], part["rest"], pa.array(np.diff(found.first), pa.int64()),
                 pa.array([h for h, _ in both], _HITS), pa.array([m for _, m in both], pa.list_(pa.int64()))],
-                ["doc_id", "text", "n_words", "hits", "items"])
+                ["doc_id", "text", "rest", "n_words", "hits", "items"])
 
     return run
 
 
 _BLANKS = bytes(32 if NOT_ALNUM[i] else i for i in range(256))
 _HITS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_SCHEMA = "doc_id long, text string, n_words long, hits array<struct<start: long, end: long>>, items array<long>"
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -178,6 +178,10 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int =
     Items go to the executors in blocks of at most BLOCK_WORDS words, one pass
     over the documents for each block.
     """
+    return _matched(documents.select("doc_id", "text"), benchmark, window).drop("rest")
+
+
+def _matched(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     blocks, room = [[]], BLOCK_WORDS
     for key, text in benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
         size = len(text) // 2 + 1
@@ -186,12 +190,11 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int =
             room = BLOCK_WORDS
         blocks[-1].append((key, text))
         room -= size
-    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
-                             F.expr("0L n_words"), F.expr("cast(array() as array<struct<start: long, end: long>>) hits"),
-                             F.expr("cast(array() as array<long>) items"))
+    found = packed(documents).select("*", F.expr("0L n_words"), F.expr("cast(array() as array<struct<start: long, end: long>>) hits"),
+                                     F.expr("cast(array() as array<long>) items"))
     for block in blocks:
         shared = documents.sparkSession.sparkContext.broadcast(block or [(0, "")])
-        found = found.mapInArrow(_matching(shared, window), _SCHEMA)
+        found = found.mapInArrow(_matching(shared, window), found.schema)
     return found
 
 
@@ -218,22 +221,19 @@ def _without(longest: int):
                     begin = int(np.frombuffer(at, np.int32)[part["text"].offset + i] - np.frombuffer(at, np.int32)[part["text"].offset])
                     edges = [0, *(int(x) - begin for a, b in cut for x in (found.starts[first + a], found.ends[first + b - 1])), len(raw)]
                     texts[i] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-            yield pa.record_batch([part["doc_id"], pa.array(texts, pa.string()), part["n_words"], part["hits"], part["items"]], _SCHEMA_NAMES)
+            yield pa.record_batch([part["doc_id"], pa.array(texts, pa.string()), part["rest"]], ["doc_id", "text", "rest"])
 
     return run
 
 
-_SCHEMA_NAMES = ["doc_id", "text", "n_words", "hits", "items"]
-
-
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10, longest: int = 0, largest_share: float = 0.5) -> DataFrame:
     """Remove benchmark passages of more than ``longest`` words from the texts.
 
     Documents in which they cover more than ``largest_share`` of the words are
-    dropped. Returns the columns of ``benchmark_passages``; a text keeps all
-    its characters outside the removed passages, and n_words, hits and items
-    describe the text as it was.
+    dropped. All columns stay; a text keeps its characters outside the removed
+    passages. ``benchmark_passages`` tells what a passage is.
     """
-    found = benchmark_passages(documents, benchmark, window)
+    found = _matched(documents, benchmark, window)
     covered = F.expr("aggregate(hits, 0L, (n, h) -> n + h.end - h.start)")
-    return found.where((F.size("hits") == 0) | (covered <= largest_share * F.col("n_words"))).mapInArrow(_without(longest), _SCHEMA)
+    kept = found.where((F.size("hits") == 0) | (covered <= largest_share * F.col("n_words")))
+    return unpacked(kept.mapInArrow(_without(longest), kept.select("doc_id", "text", "rest").schema), documents.columns)

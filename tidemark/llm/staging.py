@@ -1,8 +1,9 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables, and columns that operators carry along."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark import session
 
@@ -17,3 +18,15 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = session.run_folder(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in one struct named rest."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct(*others or [F.lit(None).cast("int").alias("none")]).alias("rest"))
+
+
+def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns in their order again; n_chars follows the text."""
+    length = F.length("text").cast("long").alias("n_chars")
+    return df.select(*(F.col(c) if c in ("doc_id", "text") else length if c == "n_chars" else F.col("rest")[c].alias(c) for c in columns))
