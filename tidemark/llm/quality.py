@@ -17,15 +17,23 @@ def _sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _failing(line: str) -> str:
-    """Whether a line breaks a rule; all rules look at this line only."""
-    words = f"(1 + length({line}) - length(replace({line}, ' ', '')))"
-    bars = f"(length({line}) - length(translate({line}, '|>', '')))"
-    marks = f"(length({line}) - length(translate({line}, '#*$%&<', '')))"
-    return f"""(2 * {marks} > {words}
-        or {bars} >= 3 and 4 * {bars} > {words}
-        or {words} >= {LONG_LINE} and not {line} rlike '[.!?\\u3002\\u2026]'
-        or length({line}) < 200 and lower({line}) rlike {_sql(BOILERPLATE)})"""
+#: The figures of a line that the rules look at.
+_LINE = r"""transform(filter(split(_text, '\n'), x -> x rlike '[^ \\x09-\\x0D]'), x -> struct(
+    x as line, length(x) as size, 1 + length(x) - length(replace(x, ' ', '')) as words, length(x) - length(replace(x, '|', '')) as bars,
+    length(x) - length(regexp_replace(x, '[#*$%&<>]', '')) as marks))"""
+#: Whether a line breaks a rule.
+_FAILING = rf"""(2 * x.marks > x.words or x.bars >= 3 and 4 * x.bars > x.words
+    or x.words >= {LONG_LINE} and not x.line rlike '[.!?\u3002\u2026]'
+    or x.size < 200 and lower(x.line) rlike {_sql(BOILERPLATE)})"""
+
+
+def _once(df: DataFrame, **columns: str) -> DataFrame:
+    """Add columns that are computed once per row, however often later expressions use them.
+
+    Spark may copy the expression of a plain column into each use of it, also
+    into every step of a loop over an array. It doesn't copy a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*(F.expr(e).alias(name) for name, e in columns.items())))))
 
 
 def judge_documents(documents: DataFrame, least_words: int = 50, most_repeated: int = 50, most_lost: int = 50) -> DataFrame:
@@ -42,29 +50,20 @@ def judge_documents(documents: DataFrame, least_words: int = 50, most_repeated:
     New columns: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words
     (long), base_failed and kept (boolean).
     """
-    flat = r"translate(text, '\t\n\u000b\u000c\r', '     ')"
     own = [c for c in documents.columns if c not in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")]
     df = documents.select(*own).withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
-    flat = flat.replace("text,", "_text,", 1)
-    df = (df.withColumn("_words", F.expr(f"array_remove(split({flat}, ' '), '')"))
-          .withColumn("_lines", F.expr(rf"filter(split(_text, '\n'), x -> translate(x, ' \t\u000b\u000c\r', '') <> '')")))
-    df = df.withColumn("_runs", F.expr(
-        "if(size(_words) < 3, cast(array() as array<long>), transform(sequence(0, size(_words) - 3), i -> xxhash64(_words[i], _words[i + 1], _words[i + 2])))"))
+    df = _once(df, _words=r"array_remove(split(_text, '[ \\x09-\\x0D]+'), '')", _lines=_LINE)
+    df = _once(df, _runs="if(size(_words) < 3, cast(array() as array<long>), transform(sequence(0, size(_words) - 3), i -> xxhash64(_words[i], _words[i + 1], _words[i + 2])))")
     # only texts in which some run occurs twice are looked at more closely
-    df = df.withColumn("_sorted", F.expr(
-        "if(size(array_distinct(_runs)) = size(_runs), null, array_sort(transform(_runs, (h, i) -> struct(h as h, i as i))))"))
-    df = df.withColumn("_again", F.expr(
-        "array_sort(transform(filter(_sorted, (x, j) -> x.h <=> get(_sorted, j - 1).h or x.h <=> get(_sorted, j + 1).h), x -> x.i))"))
-    repeated = "coalesce(aggregate(transform(_again, (x, j) -> least(3, coalesce(get(_again, j + 1) - x, 3))), 0L, (n, x) -> n + x), 0L)"
-    df = df.select(
-        *own, "_text", "_lines", F.size("_words").cast("long").alias("n_words"),
-        F.expr(r"cast(length(translate(_text, ' \t\n\u000b\u000c\r', '')) as long)").alias("word_chars"),
-        F.expr(f"cast(length(_text) - length(translate(_text, '{SYMBOLS}', '')) as long)").alias("n_symbols"),
-        F.expr("cast(size(_lines) - size(array_distinct(_lines)) as long)").alias("n_dup_lines"),
-        F.expr(repeated).alias("n_repeat_words"),
-        F.expr(f"aggregate(_lines, 0L, (n, x) -> n + if({_failing('x')}, length(x), 0))").alias("_lost"),
-        F.expr("aggregate(_lines, 0L, (n, x) -> n + length(x))").alias("_whole"))
+    df = _once(df, _sorted="if(size(array_distinct(_runs)) = size(_runs), null, sort_array(transform(_runs, (h, i) -> struct(h as h, i as i))))")
+    df = _once(df, _again="sort_array(transform(filter(_sorted, (x, j) -> x.h <=> get(_sorted, j - 1).h or x.h <=> get(_sorted, j + 1).h), x -> x.i))")
+    df = _once(
+        df, n_words="cast(size(_words) as long)", word_chars="cast(length(array_join(_words, '')) as long)",
+        n_symbols=f"cast(length(_text) - length(regexp_replace(_text, '[{SYMBOLS}]', '')) as long)",
+        n_dup_lines="cast(size(_lines) - size(array_distinct(transform(_lines, x -> x.line))) as long)",
+        n_repeat_words="coalesce(aggregate(transform(_again, (x, j) -> least(3, coalesce(get(_again, j + 1) - x, 3))), 0L, (n, x) -> n + x), 0L)",
+        _lost=f"aggregate(_lines, 0L, (n, x) -> n + if({_FAILING}, x.size, 0))", _whole="aggregate(_lines, 0L, (n, x) -> n + x.size)")
     failed = F.expr(f"n_words < {least_words} or 100 * n_repeat_words > {most_repeated} * n_words")
     return (df.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & F.expr(f"100 * _lost <= {most_lost} * _whole"))
-            .drop("_text", "_lines", "_lost", "_whole"))
+            .drop("_text", "_words", "_lines", "_runs", "_sorted", "_again", "_lost", "_whole"))
