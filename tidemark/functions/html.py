@@ -14,54 +14,43 @@ Regular expressions cannot equal a real HTML parser on every input; these
 rules are written for the pages the scrapers land and are tested on them.
 """
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Named character references decoded by the text rules (name -> character).
-# '&amp;' is decoded last so that '&amp;lt;' becomes '&lt;', not '<'.
-NAMED_ENTITIES = {
-    "nbsp": " ", "lt": "<", "gt": ">", "quot": '"', "apos": "'",
-    "copy": "©", "reg": "®", "trade": "™", "middot": "·",
-    "hellip": "…", "mdash": "—", "ndash": "–", "lsquo": "‘",
-    "rsquo": "’", "ldquo": "“", "rdquo": "”", "laquo": "«",
-    "raquo": "»", "bull": "•", "euro": "€", "pound": "£",
-    "yen": "¥", "cent": "¢", "deg": "°", "times": "×",
-}
+# Named character references (name -> character), each written '&name;'.
+NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'", "nbsp": " "}
 
 _DROP_ELEMENTS = ("script", "style", "nav", "footer")
 
 
-def _decode_numeric(c: Column) -> Column:
-    """Decode '&#NNN;' and '&#xHH;' references to their Unicode characters."""
-    pieces = F.split(c, "(?=&#)")
-
-    def one(p):
-        dec = F.regexp_extract(p, r"^&#([0-9]{1,7});", 1)
-        hx = F.regexp_extract(p, r"^&#[xX]([0-9A-Fa-f]{1,6});", 1)
-        code = (F.when(dec != "", F.conv(dec, 10, 16))
-                .when(hx != "", F.upper(hx)))
-        ok = code.isNotNull() & (F.conv(code, 16, 10).cast("long") <= 0x10FFFF)
-        char = F.try_to_binary(F.lpad(code, 8, "0"), F.lit("hex"))
-        decoded = F.decode(char, "UTF-32BE")
-        rest = F.regexp_replace(p, r"^&#[xX]?[0-9A-Fa-f]+;", "")
-        return F.when(ok, F.concat(decoded, rest)).otherwise(p)
+def decode_entities(c: Column) -> Column:
+    """Decode '&#NNN;', '&#xHH;' and the named references above in one pass, left to right.
 
-    return F.when(c.contains("&#"), F.array_join(F.transform(pieces, one), "")).otherwise(c)
+    Numbers that are no character (zero, surrogates, beyond 0x10FFFF) become
+    U+FFFD; unknown names stay as they are.
+    """
+    names = F.create_map(*(F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair))
 
+    def one(p):
+        name = F.regexp_extract(p, r"^&([A-Za-z][A-Za-z0-9]*);", 1)
+        dec = F.regexp_extract(p, r"^&#0*([0-9]+);", 1)
+        hx = F.regexp_extract(p, r"^&#[xX]0*([0-9A-Fa-f]+);", 1)
+        code = F.when(dec != "", F.when(F.length(dec) < 8, dec.try_cast("long")).otherwise(-1)).when(
+            hx != "", F.when(F.length(hx) < 7, F.conv(hx, 16, 10).try_cast("long")).otherwise(-1))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "utf-32")
+        decoded = F.when(code.isNotNull(), F.coalesce(char, F.lit("\ufffd"))).when(name != "", F.try_element_at(names, name))
+        return F.coalesce(F.concat(decoded, F.regexp_replace(p, r"^&[^;]*;", "")), p)
 
-def decode_entities(c: Column) -> Column:
-    """Decode numeric references and the named references above, '&amp;' last."""
-    out = _decode_numeric(c)
-    for name, char in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    return F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "(?=&)"), one), "")).otherwise(c)
 
 
 def _drop_markup(c: Column) -> Column:
-    out = F.regexp_replace(c, r"(?s)<!--.*?(?:-->|$)", "")
+    # one pass from the left: each comment and dropped element runs to its own end
     tags = "|".join(_DROP_ELEMENTS)
-    # one pass: each dropped element runs to its own closing tag (or the end)
-    return F.regexp_replace(out, rf"(?is)<({tags})\b[^>]*>.*?(?:</\1\s*>|$)", "")
+    return F.regexp_replace(c, rf"(?is)<!--.*?(?:-->|$)|<({tags})\b[^>]*>.*?(?:</\1\s*>|$)", "")
 
 
 def _section(c: Column, tag: str) -> Column:

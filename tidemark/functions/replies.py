@@ -23,8 +23,7 @@ from tidemark.schemas import ASPECTS
 _EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 _FENCE = "```"
 # A decimal number as Python's float() reads it (underscores between digits allowed).
-_FLOAT_TEXT = (r"^[+-]?((\d(_?\d)*)(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)([eE][+-]?\d(_?\d)*)?$"
-               r"|^[+-]?(?i:inf|infinity|nan)$")
+_FLOAT_TEXT = (r"^[+-]?((\d(_?\d)*)(\.(\d(_?\d)*)?)?|\.\d(_?\d)*)([eE][+-]?\d(_?\d)*)?$")
 _NUMBER_TYPES = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
 _EMPTY_OBJECT = "{}"
 

@@ -143,7 +143,7 @@ def score_replies(recorded: DataFrame, zero_is_missing: bool = True) -> DataFram
     calls = (recorded.select("article_url", "attempt", "reply", "error", "scored_at",
                              "model_version", "batch_id")
              .withColumn("repaired", replies.repair(F.col("reply"))))
-    usable = "error IS NULL AND reply IS NOT NULL"
+    usable = "error IS NULL AND reply IS NOT NULL AND attempt <= 2"
     calls = (replies.with_parse(calls, usable=usable, zero_is_missing=zero_is_missing)
              .withColumn("usable", F.expr(f"({usable}) AND parsed")))
     calls = replies.with_normalize(calls)

@@ -9,7 +9,7 @@ from tidemark.operators import frontier, scrape
 from tidemark.plans import DEFAULT_AS_OF
 from tidemark.plans.common import load, open_store
 from tidemark.plans.frontier import NEWS_URL_FRONTIER_SQL, POSTS_URL_FRONTIER_SQL
-from tidemark.sources.tables import TableStore, spread, write_batch
+from tidemark.sources.tables import TableStore, write_batch
 
 STRATEGY_CURRENT_SQL = """
 SELECT domain, arg_max({'s': strategies}, seq).s AS strategy
@@ -132,7 +132,7 @@ POSTS_SCRAPE_CYCLE_SQL = _cycle_rows_sql(POSTS_URL_FRONTIER_SQL)
 
 
 def _attempts(spark, folder):
-    return spread(load(spark, folder, "fetch_attempts"))
+    return load(spark, folder, "fetch_attempts")
 
 
 def _current(spark, folder):
@@ -211,8 +211,9 @@ def scrape_cycle(store: TableStore, source: str, as_of=DEFAULT_AS_OF, time_filte
                                   store.read("url_text"), as_of, time_filter, cap)
     strategies = store.read("domain_strategies")
     current = scrape.strategy_current(strategies)
-    # keep the batch's fetches first, then spread only those for the HTML work
-    attempts = spread(store.read("fetch_attempts").join(batch.select("url"), "url", "left_semi"))
+    # the batch's fetches are written once, dealt out by URL for the HTML work that branches from them
+    attempts = write_batch(store.read("fetch_attempts").join(batch.select("url"), "url", "left_semi").repartition("url"),
+                           f"{store.root}/_cycle/{source}-fetches")
 
     rows_dir = f"{store.root}/_cycle/{source}-rows"
     rows = write_batch(scrape.scrape_resolve(attempts, current), rows_dir)

@@ -20,6 +20,7 @@ existing rows.
 
 from __future__ import annotations
 
+import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,26 +126,12 @@ class TableStore:
         conform(df, name).write.mode("append").parquet(self.path(name, 0 if version is None else version))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work.
-
-    A large input already arrives in many more partitions than there are
-    cores and is returned unchanged; only an input read as fewer partitions
-    than the default parallelism (a small file) is redistributed.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access: leave the input as it is
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def write_batch(df: DataFrame, folder: str) -> DataFrame:
-    """Materialise one batch as Parquet in ``folder`` and read it back.
+    """Materialise one batch as Parquet in a new folder below ``folder`` and read it back.
 
     Used where a result must be computed exactly once (for example rows that
     several outputs branch from) and where it becomes another table's input.
     """
-    df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
