@@ -11,7 +11,8 @@ from tidemark.llm.staging import staged
 def _star(pairs: DataFrame) -> DataFrame:
     """For each ``u``, its least neighbour or itself, beside every neighbour ``v``."""
     least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return pairs.join(least, "u").select("u", "v", F.least("u", "m").alias("m"))
+    # merged, not broadcast: many small rounds would fill the driver with copies
+    return pairs.join(least.hint("merge"), "u").select("u", "v", F.least("u", "m").alias("m"))
 
 
 def components(edges: DataFrame) -> DataFrame:

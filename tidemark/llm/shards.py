@@ -64,7 +64,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) ->
         return heads, np.pad(held[: n * length], (0, max(0, n * length - len(held))), constant_values=end).reshape(n, length)
 
     for part in (p for b in batches for p in slices(b, "text")):
-        rows = [np.array([*coding.encode_ordinary(t or ""), end], np.uint16) for t in part["text"].to_pylist()]
+        rows = [np.append(coding.encode_to_numpy(t or "", disallowed_special=()), end).astype(np.uint16) for t in part["text"].to_pylist()]
         at = len(held) + np.concatenate([[0], np.cumsum([len(r) for r in rows])[:-1]])
         held = np.concatenate([held, *rows])
         ids, starts = np.concatenate([ids, part["doc_id"].fill_null(-1).to_numpy()]), np.concatenate([starts, at])
@@ -131,7 +131,8 @@ def read_shards(df: DataFrame, length: int = 512, per_shard: int = 16384) -> Dat
 
     A record is HEAD, then ``length`` 16-bit tokens, then RECORD_END, so record i
     of a file begins at i times this size. Returns slot, doc_id and at (the document of the
-    first token and its place there), n_tokens, and tokens without padding.
+    first token and its place there), n_tokens, and tokens: 16-bit numbers, least byte
+    first, without padding.
     """
     record = np.dtype([("head", HEAD), ("tokens", "<u2", length), ("end", "S2")])
 
@@ -140,13 +141,14 @@ def read_shards(df: DataFrame, length: int = 512, per_shard: int = 16384) -> Dat
             for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
                 rows = np.frombuffer(content.as_buffer(), record)
                 head, sizes = rows["head"], rows["head"]["n_tokens"]
-                tokens = rows["tokens"][np.arange(length) < sizes[:, None]].astype(np.int32)
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), tokens)
+                tokens = np.ascontiguousarray(rows["tokens"][np.arange(length) < sizes[:, None]])
+                offsets = np.concatenate([[0], np.cumsum(sizes) * 2]).astype(np.int32)
                 yield pa.record_batch([
-                    pa.array(shard * per_shard + np.arange(len(rows))), pa.array(head["doc_id"].copy()), pa.array(head["at"].copy()), pa.array(sizes.copy()), lists],
+                    pa.array(shard * per_shard + np.arange(len(rows))), pa.array(head["doc_id"].copy()), pa.array(head["at"].copy()), pa.array(sizes.copy()),
+                    pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])],
                     ["slot", "doc_id", "at", "n_tokens", "tokens"])
 
-    return df.select(F.col("shard").cast("long"), "content").mapInArrow(parse, "slot long, doc_id long, at long, n_tokens int, tokens array<int>")
+    return df.select(F.col("shard").cast("long"), "content").mapInArrow(parse, "slot long, doc_id long, at long, n_tokens int, tokens binary")
 
 
 def training_order(documents: DataFrame, ranks_path: str, key: int, length: int = 512, per_shard: int = 16384) -> DataFrame:
