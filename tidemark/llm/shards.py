@@ -48,11 +48,15 @@ def slots(numbers: np.ndarray, total: int, key: int, rounds: int = 4) -> np.ndar
     return out.astype(np.int64)
 
 
+def _coding(ranks: bytes) -> tuple[tiktoken.Encoding, int]:
+    """The byte-pair coding of a vocabulary file, and its first free id."""
+    pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={}), len(pairs)
+
+
 def _sequences(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Heads and tokens of the sequences of one task: its documents one after another, each with an end token."""
-    pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    end = len(pairs)
-    coding = tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={})
+    coding, end = _coding(ranks)
     held, ids, starts = np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def cut(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +68,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) ->
         return heads, np.pad(held[: n * length], (0, max(0, n * length - len(held))), constant_values=end).reshape(n, length)
 
     for part in (p for b in batches for p in slices(b, "text")):
-        rows = [np.append(coding.encode_to_numpy(t or "", disallowed_special=()), end).astype(np.uint16) for t in part["text"].to_pylist()]
+        rows = [np.array([*coding.encode_ordinary(t or ""), end], np.uint16) for t in part["text"].to_pylist()]
         at = len(held) + np.concatenate([[0], np.cumsum([len(r) for r in rows])[:-1]])
         held = np.concatenate([held, *rows])
         ids, starts = np.concatenate([ids, part["doc_id"].fill_null(-1).to_numpy()]), np.concatenate([starts, at])
@@ -94,8 +98,9 @@ def write_shards(documents: DataFrame, folder: str, ranks_path: str, key: int, l
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(len(heads) for heads, _ in _sequences(batches, ranks.value, length))
-        yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([n])], ["task", "n"])
+        coding, _ = _coding(ranks.value)
+        tokens = sum(len(coding.encode_ordinary(t.as_py() or "")) + 1 for b in batches for t in b["text"])
+        yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([-(-tokens // length)])], ["task", "n"])
 
     # a row for each partition of the table
     counts = {r.task: r.n for r in texts.mapInArrow(count, "task long, n long").collect()}
