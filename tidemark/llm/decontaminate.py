@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,6 +213,9 @@ def _joined(hits: list[dict]) -> list[tuple[int, int]]:
 def _without(longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
+            if not pc.any(pc.greater(pc.list_value_length(part["hits"]), 0)).as_py():
+                yield part.select(["doc_id", "text", "rest"])
+                continue
             found, texts = words(part["text"], NOT_ALNUM, lower=True), part["text"].to_pylist()
             at = part["text"].buffers()[1]
             for i, hits in enumerate(part["hits"].to_pylist()):
