@@ -120,15 +120,12 @@ def trend_asof(hours: DataFrame, trends: DataFrame, order: str = NEWEST_FIRST) -
                                          F.lit(None).cast("timestamp").alias("hour"),
                                          F.struct("bitcoin").alias("point"))))
     is_point = F.col("point").isNotNull().cast("int")
-    if order == NEWEST_FIRST:
-        # forward: points after hours at equal times, nearest following point
-        w = Window.orderBy(F.col("t"), is_point).rowsBetween(0, Window.unboundedFollowing)
-        nearest = F.first("point", ignorenulls=True).over(w)
-    elif order == CHRONOLOGICAL:
-        w = Window.orderBy(F.col("t"), F.desc(is_point)).rowsBetween(Window.unboundedPreceding, 0)
-        nearest = F.last("point", ignorenulls=True).over(w)
-    else:
+    if order not in (NEWEST_FIRST, CHRONOLOGICAL):
         raise ValueError(f"unknown order {order!r}")
+    # a running frame: walk towards the hour and keep the last point seen, its own included
+    t = F.desc("t") if order == NEWEST_FIRST else F.asc("t")
+    w = Window.orderBy(t, F.desc(is_point)).rowsBetween(Window.unboundedPreceding, 0)
+    nearest = F.last("point", ignorenulls=True).over(w)
     return (stream.withColumn("nearest", nearest)
             .where(F.col("hour").isNotNull())
             .select("hour", F.col("nearest.bitcoin").alias("trend")))
