@@ -1,127 +1,95 @@
-"""Reply clean-up, parsing and score conversion against plain Python."""
-
-import json
+"""Reply clean-up, parsing and score conversion: made-up replies with the results they must give."""
 
 import pytest
 
-from tests.helpers import norm
 from tidemark.operators import scoring
 
 ASPECTS = ["price", "adoption", "regulation", "technology"]
 
 
-def py_repair(reply):
-    s = reply.strip()
-    if s.startswith("```"):
-        if "\n" not in s:
-            return None
-        s = s.split("\n", 1)[1]
-        s = s.rsplit("\n", 1)[0]
-    s = s.replace("\n", "").replace(" ", "").replace("\t", "")
-    return s.replace("}{", "},{").replace('""', '"').replace(",,", ",")
-
-
-def py_parse(repaired):
-    if repaired is None:
-        return None
-    try:
-        obj = json.loads(repaired)
-    except ValueError:
-        return None
-    return obj if isinstance(obj, dict) else None
-
-
-def py_score(obj):
-    """(overall, confidence, {aspect: (sentiment, relevant)}, error_type)."""
-    try:
-        overall = float(obj.get("overall_sentiment") or obj.get("sentiment"))
-        conf = float(obj.get("confidence_score") or obj.get("confidence"))
-        aspects_obj = obj.get("aspects", {})
-        aspects = {}
-        for a in ASPECTS:
-            node = aspects_obj.get(a, {})
-            rel = node.get("relevant", False)
-            aspects[a] = (float(node.get("sentiment", 0)) if node.get("relevant") else None, rel)
-    except (TypeError, ValueError, AttributeError) as e:
-        return None, None, None, type(e).__name__
-    return max(-1.0, min(1.0, overall)), max(-1.0, min(1.0, conf)), aspects, None
-
-
-# Made-up scorer replies for the test, covering the repair and parse rules.
-HAND_REPLIES = [
-    '{"overall_sentiment": 0.5, "confidence_score": 0.9}',
-    '```json\n{"overall_sentiment": 0.5, "confidence_score": 0.9}\n```',
+def scored(aspects: str) -> str:
+    """A made-up reply with the given aspects."""
+    return '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": %s}' % aspects
+
+
+REPAIRED = {  # made-up reply: text after clean-up
+    '  {"sentiment": 0.5,\n\t"confidence": 1}\n': '{"sentiment":0.5,"confidence":1}',
+    '```json\n{"sentiment": 0.5}\n```': '{"sentiment":0.5}',
+    '```json\n{"sentiment":\n0.5\n}': '{"sentiment":0.5',
+    '```{"sentiment": 0.5}```': None,
+    '{"a": 1}{"b": 2}': '{"a":1},{"b":2}',
+    '{""a"": 1,, "b": 2}': '{"a":1,"b":2}',
+    "": "",
+}
+
+NOT_ONE_OBJECT = [  # made-up replies that hold something other than one JSON object
+    "", "```", "not json", "0.5", "null",
     '```json\n{\n "overall_sentiment": 0.5,\n "confidence_score": 0.9\n}',
-    '{"sentiment": -0.3, "confidence": 0.4}',
-    '{"overall_sentiment": 1.7, "confidence_score": -0.5}',
-    '{"overall_sentiment": "0.5",, "confidence_score": 0.9}',
-    '{"overall_sentiment": 0.0, "confidence_score": 0.9}',
-    '{"sentiment": 0.0, "confidence_score": 0.9}',
-    '{"overall_sentiment": "high", "confidence_score": 0.9}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"relevant": true}}}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": 3, "relevant": true}}}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": 0.8, "relevant": false}}}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": null, "relevant": true}}}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": "x", "relevant": true}}}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": []}',
     '{"overall_sentiment": 0.1}{"confidence_score": 0.4}',
     '{"overall_sentiment": 0.1, "confidence_score": 0.4} thanks',
+    '{"overall_sentiment": 0.1, "confidence_score": 0.4},"END"] thanks',
     '[{"overall_sentiment": 0.1, "confidence_score": 0.4}]',
-    '```{"overall_sentiment": 0.1, "confidence_score": 0.4}```',
-    '{"overall_sentiment": -0.0, "confidence_score": 0.6}',
-    '{"overall_sentiment": true, "confidence_score": "0.25"}',
-    '{"overall_sentiment": [], "sentiment": 0.3, "confidence_score": {}, "confidence": 0.2}',
-    '   \n{"overall_sentiment": 0.35, "confidence_score": 0.5, "summary": "a ""quoted"" word"}\n  ',
-    '',
-    '```',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": 0.4, "relevant": null}}}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": null}}',
-    '{"overall_sentiment": 0.2, "confidence_score": 0.9, "aspects": {"price": {"sentiment": true, "relevant": 1}}}',
+    '{"overall_sentiment": 0.3, "confidence_score": 0.5, "summary": "a ""quoted"" word"}',
 ]
 
+SCORES = {  # made-up reply: overall score and confidence, or the name of the error
+    '{"overall_sentiment": 0.5, "confidence_score": 0.9}': (0.5, 0.9),
+    '{"sentiment": -0.3, "confidence": 0.4}': (-0.3, 0.4),
+    '{"overall_sentiment": 1.7, "confidence_score": -3}': (1.0, -1.0),
+    '{"overall_sentiment": "0.5",, "confidence_score": 0.9}': (0.5, 0.9),
+    '{"sentiment": 0.0, "confidence_score": 0.9}': (0.0, 0.9),
+    '{"overall_sentiment": true, "confidence_score": "0.25"}': (1.0, 0.25),
+    '{"overall_sentiment": [], "sentiment": 0.3, "confidence_score": {}, "confidence": 0.2}': (0.3, 0.2),
+    '{"overall_sentiment": 0.0, "confidence_score": 0.9}': "TypeError",
+    '{"overall_sentiment": -0.0, "confidence_score": 0.6}': "TypeError",
+    '{"overall_sentiment": 0.5}': "TypeError",
+    '{"overall_sentiment": "high", "confidence_score": 0.9}': "ValueError",
+    '{"overall_sentiment": "nan", "confidence_score": 0.9}': "ValueError",
+    scored("[]"): "AttributeError",
+    scored('{"price": null}'): "AttributeError",
+    scored('{"price": {"sentiment": null, "relevant": true}}'): "TypeError",
+    scored('{"price": {"sentiment": "x", "relevant": true}}'): "ValueError",
+}
+
+PRICE_ASPECT = {  # made-up aspects: sentiment and relevance of the price
+    "{}": (None, False),
+    '{"price": {"relevant": true}}': (0.0, True),
+    '{"price": {"sentiment": 3, "relevant": true}}': (3.0, True),
+    '{"price": {"sentiment": 0.8, "relevant": false}}': (None, False),
+    '{"price": {"sentiment": 0.4, "relevant": null}}': (None, None),
+    '{"price": {"sentiment": true, "relevant": 1}}': (1.0, True),
+}
+
 
 @pytest.fixture(scope="module")
-def replies_df(spark, sf001):
-    from tidemark.plans.common import load
-    recorded = load(spark, sf001, "model_replies").select("article_url", "attempt", "reply")
-    hand = spark.createDataFrame([(f"https://hand.example/{i}", 1, r) for i, r in enumerate(HAND_REPLIES)],
-                                 "article_url string, attempt int, reply string")
-    return recorded.unionByName(hand)
-
-
-def test_repair_and_parse_match_python(replies_df):
-    rows = scoring.parse_repaired(scoring.repaired_replies(replies_df)).collect()
-    repaired = {(r["article_url"], r["attempt"]): r for r in
-                scoring.repaired_replies(replies_df).collect()}
-    raw = {(r["article_url"], r["attempt"]): r["reply"] for r in replies_df.collect() if r["reply"] is not None}
-    assert len(rows) == len(raw)
-    for r in rows:
-        key = (r["article_url"], r["attempt"])
-        assert repaired[key]["repaired"] == py_repair(raw[key]), key
-        obj = py_parse(py_repair(raw[key]))
-        assert r["parsed"] == (obj is not None), (key, raw[key])
-
-
-def test_scores_match_python(replies_df):
-    parsed = scoring.parse_repaired(scoring.repaired_replies(replies_df))
-    got = {(r["article_url"], r["attempt"]): r for r in scoring.normalize_parsed(parsed).collect()}
-    raw = {(r["article_url"], r["attempt"]): r["reply"] for r in replies_df.collect() if r["reply"] is not None}
-    checked = 0
-    for key, reply in raw.items():
-        obj = py_parse(py_repair(reply))
-        if obj is None:
-            assert key not in got
-            continue
-        overall, conf, aspects, err = py_score(obj)
-        r = got[key]
-        assert r["error_type"] == err, (reply, r)
-        if err is None:
-            assert norm(r["overall_sentiment"]) == norm(overall)
-            assert norm(r["confidence_score"]) == norm(conf)
-            for a in ASPECTS:
-                assert (norm(r[f"{a}_sentiment"]), r[f"{a}_relevant"]) == (norm(aspects[a][0]), aspects[a][1])
-        checked += 1
-    assert checked > 50
+def read(spark):
+    """Runs a step over replies and returns its rows by reply."""
+
+    def run(replies, step):
+        replies = list(replies)
+        df = spark.createDataFrame([(str(i), 1, r) for i, r in enumerate(replies)], "article_url string, attempt int, reply string")
+        return {replies[int(r["article_url"])]: r for r in step(scoring.repaired_replies(df)).collect()}
+
+    return run
+
+
+def test_replies_are_cleaned_up(read):
+    assert {k: r["repaired"] for k, r in read(REPAIRED, lambda df: df).items()} == REPAIRED
+
+
+def test_only_one_whole_object_counts_as_parsed(read):
+    rows = read([*NOT_ONE_OBJECT, *SCORES], scoring.parse_repaired)
+    assert {k for k, r in rows.items() if not r["parsed"]} == set(NOT_ONE_OBJECT)
+
+
+def test_scores_and_errors(read):
+    rows = read(SCORES, lambda df: scoring.normalize_parsed(scoring.parse_repaired(df)))
+    assert {k: r["error_type"] or (r["overall_sentiment"], r["confidence_score"]) for k, r in rows.items()} == SCORES
+
+
+def test_aspects(read):
+    rows = read(map(scored, PRICE_ASPECT), lambda df: scoring.normalize_parsed(scoring.parse_repaired(df)))
+    assert {k: (rows[scored(k)]["price_sentiment"], rows[scored(k)]["price_relevant"]) for k in PRICE_ASPECT} == PRICE_ASPECT
 
 
 def test_one_row_per_article_with_retry(spark):

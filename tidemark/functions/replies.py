@@ -3,7 +3,7 @@
 The clean-up reproduces the pipeline's lossy repair on purpose (it deletes
 spaces inside strings and turns a doubled quote into one).  Parsing is strict
 JSON: the repaired text must be exactly one object.  Spark's JSON readers
-accept trailing text, so the text is wrapped as ``[<reply>,"END"]`` and parsed
+accept trailing text, so the text is wrapped as ``[<reply>,"<digest>"]`` and parsed
 as a variant; only a two-element array whose first element is an object and
 whose second is the sentinel passes.  Field values are kept as compact JSON
 text, as the pipeline later converts them with Python-like ``float`` rules.
@@ -97,11 +97,12 @@ def with_parse(df: DataFrame, repaired: str = "repaired", usable: str | None = N
     with ``zero_is_missing=False`` any present, non-null primary value is kept.
     """
     r = f"`{repaired}`"
-    w = _stage(df, _w=f"""try_parse_json(concat('[', {r}, ',"END"]'))""")
+    # the parser ignores what follows a whole value, so the text must be followed by its own digest
+    w = _stage(df, _w=f"""try_parse_json(concat('[', {r}, ',"', md5({r}), '"]'))""")
     w = _stage(w, _obj="try_variant_get(_w, '$[0]', 'variant')",
                _size="array_size(try_variant_get(_w, '$', 'array<variant>'))",
                _end="try_variant_get(_w, '$[1]', 'string')")
-    parsed = (f"coalesce({r} IS NOT NULL AND _w IS NOT NULL AND _size = 2 AND _end = 'END' "
+    parsed = (f"coalesce({r} IS NOT NULL AND _w IS NOT NULL AND _size = 2 AND _end = md5({r}) "
               f"AND startswith(schema_of_variant(_obj), 'OBJECT'), false)")
     w = _stage(w, parsed=parsed,
                **{f"_{t}": f"variant_get(_obj, '$.{k}', 'variant')" for t, k in _PICKED.items()})
