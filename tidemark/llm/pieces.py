@@ -151,9 +151,15 @@ class Pieces(dict):
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
 
+@lru_cache(maxsize=1)
+def _pieces(model: bytes) -> Pieces:
+    """The pieces of a model; a worker keeps them, and the words it has seen, for its next tasks."""
+    return Pieces(model)
+
+
 def _encoding(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
+        pieces = _pieces(model.value)
         for part in (p for b in batches for p in slices(b, "text")):
             yield pa.record_batch([part["doc_id"], pieces.encode(part["text"].to_pylist())], ["doc_id", "pieces"])
 
