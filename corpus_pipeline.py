@@ -27,8 +27,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return decontaminate(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), largest_share=0.0)
+    """Documents without the passages of benchmark items; a document mostly made of them is dropped."""
+    return decontaminate(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

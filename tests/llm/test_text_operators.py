@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from tidemark.llm import pieces, private_data, shards
 from tidemark.llm.decontaminate import benchmark_passages, decontaminate
 from tidemark.llm.page_text import main_text
@@ -104,6 +105,14 @@ def test_passages_are_cut_and_other_columns_stay(spark):
     assert got == {1: (1, "É x, ! end", "k", 7), 2: (2, "clean", None, None)}
 
 
+def test_corpus_keeps_long_documents_without_their_passage(spark, tmp_path):
+    passage, before, after = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 10), ("b", 60), ("a", 60)))
+    table(spark, [(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    documents = table(spark, [(1, f"{before} {passage} {after}"), (2, f"{passage} b1"), (3, before)])
+    got = corpus_pipeline.without_benchmarks(spark, documents, str(tmp_path)).collect()
+    assert {tuple(r) for r in got} == {(1, f"{before}  {after}"), (3, before)}
+
+
 def test_quality_figures(spark):
     rows = near_copies(8, 120) + [(910, "a b c a b c\na b\na b"), (911, "x\x0by  z#"), (912, "Home | News | Mail | Help\n" * 20)]
     for r in judge_documents(table(spark, rows)).collect():
