@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.llm.decontaminate import decontaminate
@@ -15,8 +16,9 @@ from tidemark.llm.staging import staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge_documents(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules, without their failing lines."""
+    text = {"text": F.col("clean_text").alias("text"), "n_chars": F.length("clean_text").cast("long").alias("n_chars")}
+    return judge_documents(docs).where("kept").select(*(text.get(c, F.col(c)) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -125,6 +125,18 @@ def test_quality_figures(spark):
         assert r.n_symbols == sum(c in "#*$%&|<>" for c in r.text or "") and not (r.base_failed and r.kept)
 
 
+def test_failing_lines_leave_the_corpus(spark):
+    prose = [" ".join(f"{c}{i}" for i in range(40)) + "." for c in "ab"]
+    text = f"Home | News | Mail | Help\n{prose[0]}\n\n  \n## $$ **\n{prose[1]}\nAccept all cookies"
+    documents = table(spark, [(1, text, 0), (2, "\n".join(prose), 0), (3, None, 0)], "doc_id long, text string, n_chars long")
+    judged = {r.doc_id: r for r in judge_documents(documents).collect()}
+    clean = f"{prose[0]}\n\n  \n{prose[1]}"
+    assert (judged[1].clean_text, judged[1].text, judged[1].n_words) == (clean, text, len(text.split()))
+    assert (judged[2].clean_text, judged[3].clean_text) == ("\n".join(prose), None)
+    got = {tuple(r) for r in corpus_pipeline.good_documents(spark, documents, "").collect()}
+    assert got == {(1, clean, len(clean)), (2, "\n".join(prose), len("\n".join(prose)))}
+
+
 @pytest.fixture(scope="module")
 def model() -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
