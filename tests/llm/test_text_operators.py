@@ -175,6 +175,14 @@ def test_personal_data():
     assert sum(right) / len(right) > 0.97
 
 
+@pytest.mark.parametrize("n", [2, 100])
+def test_lists_of_phone_numbers_are_masked(spark, n):
+    numbers = [f"(555) {200 + 7 * i}-{1000 + 13 * i}" for i in range(n)]  # made up for the test
+    rows = [(1, "Call us:\n" + "\n".join(numbers)), (2, "Call +1 (988) 555-2485 " + " ".join(numbers))]
+    got = {r.doc_id: r.text for r in private_data.masked_documents(table(spark, rows)).collect()}
+    assert got == {1: "Call us:\n" + "\n".join(["[phone]"] * n), 2: "Call [phone] " + " ".join(["[phone]"] * n)}
+
+
 def test_masking_keeps_other_columns(spark):
     rows = [(1, "to a@b.example now", "x"), (2, None, None), (3, "plain", "y")]
     got = private_data.masked_documents(table(spark, rows, "doc_id long, text string, spans string")).collect()

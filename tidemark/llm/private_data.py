@@ -26,8 +26,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 
-#: Words of context on either side, and the longest sequence decoded as one.
-CONTEXT, LONGEST = 2, 64
+#: Words of context on either side of a signal.
+CONTEXT = 2
+#: Labels read from one decoded sequence, and the words around them that it has too.
+CORE, MARGIN = 48, 12
 BUCKETS = 1 << 12
 #: Digits that a number of each kind has at least and at most.
 DIGITS = {"ip": (4, 12), "card": (13, 19), "phone": (9, 15)}
@@ -45,14 +47,21 @@ EXAMPLES = (
 )
 
 
+#: Labels of words: the first word of an item, by kind, then any further word of one; 0 is no personal data.
+LABELS = ("", *KINDS, *(f"more {k}" for k in KINDS))
+
+
 def examples(each: int = 25, seed: int = 7) -> list[list[tuple[str, str]]]:
-    """The labelled table: sequences of (word, kind) with plain words around each example."""
+    """The labelled table: sequences of (word, label) with plain words around each example, or around a list of its form."""
     pick = np.random.default_rng(seed)
     letters, out = list("abcdefghijklmnopqrstuvwxyz"), []
     plain = lambda: [("".join(pick.choice(letters, pick.integers(1, 11))) + pick.choice(["", "", "", ",", "."]), "") for _ in range(pick.integers(0, 4))]
-    for kind, form in EXAMPLES * each:
-        text = "".join(str(pick.integers(10)) if c == "9" else str(pick.choice(letters)) if c == "a" else c for c in form) + pick.choice(["", "", ".", ","])
-        out.append(plain() + [(w, kind) for w in text.split()] + plain())
+    for i, (kind, form) in enumerate(EXAMPLES * each):
+        items = []
+        for _ in range(1 if i // len(EXAMPLES) % 3 else 2):
+            text = "".join(str(pick.integers(10)) if c == "9" else str(pick.choice(letters)) if c == "a" else c for c in form) + pick.choice(["", "", ".", ","])
+            items += [(w, f"more {kind}" if kind and j else kind) for j, w in enumerate(text.split())]
+        out.append(plain() + items + plain())
     return out
 
 
@@ -74,10 +83,10 @@ def _bucket(i: int, key: str) -> int:
 
 
 class Field:
-    """A linear-chain conditional random field; label 0 is no personal data."""
+    """A linear-chain conditional random field over LABELS."""
 
     def __init__(self) -> None:
-        n = len(KINDS) + 1
+        n = len(LABELS)
         self.at = np.zeros((3, 3 * BUCKETS, n))  # by place: the word before, the word, the word after
         self.next = np.zeros((n, n))
 
@@ -103,7 +112,7 @@ class Field:
         n, size, labels = *there.shape, len(self.next)
         truth = np.zeros((n, size, labels))
         for i, s in enumerate(table):
-            truth[i, np.arange(len(s)), [KINDS.index(k) + 1 if k else 0 for _, k in s]] = 1
+            truth[i, np.arange(len(s)), [LABELS.index(k) for _, k in s]] = 1
         both = there[:, 1:] & there[:, :-1]
         seen = [np.zeros_like(self.at), np.zeros_like(self.next)]
         for _ in range(steps):
@@ -191,6 +200,14 @@ _SIGNAL = np.zeros(256, np.int8)
 _SIGNAL[[*range(ord("0"), ord("9") + 1), ord("@")]] = 1
 
 
+def _labels(field: Field, runs: list[list[tuple[int, ...]]]) -> list[np.ndarray]:
+    """The labels of runs of any length; long ones are decoded in parts that overlap."""
+    parts = [(run, at) for run in runs for at in range(0, len(run), CORE)]
+    decoded = field.decode([run[max(0, at - MARGIN) : at + CORE + MARGIN] for run, at in parts])
+    cores = iter([labels[min(at, MARGIN) :][:CORE] for (_, at), labels in zip(parts, decoded)])
+    return [np.concatenate([next(cores) for _ in range(0, len(run), CORE)]) for run in runs]
+
+
 def _added(field: Field, part: pa.RecordBatch, texts: list[str | None], base: dict[int, list[tuple[int, int, int]]]) -> None:
     """Add the spans that only the field finds."""
     found = words(part["text"])
@@ -200,19 +217,18 @@ def _added(field: Field, part: pa.RecordBatch, texts: list[str | None], base: di
     start, end = np.maximum(signals - CONTEXT, found.first[row]), np.minimum(signals + CONTEXT + 1, found.first[row + 1])
     runs: list[list[int]] = []
     for r, a, b in zip(row.tolist(), start.tolist(), end.tolist()):
-        if runs and runs[-1][0] == r and a <= runs[-1][2] and b - runs[-1][1] <= LONGEST:
+        if runs and runs[-1][0] == r and a <= runs[-1][2]:
             runs[-1][2] = b
         else:
-            runs.append([r, max(a, runs[-1][2]) if runs and runs[-1][0] == r else a, b])
-    tokens = [[found.text(i, i + 1) for i in range(a, b)] for _, a, b in runs]
-    for (r, a, _), names, labels in zip(runs, tokens, field.decode([[_features(w) for w in t] for t in tokens])):
+            runs.append([r, a, b])
+    for (r, a, _), labels in zip(runs, _labels(field, [[_features(found.text(i, i + 1)) for i in range(a, b)] for _, a, b in runs])):
         i = 0
         while i < len(labels):
             j = i + 1
-            while j < len(labels) and labels[j] == labels[i]:
-                j += 1
             if labels[i]:
-                kind = int(labels[i]) - 1
+                kind = (int(labels[i]) - 1) % len(KINDS)
+                while j < len(labels) and labels[j] == 1 + len(KINDS) + kind:
+                    j += 1
                 chars = found.text(int(a) + i, int(a) + j)
                 lead = len(chars) - len(chars.lstrip(",.;:!?\"'"))
                 chars = chars.strip(",.;:!?\"'")
