@@ -197,6 +197,17 @@ def test_main_text():
     assert main_text("") == main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_keeps_short_parts_of_the_article(element):
+    prose = [f"Paragraph {i}, " + "with words " * 26 + "at last." for i in range(20)]
+    names, cells = [f"entry {i:02}" for i in range(10)], [f"c{i}" for i in range(100)]
+    sources = [f"Source {i}" for i in range(5)]
+    page = (f"<body><div><a href=x>Home</a></div><{element}>" + "".join(f"<p>{x}</p>" for x in prose) + "<ul>" + "".join(f"<li>{x}</li>" for x in names)
+            + "</ul><table>" + "".join(f"<tr><td>{x}</td></tr>" for x in cells) + "</table><ol>" + "".join(f"<li><a href=y>{x}</a></li>" for x in sources)
+            + f"</ol><div class=share>Share</div></{element}><div><a href=z>Imprint</a></div></body>")
+    assert main_text(page).split("\n\n") == prose + names + cells + sources
+
+
 def test_page_addresses(spark):
     rows = [(1, "http://A.com/x?q"), (2, "https://m.example.com/en/1"), (3, "https://www.example.com/en/1#a"), (4, "x.net/es/"), (5, None),
             (6, "http://b.net/fr/2"), (7, "http://b.net"), (8, "http://notexample.com/en/")]

@@ -3,13 +3,16 @@
 A page's text lies in blocks, and every block has a path of tags from the root.
 Blocks with the same path play the same part in the page, so text length, link
 text and punctuation are summed for each path. Paths whose neighbours in the
-page are rich in text gain from them; a threshold on the smoothed values tells
-the paths of the article from those of everything around it.
+page are rich in text gain from them; a threshold on the smoothed values finds
+paths that surely belong to the article. The element around all of them holds
+the article, and all its text counts, also short lists, tables and links. On
+pages with article or main elements, these hold the article.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections.abc import Iterator
 
@@ -40,22 +43,25 @@ ENDS_PARAGRAPH = frozenset((
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre "
     "section table ul").split())
 
+#: Elements that are parts of a text and don't hold a whole article.
+PARTS = frozenset("p li dt dd ul ol dl h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption table thead tbody tfoot tr td th".split())
+
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 MARKS = re.compile(r"[.,;:!?…。、！？¿¡]")
 
 
 class _Block:
-    __slots__ = ("path", "text", "linked", "outside")
+    __slots__ = ("path", "within", "text", "linked", "outside")
 
-    def __init__(self, path: str, text: str, linked: int, outside: bool) -> None:
-        self.path, self.text, self.linked, self.outside = path, text, linked, outside
+    def __init__(self, path: str, within: tuple[tuple[int, str], ...], text: str, linked: int, outside: bool) -> None:
+        self.path, self.within, self.text, self.linked, self.outside = path, within, text, linked, outside
 
 
 def _blocks(page: str) -> list[_Block]:
-    """The texts between block elements, each with its path of block elements."""
+    """The texts between block elements, each with its path of block elements and their places in the page."""
     blocks: list[_Block] = []
-    open_tags: list[tuple[str, str, bool]] = []  # name, label in the path, outside the article
+    open_tags: list[tuple[str, str, bool, int]] = []  # name, label in the path, outside the article, place
     parts: list[str] = []
     linked, at, size = 0, 0, len(page)
 
@@ -64,7 +70,7 @@ def _blocks(page: str) -> list[_Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             frames = [t for t in open_tags if t[0] not in INLINE]
-            blocks.append(_Block("/".join(t[1] for t in frames), text, linked, any(t[2] for t in open_tags)))
+            blocks.append(_Block("/".join(t[1] for t in frames), tuple((t[3], t[0]) for t in frames), text, linked, any(t[2] for t in open_tags)))
         parts.clear()
         linked = 0
 
@@ -108,18 +114,13 @@ def _blocks(page: str) -> list[_Block]:
         names = " ".join(a or b or c for a, b, c in NAMED.findall(found[3])) if found[3] else ""
         in_article = any(t[0] in ("article", "main") for t in open_tags)
         outside = name in AROUND and not (name == "header" and in_article) or bool(names and name not in ("html", "body", "article", "main") and ROLES.search(names))
-        open_tags.append((name, f"{name}.{names}" if names else name, outside))
+        open_tags.append((name, f"{name}.{names}" if names else name, outside, found.start()))
     end_block()
     return blocks
 
 
-def main_text(page: str, limit: float = 0.2) -> str:
-    """The article of a page: its blocks, in page order, with an empty line between them."""
-    blocks = [b for b in _blocks(page) if not b.outside]
-    inner = [b for b in blocks if "article" in re.split(r"[/.]", b.path) or "main" in re.split(r"[/.]", b.path)]
-    blocks = inner or blocks
-    if not blocks:
-        return ""
+def _article(blocks: list[_Block], limit: float) -> list[_Block]:
+    """All blocks of the element around the paths that are rich in text."""
     paths = {p: i for i, p in enumerate(dict.fromkeys(b.path for b in blocks))}
     of = np.array([paths[b.path] for b in blocks])
     length = np.bincount(of, [len(b.text) - min(b.linked, len(b.text)) for b in blocks])
@@ -131,10 +132,23 @@ def main_text(page: str, limit: float = 0.2) -> str:
     smooth = np.convolve(np.pad(ratio[of], 2, mode="edge"), [0.1, 0.2, 0.4, 0.2, 0.1], "valid")
     # paths of links don't gain from their neighbours' text
     fused = np.maximum(ratio, np.bincount(of, smooth) / count) * length / whole
-    if inner:  # the page says itself where its article is
-        limit /= 10
     keep = (fused >= limit * np.average(fused, weights=whole)) & (length > 0)
-    return "\n\n".join(b.text for b, i in zip(blocks, of) if keep[i])
+    rich = [b.within for b, i in zip(blocks, of) if keep[i]]
+    if not rich:
+        return []
+    around = os.path.commonprefix(rich)
+    # a cell with blocks of its own is layout, not part of a table
+    if not (around and around[-1][1] == "td" and min(map(len, rich)) > len(around)):
+        while around and around[-1][1] in PARTS:
+            around = around[:-1]
+    return [b for b in blocks if b.within[: len(around)] == around]
+
+
+def main_text(page: str, limit: float = 0.2) -> str:
+    """The article of a page: its blocks, in page order, with an empty line between them."""
+    blocks = [b for b in _blocks(page) if not b.outside]
+    inner = [b for b in blocks if "article" in re.split(r"[/.]", b.path) or "main" in re.split(r"[/.]", b.path)]
+    return "\n\n".join(b.text for b in inner or (_article(blocks, limit) if blocks else []))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
