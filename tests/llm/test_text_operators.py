@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
+from tidemark.llm import decontaminate as decontamination
 from tidemark.llm import pieces, private_data, shards
 from tidemark.llm.decontaminate import benchmark_passages, decontaminate
 from tidemark.llm.page_text import main_text
@@ -105,6 +106,17 @@ def test_passages_are_cut_and_other_columns_stay(spark):
     assert got == {1: (1, "É x, ! end", "k", 7), 2: (2, "clean", None, None)}
 
 
+def test_hits_do_not_depend_on_the_blocks_of_items(spark, monkeypatch):
+    documents = table(spark, [(1, "x a b c d e f y z"), (2, "a b c d e f"), (3, "x " * 9)])
+    items = table(spark, [(1, "a b c d"), (2, "c d e f"), (3, "b c d e")], "item_id long, text string").coalesce(1)
+    found = lambda: (sorted(map(tuple, benchmark_passages(documents, items, 4).collect())),
+                     sorted(map(tuple, decontaminate(documents, items, 4, largest_share=0.7).collect())))
+    whole = found()
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 1)
+    assert found() == whole
+    assert [sum(h.end - h.start for h in row[3]) for row in whole[0]] == [6, 6, 0] and [row[0] for row in whole[1]] == [1, 3]
+
+
 def test_corpus_keeps_long_documents_without_their_passage(spark, tmp_path):
     passage, before, after = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 10), ("b", 60), ("a", 60)))
     table(spark, [(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -115,6 +115,17 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
+def _joined(hits: list[dict]) -> list[dict]:
+    """Hits, also of several blocks of items, as ranges that don't overlap."""
+    out: list[dict] = []
+    for a, b in sorted((h["start"], h["end"]) for h in hits):
+        if out and a <= out[-1]["end"]:
+            out[-1]["end"] = max(b, out[-1]["end"])
+        else:
+            out.append({"start": a, "end": b})
+    return out
+
+
 def _matching(block, window: int):
     """Add the hits of one block of items to the columns hits and items."""
 
@@ -152,7 +163,7 @@ def _matching(block, window: int):
                         matched[row] |= passages.match(run_words, hit)
                         hits[row] += [{"start": int(p + x - found.first[row]), "end": int(p + y - found.first[row])} for x, y in zip(*_ranges(hit))]
             old = zip(part["hits"].to_pylist(), part["items"].to_pylist())
-            both = [(h + x, sorted(m | set(y))) for h, m, (x, y) in zip(hits, matched, old)]
+            both = [(_joined(h + x), sorted(m | set(y))) for h, m, (x, y) in zip(hits, matched, old)]
             yield pa.record_batch([
                 part["doc_id"], part["text"], part["rest"], pa.array(np.diff(found.first), pa.int64()),
                 pa.array([h for h, _ in both], _HITS), pa.array([m for _, m in both], pa.list_(pa.int64()))],
@@ -172,7 +183,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int =
     columns are ignored. Words are runs of ASCII letters, digits and any other
     characters beyond ASCII, with A-Z in lower case. A window is ``window``
     consecutive words of an item, or all words of a shorter item. Returns
-    doc_id, text, n_words, hits (ranges of word numbers, end exclusive) and
+    doc_id, text, n_words, hits (separate ranges of word numbers, end exclusive) and
     items (sorted ids of the items with a window in the document). Null and
     empty texts have no words; items without words or id match nothing.
 
@@ -199,17 +210,6 @@ def _matched(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFra
     return found
 
 
-def _joined(hits: list[dict]) -> list[tuple[int, int]]:
-    """Hits of several blocks as ranges that don't overlap."""
-    out: list[tuple[int, int]] = []
-    for a, b in sorted((h["start"], h["end"]) for h in hits):
-        if out and a <= out[-1][1]:
-            out[-1] = out[-1][0], max(b, out[-1][1])
-        else:
-            out.append((a, b))
-    return out
-
-
 def _without(longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
@@ -219,7 +219,7 @@ def _without(longest: int):
             found, texts = words(part["text"], NOT_ALNUM, lower=True), part["text"].to_pylist()
             at = part["text"].buffers()[1]
             for i, hits in enumerate(part["hits"].to_pylist()):
-                cut = [(a, b) for a, b in _joined(hits) if b - a > longest]
+                cut = [(h["start"], h["end"]) for h in hits if h["end"] - h["start"] > longest]
                 if cut:
                     raw, first = texts[i].encode(), found.first[i]
                     begin = int(np.frombuffer(at, np.int32)[part["text"].offset + i] - np.frombuffer(at, np.int32)[part["text"].offset])
