@@ -230,6 +230,13 @@ def test_page_addresses(spark):
         8: ("notexample.com", "/en/", "com/", "allow")}
 
 
+def test_templates_tell_later_segments_apart(spark):
+    paths = [f"es/docs/old/{i}" for i in range(30)] + [f"team{i}/docs/{part}/{i}" for i in range(12) for part in ("old", "guide")]
+    rows = list(enumerate(f"http://a.net/{p}" for p in paths))
+    got = {r.path[1:]: r.verdict for r in judge_urls(table(spark, rows, "page_id long, url string")).collect()}
+    assert got == {p: "allow" if "guide" in p else "block" for p in paths}
+
+
 def test_preferences(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = table(spark, [(1, 1, "assistant", "good"), (1, 0, "user", "q"), (1, 0, "user", "q"), (2, 0, "user", None), (None, 0, "user", "x")], schema)

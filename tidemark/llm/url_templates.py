@@ -1,8 +1,8 @@
 """Judging page addresses by rules and by path templates, as DataFrame expressions.
 
 Rules decide the pages they fit. Those pages also label the path templates of
-their host, and a template decides the pages that no rule fits. Templates form
-a tree for each host: a level with many different segments, such as numbers or
+their host, and a template decides the pages that no rule fits. A template has
+all segments of a path. Templates form a tree for each host: a level with many different segments, such as numbers or
 titles, becomes one wildcard branch, and branches whose labels tell the same
 story share their evidence.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import staged
+
 #: Verdict and rule: a host with its subdomains, then the start of the path.
 RULES = (
     ("allow", "com/"),
@@ -34,12 +36,31 @@ def _rule(rules: tuple[tuple[str, str], ...]) -> F.Column:
     return found
 
 
-def _generalised(branches: DataFrame, above: list[str], segment: str, many: int) -> DataFrame:
-    """Replace ``segment`` by a wildcard where its branch has many different ones, most of them rare."""
-    kinds = branches.groupBy(*above, segment).agg(F.sum("n").alias("n"))
-    level = kinds.groupBy(*above).agg((F.count("*") > F.greatest(F.lit(many), F.sum("n") / 10)).alias("varies"))
-    return (branches.join(level, above).withColumn(segment, F.when(F.col("varies"), F.lit("*")).otherwise(F.col(segment)))
-            .drop("varies"))
+def _templates(paths: DataFrame, many: int) -> DataFrame:
+    """Add the template of every path, given host, path and the number ``n`` of its pages.
+
+    Segments are settled from the first to the last. A wildcard takes the place
+    of a segment where its branch has many different ones, most of them rare. A
+    branch with no more than ``many`` paths can't have that further down either,
+    so its paths keep what is left of them.
+    """
+    level = ["host", "template"]
+    left = paths.select("*", F.lit("").alias("template"), F.split(F.expr("substring(path, 2)"), "/").alias("left"))
+    done = None
+    while True:
+        kinds = left.groupBy(*level, F.col("left")[0].alias("segment")).agg(F.sum("n").alias("n"), F.count("*").alias("paths"))
+        branches = (kinds.groupBy(*level).agg((F.count("*") > F.greatest(F.lit(many), F.sum("n") / 10)).alias("varies"), F.sum("paths").alias("paths"))
+                    .where(F.col("paths") > many).drop("paths"))
+        step = F.concat("template", F.lit("/"), F.when(F.col("varies"), "*").otherwise(F.col("left")[0]))
+        rest = F.concat("template", F.lit("/"), F.array_join("left", "/"))
+        settled = staged(left.join(branches, level, "left").select(
+            *paths.columns, F.when(F.col("varies").isNull(), rest).otherwise(step).alias("template"),
+            F.when(F.col("varies").isNotNull(), F.expr("slice(left, 2, size(left))")).otherwise(F.array().cast("array<string>")).alias("left")), "templates")
+        ended = settled.where("size(left) = 0").drop("left")
+        done = ended if done is None else done.unionByName(ended)
+        left = settled.where("size(left) > 0")
+        if left.isEmpty():
+            return done
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, many: int = 8, prior: float = 5.0, limit: float = 0.5) -> DataFrame:
@@ -64,16 +85,14 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, man
               .withColumn("raw", F.regexp_extract("tail", r"^[^/?#]*", 0))
               .select("page_id", F.translate("raw", _UPPER, _LOWER).alias("host"),
                       F.regexp_extract(F.expr("substring(tail, length(raw) + 1)"), r"^[^?#]*", 0).alias("path"))
-              .withColumn("rule", _rule(rules)).withColumn("verdict", verdict)
-              .withColumn("first", F.split_part("path", F.lit("/"), F.lit(2))).withColumn("second", F.split_part("path", F.lit("/"), F.lit(3))))
+              .withColumn("rule", _rule(rules)).withColumn("verdict", verdict))
 
-    # one row for each start of a path, however many pages share it
-    leaves = judged.groupBy("host", "first", "second").agg(
+    # one row for each path, however many pages share it
+    leaves = judged.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked"))
-    tree = leaves.select("*", F.col("first").alias("a"), F.col("second").alias("b"))
-    tree = _generalised(_generalised(tree, ["host"], "a", many), ["host", "a"], "b", many)
+    tree = _templates(staged(leaves, "paths"), many)
     counts = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
-    templates = tree.groupBy("host", "a", "b").agg(*counts)
+    templates = tree.groupBy("host", "template").agg(*counts)
     hosts = templates.groupBy("host").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
     rate = (F.col("blocked") + prior * F.col("host_rate")) / (F.col("labelled") + prior)
     # a branch within two standard errors of its host's rate is no different from the other such branches
@@ -85,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, man
     purity = (branches.join(merged, ["host", "alike"])
               .withColumn("labelled", F.when(F.col("alike"), F.col("m_labelled")).otherwise(F.col("labelled")))
               .withColumn("blocked", F.when(F.col("alike"), F.col("m_blocked")).otherwise(F.col("blocked")))
-              .select("host", "a", "b", (rate > limit).alias("bad")))
-    bad = tree.join(purity.where("bad"), ["host", "a", "b"]).select("host", "first", "second", "bad")
-    return judged.join(bad, ["host", "first", "second"], "left").select(
+              .select("host", "template", (rate > limit).alias("bad")))
+    bad = tree.join(purity.where("bad"), ["host", "template"]).select("host", "path", "bad")
+    return judged.join(bad, ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.when(F.col("bad"), "block"), F.lit("allow")).alias("verdict"))
