@@ -1,9 +1,9 @@
 """Removal of word sequences that already occur earlier in the documents.
 
-Every run of ``size`` words is an edge of a De Bruijn graph over the corpus;
-a repeated passage is a path of edges that occur more than once. The edges are
-not shuffled one by one. Neighbouring windows mostly share their least short
-run of words, the anchor, so a path is compacted to a row for each anchor.
+A repeated passage consists of windows of ``size`` words that occur more than
+once. The windows are not shuffled one by one. Neighbouring windows mostly share
+their least short run of words, the anchor (a minimizer), so they travel in one
+row for each anchor, and equal windows meet because their anchors are equal.
 
 1. Anchors that occur only once cannot lie in a repeated passage. A grouping
    by anchor leaves only the others, and a join takes them back to their texts.
