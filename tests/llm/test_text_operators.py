@@ -106,6 +106,13 @@ def test_passages_are_cut_and_other_columns_stay(spark):
     assert got == {1: (1, "É x, ! end", "k", 7), 2: (2, "clean", None, None)}
 
 
+def test_texts_with_and_without_passages_in_one_task(spark):
+    clean = "word " * 300_000  # fills a slice of its own
+    documents = table(spark, [(1, clean), (2, "x y one two three four z w v u"), (3, clean)]).coalesce(1)
+    items = table(spark, [(1, "one two three four")], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate(documents, items, 4).collect()} == {(1, clean), (2, "x y  z w v u"), (3, clean)}
+
+
 def test_hits_do_not_depend_on_the_blocks_of_items(spark, monkeypatch):
     documents = table(spark, [(1, "x a b c d e f y z"), (2, "a b c d e f"), (3, "x " * 9)])
     items = table(spark, [(1, "a b c d"), (2, "c d e f"), (3, "b c d e")], "item_id long, text string").coalesce(1)

@@ -214,7 +214,7 @@ def _without(longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             if not pc.any(pc.greater(pc.list_value_length(part["hits"]), 0)).as_py():
-                yield part.select(["doc_id", "text", "rest"])
+                yield pa.record_batch([part["doc_id"], part["text"], part["rest"]], ["doc_id", "text", "rest"])
                 continue
             found, texts = words(part["text"], NOT_ALNUM, lower=True), part["text"].to_pylist()
             at = part["text"].buffers()[1]
