@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import session
@@ -20,6 +20,22 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``pos``, each row's place from 0 in its ``group`` by ``order``, and ``size``, the group's number of rows.
+
+    Rows are sorted over all partitions at once, so a group may span many of
+    them; only its count in each partition is added up in one place.
+    """
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    rows, part = staged(ordered.withColumn("at", F.monotonically_increasing_id()), "sorted"), F.shiftright("at", 33)
+    counts = rows.groupBy(F.col(group).alias("of"), part.alias("in")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    whole = Window.partitionBy("of")
+    before = F.coalesce(F.sum("n").over(whole.orderBy("in").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = counts.select("of", "in", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("size"))
+    return (rows.join(starts, F.col(group).eqNullSafe(F.col("of")) & (part == F.col("in")))
+            .withColumn("pos", F.col("at") + F.col("shift")).drop("of", "in", "at", "shift"))
+
+
 def packed(documents: DataFrame) -> DataFrame:
     """doc_id, text and all other columns in one struct named rest."""
     others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
