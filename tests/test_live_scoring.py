@@ -34,5 +34,5 @@ def test_every_article_retries_once_and_scores(spark, sf001):
     rows = out.collect()
     assert len(rows) == pending.count() == len({r.article_url for r in rows})
     assert {(r.overall_sentiment, r.confidence_score, r.model_version) for r in rows} == {(0.25, 0.5, "flaky-1")}
-    calls = spark.read.parquet(f"{store.root}/_live/calls-2")
+    calls = spark.read.parquet(f"{store.root}/_live/calls-2/*")
     assert calls.where(F.col("attempt") == 2).count() == len(rows)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,17 +65,14 @@ def nest_aspects(rows: DataFrame) -> DataFrame:
                        "model_version", aspects.alias("sentiment_aspects"), "raw_analysis")
 
 
-def keep_good_scores(scores: DataFrame) -> DataFrame:
-    """Scores minus failed rows (version exactly 'failed') and rows without an
-    overall score; those articles become pending again."""
-    return scores.where(~F.col("model_version").eqNullSafe(FAILED_VERSION)
-                        & F.col("overall_sentiment").isNotNull())
+def is_failed() -> Column:
+    """True for failed score rows (version exactly 'failed') and rows without an overall score."""
+    return F.col("model_version").eqNullSafe(FAILED_VERSION) | F.col("overall_sentiment").isNull()
 
 
-def purgeable_scores(scores: DataFrame) -> DataFrame:
-    """The rows :func:`keep_good_scores` removes."""
-    return scores.where(F.col("model_version").eqNullSafe(FAILED_VERSION)
-                        | F.col("overall_sentiment").isNull())
+def keep_good_scores(scores: DataFrame) -> DataFrame:
+    """Scores without the failed ones; those articles become pending again."""
+    return scores.where(~is_failed())
 
 
 def pending_articles(scraped: DataFrame, scores: DataFrame, cap: int | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,16 +250,9 @@ FROM h LEFT JOIN ticks ON h.hour = ticks.hour
 
 
 def purge_failed(store: TableStore) -> DataFrame:
-    """Write the stored scores minus failed or scoreless rows as a new snapshot
-    of ``article_sentiments`` and return it.
-
-    Plain Parquet has no row delete, so a purge rewrites the table; it is
-    skipped when a pushed-down probe finds no row to remove.
-    """
-    scores = store.read("article_sentiments")
-    if scoring.purgeable_scores(scores).isEmpty():
-        return scores
-    return store.replace("article_sentiments", scoring.keep_good_scores(scores))
+    """Remove failed or scoreless rows from the stored ``article_sentiments`` and
+    return what is left. Only the days that hold such rows are written anew."""
+    return store.delete("article_sentiments", scoring.is_failed())
 
 
 def purge_failed_scores(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
@@ -318,11 +310,8 @@ def batch_metrics(spark: SparkSession, folder: str, store: TableStore | None = N
     """One health row per scoring batch, also appended to ``processing_metrics``."""
     st = open_store(spark, folder, store, "batch-metrics")
     rows, replies = recorded_scores(st)
-    # the score rows feed four branches of the metrics; keep them only until those are computed
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    metrics = scoring.batch_metrics(rows, replies).persist(StorageLevel.MEMORY_AND_DISK)
-    st.append("processing_metrics", metrics.drop("batch_id"))
-    rows.unpersist()
+    metrics = write_batch(scoring.batch_metrics(write_batch(rows, f"{st.root}/_scoring/rows"), replies), f"{st.root}/_scoring/metrics")
+    st.append("processing_metrics", metrics)
     return metrics
 
 
@@ -343,20 +332,21 @@ def sentiment_cycle(spark: SparkSession, folder: str, store: TableStore | None =
     return run_sentiment_cycle(open_store(spark, folder, store, "sentiment"))
 
 
-def run_sentiment_cycle(store: TableStore) -> DataFrame:
-    """The steps of :func:`sentiment_cycle` on a store, in order; a failed write raises."""
+def run_sentiment_cycle(store: TableStore, recorded: DataFrame | None = None) -> DataFrame:
+    """The steps of :func:`sentiment_cycle` on a store, in order; a failed write raises.
+
+    ``recorded`` holds the scorer's replies, ``model_replies`` by default.
+    """
     purged = purge_failed(store)
     pending = scoring.pending_articles(store.read("url_text"), purged)
     # recorded replies are a stored table, so reading them again gives the same rows
-    replies = store.read("model_replies").join(
+    replies = (store.read("model_replies") if recorded is None else recorded).join(
         pending.select(F.col("article_url")).distinct(), "article_url", "left_semi")
     scored = scoring.score_replies(replies)
     new_rows = write_batch(
         pending.select("article_url").join(scored, "article_url"), f"{store.root}/_cycle/scores")
     store.append("article_sentiments", scoring.nest_aspects(new_rows))
-    scored_once = new_rows.dropDuplicates(["article_url"])
-    metrics = scoring.batch_metrics(scored_once, replies)
-    store.append("processing_metrics", metrics.drop("batch_id"))
+    store.append("processing_metrics", scoring.batch_metrics(new_rows, replies))
     table = hourly.hourly_metrics(store.read("article_sentiments"), store.read("prices_raw"))
     return store.replace("hourly_metrics", table)
 

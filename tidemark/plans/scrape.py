@@ -200,7 +200,8 @@ def scrape_cycle(store: TableStore, source: str, as_of=DEFAULT_AS_OF, time_filte
     Picks the frontier, resolves its URLs against their recorded fetches
     under the current strategy table, appends the text rows to ``url_text``,
     writes the strategy table minus the failed domains as a new snapshot and
-    appends what the batch learned.  Writes nothing when no URL resolves.
+    appends what the batch learned.  When no URL resolves, ``url_text`` stays
+    as it is, and the failed domains are still evicted.
     Returns the appended ``url_text`` rows.
     """
     if source not in frontier.SOURCES:
@@ -215,16 +216,14 @@ def scrape_cycle(store: TableStore, source: str, as_of=DEFAULT_AS_OF, time_filte
     attempts = write_batch(store.read("fetch_attempts").join(batch.select("url"), "url", "left_semi").repartition("url"),
                            f"{store.root}/_cycle/{source}-fetches")
 
-    rows_dir = f"{store.root}/_cycle/{source}-rows"
-    rows = write_batch(scrape.scrape_resolve(attempts, current), rows_dir)
-    if rows.isEmpty():
-        return rows
+    rows = write_batch(scrape.scrape_resolve(attempts, current), f"{store.root}/_cycle/{source}-rows")
     failed = scrape.strategy_failures(attempts, current)
     learned = scrape.strategy_learn(rows, current)
     top = strategies.agg(F.max("seq")).first()[0] or 0
     # reads the written rows and the previous strategy snapshot only, so it is stable
     learned_rows = scrape.append_learned(learned, top)
-    store.append("url_text", rows)
+    if not rows.isEmpty():
+        store.append("url_text", rows)
     store.replace("domain_strategies", scrape.strategy_evict(strategies, failed))
     store.append("domain_strategies", learned_rows)
     return rows

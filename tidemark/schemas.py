@@ -103,6 +103,37 @@ TABLES = {
     ]),
 }
 
+TABLES["fetched_replies"] = TABLES["model_replies"]
+
+# Rows as each ingest stream took them in, with the payload they came from.
+_PAYLOAD = [T.StructField("payload_id", T.LongType())]
+TABLES |= {
+    "news_stream": T.StructType(_PAYLOAD + TABLES["news_raw"].fields),
+    "posts_stream": T.StructType(_PAYLOAD + [T.StructField("position", T.IntegerType())] + TABLES["posts_raw"].fields),
+    "price_stream": T.StructType(_PAYLOAD + TABLES["prices_raw"].fields),
+}
+
+# Score rows as the scoring stream derived them, failed ones with their error.
+TABLES["stream_scores"] = T.StructType(
+    [f for f in TABLES["article_sentiments"].fields if f.name not in ("sentiment_aspects", "raw_analysis")]
+    + [T.StructField(f"{a}_{f.name}", f.dataType) for a in ASPECTS for f in _ASPECT.fields]
+    + [T.StructField("raw_analysis", T.StringType()), T.StructField("error_type", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+# Every known article with its state, built from the feeds, the scrapes and the scores.
+TABLES["articles"] = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("domain", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("post_count", T.LongType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("overall_sentiment", T.DoubleType()),
+    T.StructField("scored_at", T.TimestampType()),
+])
+
+# Tables stored in one folder for each UTC day of a column.
+DIVIDED_BY_DAY = {"article_sentiments": "timestamp"}
+
 # Landed payload bodies, only the fields the jobs read.
 NEWS_PAYLOAD = T.StructType([
     T.StructField("articles", T.ArrayType(T.StructType([
