@@ -32,14 +32,14 @@ def test_day_without_errors_is_kept_with_null_summary(metrics):
 
 
 def test_mean_of_batch_rates_not_of_articles(metrics):
-    rates = {r.source: r.mean_rate for r in health.source_mean_rate(health.daily_health_report(metrics)).collect()}
+    rates = {r.source: r.mean_rate for r in health.source_mean_rate(metrics).collect()}
     assert rates["s.example"] == pytest.approx((1.0 + 0.0 + 0.49) / 3)
     assert rates["t.example"] == 0.0
 
 
 def test_worst_sources_bands_and_zero_exclusion(metrics):
     out = [(r.source, r.band) for r in
-           health.worst_sources(health.source_mean_rate(health.daily_health_report(metrics))).collect()]
+           health.worst_sources(health.source_mean_rate(metrics)).collect()]
     assert ("t.example", "low") not in out and all(s != "t.example" for s, _ in out)
     assert out == [("s.example", "low"), ("u.example", "middle"), ("v.example", "high")]
 

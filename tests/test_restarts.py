@@ -47,7 +47,7 @@ def test_a_stop_after_any_write_changes_nothing(spark, sf001, run, tables, write
 
 
 WRITERS = [ingest.news_ingest_job, ingest.posts_ingest_job, ingest.price_ingest_job, ingest.trends_refresh_job, dashboard.hourly_metrics_rebuild,
-           scoring.purge_failed_scores, scoring.score_articles, scoring.batch_metrics, scoring.score_articles_with_model, scoring.sentiment_cycle,
+           scoring.purge_failed_scores, scoring.score_articles, scoring.batch_metrics, scoring.sentiment_cycle,
            scrape.strategy_evict, scrape.news_scrape_cycle, scrape.posts_scrape_cycle]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Stored news times: 'yyyy-MM-dd HH:mm:ss', read as UTC.
 NEWS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+NEWS_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # Price tick times: ISO 'yyyy-MM-ddTHH:mm:ss' with an optional 1-6 digit fraction.
 _TICK_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # A plain decimal price: optional sign, digits, optional fraction, no commas.

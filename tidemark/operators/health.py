@@ -87,18 +87,20 @@ def daily_health_report(metrics: DataFrame, n: int = 30) -> DataFrame:
             .orderBy(F.col("date").desc()))
 
 
-def error_distribution(report: DataFrame) -> DataFrame:
-    """Total count per error type over the report's error summaries."""
-    return (report.select(F.explode("error_summary").alias("e"))
-            .groupBy(F.col("e.error_type").alias("error_type"))
-            .agg(F.sum("e.count").alias("total_count")))
-
-
-def source_mean_rate(report: DataFrame) -> DataFrame:
-    """Unweighted mean of per-batch success rates per source over the report."""
-    return (report.select(F.explode("source_stats_summary").alias("s"))
-            .groupBy(F.col("s.source").alias("source"))
-            .agg(F.avg("s.success_rate").alias("mean_rate")))
+def _shown(metrics: DataFrame, n: int) -> DataFrame:
+    """The batch rows of the ``n`` latest dates with data."""
+    return metrics.join(metrics.select("date").distinct().orderBy(F.col("date").desc()).limit(n), "date", "left_semi")
+
+
+def error_distribution(metrics: DataFrame, n: int = 30) -> DataFrame:
+    """Total count per error type over the ``n`` dates of the daily report."""
+    return (daily_errors(_shown(metrics, n)).groupBy("error_type").agg(F.sum("error_count").alias("total_count")))
+
+
+def source_mean_rate(metrics: DataFrame, n: int = 30) -> DataFrame:
+    """Unweighted mean of per-batch success rates per source over the ``n`` dates of the daily report."""
+    return (_shown(metrics, n).select(F.explode("source_stats").alias("s")).where(F.col("s").isNotNull())
+            .groupBy(F.col("s.source").alias("source")).agg(F.avg("s.success_rate").alias("mean_rate")))
 
 
 def worst_sources(mean_rates: DataFrame, k: int = 20) -> DataFrame:

@@ -56,13 +56,15 @@ def hourly_metrics(scores: DataFrame, prices: DataFrame) -> DataFrame:
     return hours.join(ticks, "hour", "left").select(*HOURLY_COLUMNS)
 
 
+def last_prices(prices: DataFrame, *by) -> DataFrame:
+    """The price of the latest valid tick for each value of ``by`` (ties in time go to the larger price)."""
+    return valid_ticks(prices).groupBy(*by).agg(F.max_by("btc_price", F.struct("tick_time", "btc_price")).alias("btc_price"))
+
+
 def hourly_metrics_last_price(scores: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per scored hour with the price of the hour's latest valid tick
     (ties in time go to the larger price); NULL without a tick."""
-    hours = hourly_sentiment(scores)
-    last = (valid_ticks(prices)
-            .groupBy("hour")
-            .agg(F.max_by("btc_price", F.struct("tick_time", "btc_price")).alias("btc_price")))
+    hours, last = hourly_sentiment(scores), last_prices(prices, "hour")
     return hours.join(last, "hour", "left").select(*HOURLY_COLUMNS)
 
 
@@ -97,4 +99,9 @@ def recent_ticks(prices: DataFrame, as_of, days: int = 7) -> DataFrame:
 def recent_hourly(scores: DataFrame, prices: DataFrame, as_of, days: int = 7) -> DataFrame:
     """The last ``days`` days of :func:`hourly_metrics`, newest hour first."""
     table = hourly_metrics(recent_scores(scores, as_of, days), recent_ticks(prices, as_of, days))
-    return since(table, as_of, days).orderBy(F.col("hour").desc(), F.col("btc_price").asc_nulls_last())
+    return newest_first(since(table, as_of, days))
+
+
+def newest_first(table: DataFrame) -> DataFrame:
+    """Hourly rows, newest hour first, then by price."""
+    return table.orderBy(F.col("hour").desc(), F.col("btc_price").asc_nulls_last())

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.hourly import hourly_metrics_last_price, since
+from tidemark.operators.hourly import hourly_metrics_last_price, recent_scores, recent_ticks, since
 
 NEWEST_FIRST = "newest_first"
 CHRONOLOGICAL = "chronological"
@@ -108,27 +108,32 @@ def trend_asof(hours: DataFrame, trends: DataFrame, order: str = NEWEST_FIRST) -
     after it (``newest_first``) or at or before it (``chronological``).
 
     An exact match counts, there is no distance limit, and a matched NULL
-    value stays NULL.  Hours and points are merged into one time-ordered
-    stream and the nearest point is carried as a struct, so no pairs are
-    formed.  Times compare as UTC wall-clock.
+    value stays NULL.  Times compare as UTC wall-clock.
+
+    Hours meet the points of their own day in one time-ordered window per day,
+    so no pairs are formed and history of any length spreads over tasks.  An
+    hour beyond its day's points takes the nearest point of another day, from a
+    list of one point for each calendar day.
     """
-    points = reduce_trends(trends)
-    keys = hours.select(F.col("hour")).distinct()
-    stream = (keys.select(F.col("hour").cast("timestamp_ntz").alias("t"), F.col("hour"),
-                          F.lit(None).cast("struct<bitcoin:double>").alias("point"))
-              .unionByName(points.select(F.col("datetime").alias("t"),
-                                         F.lit(None).cast("timestamp").alias("hour"),
-                                         F.struct("bitcoin").alias("point"))))
-    is_point = F.col("point").isNotNull().cast("int")
     if order not in (NEWEST_FIRST, CHRONOLOGICAL):
         raise ValueError(f"unknown order {order!r}")
-    # a running frame: walk towards the hour and keep the last point seen, its own included
-    t = F.desc("t") if order == NEWEST_FIRST else F.asc("t")
-    w = Window.orderBy(t, F.desc(is_point)).rowsBetween(Window.unboundedPreceding, 0)
-    nearest = F.last("point", ignorenulls=True).over(w)
-    return (stream.withColumn("nearest", nearest)
-            .where(F.col("hour").isNotNull())
-            .select("hour", F.col("nearest.bitcoin").alias("trend")))
+    later = order == NEWEST_FIRST
+    points = reduce_trends(trends).select(F.col("datetime").alias("t"), F.to_date("datetime").alias("day"), F.struct("bitcoin").alias("point"))
+    edge = F.min_by if later else F.max_by
+    edges = (points.groupBy("day").agg(edge("point", "t").alias("point"))
+             .agg(F.array_sort(F.collect_list(F.struct("day", "point"))).alias("edges")))
+
+    keys = hours.select("hour").distinct()
+    stream = (keys.select(F.col("hour").cast("timestamp_ntz").alias("t"), "hour", F.lit(None).cast("struct<bitcoin:double>").alias("point"))
+              .withColumn("day", F.to_date("t")).unionByName(points.withColumn("hour", F.lit(None).cast("timestamp"))))
+    # walk towards the hour and keep the last point seen, its own included
+    w = (Window.partitionBy("day").orderBy(F.desc("t") if later else F.asc("t"), F.desc(F.col("point").isNotNull().cast("int")))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    nearest = (stream.withColumn("near", F.last("point", ignorenulls=True).over(w)).where(F.col("hour").isNotNull())
+               .withColumn("edges", edges.scalar()))
+    beyond = (F.array_min(F.filter("edges", lambda e: e["day"] > F.col("day"))) if later
+              else F.array_max(F.filter("edges", lambda e: e["day"] < F.col("day"))))
+    return nearest.select("hour", F.coalesce("near", beyond["point"])["bitcoin"].alias("trend"))
 
 
 def _part(c: Column) -> Column:
@@ -163,19 +168,18 @@ def price_trend_line(recent: DataFrame) -> DataFrame:
     row's fitted price.  NULL line with fewer than two points or constant x."""
     pts = recent.where(F.col("avg_sentiment").isNotNull() & F.col("btc_price").isNotNull())
     x, y = F.col("avg_sentiment"), F.col("btc_price")
-    w = _whole()
-    defined = (F.count(F.lit(1)).over(w) >= 2) & (F.max(x).over(w) > F.min(x).over(w))
-    slope = F.when(defined, F.regr_slope(y, x).over(w))
-    intercept = F.when(defined, F.regr_intercept(y, x).over(w))
-    return (pts.withColumn("slope", slope).withColumn("intercept", intercept)
-            .withColumn("fitted", F.col("intercept") + F.col("slope") * x))
+    defined = (F.count("*") >= 2) & (F.max(x) > F.min(x))
+    line = pts.agg(F.struct(F.when(defined, F.regr_slope(y, x)).alias("slope"), F.when(defined, F.regr_intercept(y, x)).alias("intercept")).alias("line"))
+    return (pts.withColumn("line", line.scalar())
+            .select(*pts.columns, "line.slope", "line.intercept", (F.col("line.intercept") + F.col("line.slope") * x).alias("fitted")))
 
 
 def price_interest_series(scores: DataFrame, prices: DataFrame, trends: DataFrame,
                           as_of, days: int = 7) -> DataFrame:
     """Hourly prices of the recent slice and every search-interest point on one
     wall-clock time axis; a time in only one series still appears."""
-    price_pts = since(hourly_metrics_last_price(scores, prices), as_of, days) \
+    recent = hourly_metrics_last_price(recent_scores(scores, as_of, days), recent_ticks(prices, as_of, days))
+    price_pts = since(recent, as_of, days) \
         .select(F.col("hour").cast("timestamp_ntz").alias("ts"), "btc_price")
     interest = reduce_trends(trends).select(F.col("datetime").alias("ts"), F.col("bitcoin").alias("trend"))
     return price_pts.join(interest, "ts", "full").select("ts", "btc_price", "trend")

@@ -9,7 +9,10 @@ otherwise.  Exactly one score row leaves per article.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -227,30 +230,29 @@ CALL_SCHEMA = T.StructType([
 
 
 def call_scorer(prompts: DataFrame, make_scorer: Callable[[], Scorer], model_version: str,
-                batch_id: int = 0) -> DataFrame:
+                batch_id: int = 0, at_once: int = 8) -> DataFrame:
     """Send each prompt to a scorer, once, in Arrow batches on the executors.
 
     ``make_scorer`` is called once per task to build the client (it must be
     picklable); the returned callable maps a prompt to the raw reply text and
-    may raise, which is recorded as the call's error.  Output rows have the
-    ``model_replies`` layout for attempt 1.
+    may raise, which is recorded as the call's error.  A call mostly waits for
+    the model, so each task has up to ``at_once`` calls open at a time, from as
+    many threads.  Output rows have the ``model_replies`` layout for attempt 1.
     """
-    import time
-    from datetime import datetime, timezone
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = make_scorer()
-        for pdf in batches:
-            out = []
-            for url, prompt in zip(pdf["article_url"], pdf["prompt"]):
-                start = time.monotonic()
-                reply, error = None, None
-                try:
-                    reply = scorer(prompt)
-                except Exception as exc:  # the call's failure is data, not a job failure
-                    error = f"{type(exc).__name__}: {exc}"
-                out.append((url, 1, reply, error, time.monotonic() - start,
-                            datetime.now(timezone.utc), model_version, batch_id))
-            yield pd.DataFrame(out, columns=CALL_SCHEMA.fieldNames())
+
+        def call(url: str, prompt: str) -> tuple:
+            start = time.monotonic()
+            reply, error = None, None
+            try:
+                reply = scorer(prompt)
+            except Exception as exc:  # the call's failure is data, not a job failure
+                error = f"{type(exc).__name__}: {exc}"
+            return url, 1, reply, error, time.monotonic() - start, datetime.now(timezone.utc), model_version, batch_id
+
+        with ThreadPoolExecutor(at_once) as calls:
+            for pdf in batches:
+                yield pd.DataFrame(calls.map(call, pdf["article_url"], pdf["prompt"]), columns=CALL_SCHEMA.fieldNames())
 
     return prompts.select("article_url", "prompt").mapInPandas(run, CALL_SCHEMA)

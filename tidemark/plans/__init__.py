@@ -4,7 +4,9 @@ Every job has the signature ``(spark, folder, **parameters) -> DataFrame``.
 Jobs that write (appends, snapshots, replaced tables) keep their tables in a
 :class:`~tidemark.sources.tables.TableStore` layered over ``folder``; by default
 that store is a fresh folder under the session's checkpoint directory, and a
-``store`` argument lets a deployment point it at its own warehouse.
+``store`` argument lets a deployment point it at its own warehouse.  Every job
+also takes a store in place of ``folder`` and then works on the tables as
+earlier jobs left them.
 """
 
 # The reporting instant used when a job is not given one.  Production runs

@@ -8,15 +8,21 @@ from tidemark import session
 from tidemark.sources.tables import TableStore, read_table
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a stored table of ``folder`` after pinning the session settings."""
+def load(spark: SparkSession, tables: str | TableStore, name: str) -> DataFrame:
+    """A stored table of a folder, or of a store as its jobs left it, after pinning the session settings."""
     session.prepare(spark)
-    return read_table(spark, folder, name)
+    return tables.read(name) if isinstance(tables, TableStore) else read_table(spark, tables, name)
 
 
-def open_store(spark: SparkSession, folder: str, store: TableStore | None, label: str) -> TableStore:
-    """The given store, or a fresh one for this run layered over ``folder``."""
+def built(spark: SparkSession, tables: str | TableStore, name: str) -> DataFrame | None:
+    """A table that a job of this store has built; None in a folder, and before the job's first run."""
     session.prepare(spark)
-    if store is not None:
-        return store
-    return TableStore(spark, session.run_folder(spark, label), seed=folder)
+    return tables.read(name) if isinstance(tables, TableStore) and tables.has(name) else None
+
+
+def open_store(spark: SparkSession, tables: str | TableStore, store: TableStore | None, label: str) -> TableStore:
+    """The given store, or a fresh one for this run layered over the folder ``tables``."""
+    session.prepare(spark)
+    if isinstance(tables, TableStore):
+        return tables
+    return store or TableStore(spark, session.run_folder(spark, label), seed=tables)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import hourly, index
 from tidemark.plans import DEFAULT_AS_OF
-from tidemark.plans.common import load, open_store
+from tidemark.plans.common import built, load, open_store
 from tidemark.sources.tables import TableStore
 
 INDEX_COLUMNS = ["hour", "btc_price", "avg_sentiment", "trend", "fear_greed_index"]
@@ -152,7 +152,8 @@ def _prices(spark, folder):
 
 
 def _trends(spark, folder):
-    return load(spark, folder, "trends_data")
+    refreshed = built(spark, folder, "trends")
+    return load(spark, folder, "trends_data") if refreshed is None else refreshed
 
 
 def hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +180,14 @@ def hourly_metrics_last_price(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_hourly(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    """The last ``days`` days of the hourly table, newest hour first."""
+    """The last ``days`` days of the hourly table, newest hour first.
+
+    A store whose ``hourly_metrics`` has been rebuilt gives its rows;
+    otherwise they are derived from the scores and prices.
+    """
+    table = built(spark, folder, "hourly_metrics")
+    if table is not None:
+        return hourly.newest_first(hourly.since(table, as_of, days))
     return hourly.recent_hourly(_scores(spark, folder), _prices(spark, folder), as_of, days)
 
 
@@ -215,8 +223,7 @@ def momentum_score(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def sentiment_score(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Mean sentiment mapped onto 0-100."""
-    return (index.sentiment_score(_sequence(spark, folder, as_of, index.NEWEST_FIRST))
-            .orderBy("pos").select("hour", "btc_price", "sentiment_score"))
+    return index.sentiment_score(recent_hourly(spark, folder, as_of)).select("hour", "btc_price", "sentiment_score")
 
 
 def trends_series(spark: SparkSession, folder: str) -> DataFrame:

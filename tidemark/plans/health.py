@@ -106,12 +106,12 @@ def daily_health_report(spark: SparkSession, folder: str, n: int = 30) -> DataFr
 
 def error_distribution(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
     """Total failures per error type over the health table's days."""
-    return health.error_distribution(daily_health_report(spark, folder, n))
+    return health.error_distribution(_metrics(spark, folder), n)
 
 
 def source_mean_rate(spark: SparkSession, folder: str, n: int = 30) -> DataFrame:
     """Mean of per-batch success rates per source over the health table's days."""
-    return health.source_mean_rate(daily_health_report(spark, folder, n))
+    return health.source_mean_rate(_metrics(spark, folder), n)
 
 
 def worst_sources(spark: SparkSession, folder: str, n: int = 30, k: int = 20) -> DataFrame:

@@ -351,44 +351,27 @@ def run_sentiment_cycle(store: TableStore, recorded: DataFrame | None = None) ->
     return store.replace("hourly_metrics", table)
 
 
-def score_with_model(store: TableStore, make_scorer: Callable, model_version: str,
-                     cap: int | None = None) -> DataFrame:
-    """Score the pending texts live: call the scorer once per article, write the
-    replies, call again only for unusable replies with the retry prompt,
-    write those, and derive one score row per article from the written calls.
+def score_articles_with_model(spark: SparkSession, folder: str, make_scorer: Callable, model_version: str,
+                              store: TableStore | None = None, cap: int | None = None, at_once: int = 8) -> DataFrame:
+    """Score the pending texts live with a caller-supplied model.
+
+    ``make_scorer`` builds, once per task, a callable from prompt to reply
+    text; up to ``at_once`` calls of a task run at the same time, so it must
+    allow that. Each article gets one call, and a second one with the retry
+    prompt if the reply is unusable; its score row follows from the two.
 
     Prompts are a pure function of the stored tables, which this job does not
     change; the replies are not (a model may answer differently when a task
     is re-run), so each round of calls is written once and read back.
     """
-    pending = scoring.pending_articles(store.read("url_text"), store.read("article_sentiments"), cap)
+    st = open_store(spark, folder, store, "live-score")
+    pending = scoring.pending_articles(st.read("url_text"), st.read("article_sentiments"), cap)
     prompts = scoring.build_prompts(pending.dropDuplicates(["article_url"]))
-    first = write_batch(scoring.call_scorer(prompts, make_scorer, model_version),
-                        f"{store.root}/_live/calls-1")
+    first = write_batch(scoring.call_scorer(prompts, make_scorer, model_version, at_once=at_once), f"{st.root}/_live/calls-1")
     checked = replies.with_parse(first.withColumn("repaired", replies.repair(F.col("reply"))))
     unusable = checked.where(F.col("error").isNotNull() | ~F.col("parsed")).select("article_url")
     retry = (prompts.join(unusable, "article_url", "left_semi")
              .select("article_url", F.col("retry_prompt").alias("prompt")))
-    second = write_batch(scoring.call_scorer(retry, make_scorer, model_version)
-                         .withColumn("attempt", F.lit(2)), f"{store.root}/_live/calls-2")
-    calls = first.unionByName(second)
-    return scoring.score_replies(calls).drop("error_type", "batch_id")
-
-
-def score_articles_with_model(spark: SparkSession, folder: str, make_scorer: Callable | None = None,
-                              model_version: str | None = None, store: TableStore | None = None) -> DataFrame:
-    """Score pending texts with a caller-supplied model.
-
-    ``make_scorer`` builds, once per task, a callable from prompt to reply
-    text.  Without one, the offline word-list scorer in
-    :mod:`tidemark.operators.lexicon` is used: it exercises the whole path
-    (prompts, calls, repair, parsing, retries) but is no judge of sentiment.
-    """
-    from tidemark.operators import lexicon
-    if make_scorer is None:
-        # ship the stand-in scorer with the task, so executors need not have the package
-        from pyspark import cloudpickle
-        cloudpickle.register_pickle_by_value(lexicon)
-        make_scorer, model_version = lexicon.make_scorer, lexicon.MODEL_VERSION
-    st = open_store(spark, folder, store, "live-score")
-    return score_with_model(st, make_scorer, model_version or "unknown")
+    second = write_batch(scoring.call_scorer(retry, make_scorer, model_version, at_once=at_once)
+                         .withColumn("attempt", F.lit(2)), f"{st.root}/_live/calls-2")
+    return scoring.score_replies(first.unionByName(second)).drop("error_type", "batch_id")

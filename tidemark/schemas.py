@@ -131,6 +131,9 @@ TABLES["articles"] = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+# Rows that later jobs would skip or misread, as JSON, one for each rule that they break.
+TABLES["quarantine"] = T.StructType(_strings("table_name", "rule", "row"))
+
 # Tables stored in one folder for each UTC day of a column.
 DIVIDED_BY_DAY = {"article_sentiments": "timestamp"}
 
