@@ -1,13 +1,14 @@
 """Text out of HTML, against plain-Python versions of the same rules."""
 
 import html
+import html.entities
 import json
 import re
 from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.html import html_text, with_page_text
+from tidemark.functions.html import decode_entities, html_text, with_page_text
 from tidemark.plans.common import load
 
 
@@ -72,3 +73,12 @@ def test_post_text_matches_html_parser(spark, odd):
     df = spark.createDataFrame([(c,) for c in contents], "content string")
     got = [r[0] for r in df.select(html_text(F.col("content"))).collect()]
     assert got == [py_html_text(c) for c in contents]
+
+
+def test_every_reference_reads_as_in_a_browser(spark):
+    names = [f"a&{name}b" for name in html.entities.html5 if name.endswith(";")]
+    numbers = [f"&#{n};&#x{n:X};" for n in (*range(32, 127), *range(128, 160), 0, 0x1F600, 0xD800, 0x110000, 10**12) if n not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)]
+    other = ["&;", "&nosuch;", "&#;", "&#x;", "a & b; c", "&amp;lt;", "&#0038;", "AT&amp;T &comma; &#146;", "&#xZZ;", "&" * 3]
+    texts = names + numbers + other
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(decode_entities(F.col("t"))).collect()]
+    assert got == [html.unescape(t) for t in texts]

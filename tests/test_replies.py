@@ -35,6 +35,7 @@ NOT_ONE_OBJECT = [  # made-up replies that hold something other than one JSON ob
 SCORES = {  # made-up reply: overall score and confidence, or the name of the error
     '{"overall_sentiment": 0.5, "confidence_score": 0.9}': (0.5, 0.9),
     '{"sentiment": -0.3, "confidence": 0.4}': (-0.3, 0.4),
+    '{"overall_sentiment": 0.1, "confidence_score": 0.4, "overall_sentiment": 0.6}': (0.6, 0.4),
     '{"overall_sentiment": 1.7, "confidence_score": -3}': (1.0, -1.0),
     '{"overall_sentiment": "0.5",, "confidence_score": 0.9}': (0.5, 0.9),
     '{"sentiment": 0.0, "confidence_score": 0.9}': (0.0, 0.9),

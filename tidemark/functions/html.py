@@ -14,35 +14,56 @@ Regular expressions cannot equal a real HTML parser on every input; these
 rules are written for the pages the scrapers land and are tested on them.
 """
 
-from html.entities import name2codepoint
+from collections import defaultdict
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Named character references (name -> character), each written '&name;'.
-NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'", "nbsp": " "}
+# Browsers read the references 128 to 159 as Windows-1252, where that has a character.
+_WINDOWS = {chr(n): bytes([n]).decode("cp1252", "ignore") for n in range(128, 160)}
+_WINDOWS = {control: char for control, char in _WINDOWS.items() if char}
+_LONGEST_REFERENCE = max(map(len, html5))
 
 _DROP_ELEMENTS = ("script", "style", "nav", "footer")
 
 
-def decode_entities(c: Column) -> Column:
-    """Decode '&#NNN;', '&#xHH;' and the named references above in one pass, left to right.
+def _named(name: Column) -> Column:
+    """The character that HTML has for a name; NULL for an unknown one.
 
-    Numbers that are no character (zero, surrogates, beyond 0x10FFFF) become
-    U+FFFD; unknown names stay as they are.
+    Names are looked up among those with the same first letter and length, as a
+    map is searched from its start.
     """
-    names = F.create_map(*(F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair))
+    groups = defaultdict(dict)
+    for key, char in html5.items():
+        if key.endswith(";"):
+            groups[f"{key[0]}{len(key) - 1}"][key[:-1]] = char
+    literal = lambda pairs: F.create_map(*(x for key, value in pairs.items() for x in (F.lit(key), value)))
+    table = literal({group: literal({k: F.lit(v) for k, v in names.items()}) for group, names in groups.items()})
+    return F.try_element_at(F.try_element_at(table, F.concat(F.substring(name, 1, 1), F.length(name).cast("string"))), name)
+
+
+def _numbered(digits: Column, base: int, pattern: str) -> Column:
+    """The character with a number; U+FFFD for zero, surrogates and numbers beyond Unicode, NULL for no number."""
+    code = F.conv(F.regexp_replace(digits, "^0+(?=.)", ""), base, 10).try_cast("long")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "utf-32")
+    return F.when(digits.rlike(pattern), F.coalesce(F.translate(char, "".join(_WINDOWS), "".join(_WINDOWS.values())), F.lit("\ufffd")))
+
 
+def decode_entities(c: Column) -> Column:
+    """Decode '&#NNN;', '&#xHH;' and all named references of HTML in one pass, left to right.
+
+    References must end with a semicolon; unknown ones stay as they are.
+    """
     def one(p):
-        name = F.regexp_extract(p, r"^&([A-Za-z][A-Za-z0-9]*);", 1)
-        dec = F.regexp_extract(p, r"^&#0*([0-9]+);", 1)
-        hx = F.regexp_extract(p, r"^&#[xX]0*([0-9A-Fa-f]+);", 1)
-        code = F.when(dec != "", F.when(F.length(dec) < 8, dec.try_cast("long")).otherwise(-1)).when(
-            hx != "", F.when(F.length(hx) < 7, F.conv(hx, 16, 10).try_cast("long")).otherwise(-1))
-        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-        char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code)), 8, "0")), "utf-32")
-        decoded = F.when(code.isNotNull(), F.coalesce(char, F.lit("\ufffd"))).when(name != "", F.try_element_at(names, name))
-        return F.coalesce(F.concat(decoded, F.regexp_replace(p, r"^&[^;]*;", "")), p)
+        end = F.instr(p, F.lit(";"))
+        ref = F.substring(p, F.lit(2), end - 2)
+        char = (F.when(~p.startswith("&") | (end < 3), None)
+                .when(ref.startswith("#x") | ref.startswith("#X"), _numbered(F.substring(ref, F.lit(3), end), 16, "^[0-9A-Fa-f]+$"))
+                .when(ref.startswith("#"), _numbered(F.substring(ref, F.lit(2), end), 10, "^[0-9]+$"))
+                .when(end <= _LONGEST_REFERENCE + 1, _named(ref)))
+        return F.coalesce(F.concat(char, F.substring(p, end + 1, F.length(p))), p)
 
     return F.when(c.contains("&"), F.array_join(F.transform(F.split(c, "(?=&)"), one), "")).otherwise(c)
 

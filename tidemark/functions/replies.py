@@ -59,7 +59,7 @@ def _truthy(v: str, t: str) -> str:
             f"AND NOT coalesce({_is_number(t)} AND try_variant_get({v}, '$', 'double') = 0, false))")
 
 
-def _json_text(repaired: str, v: str, t: str, key: str) -> str:
+def _json_text(v: str, t: str, key: str) -> str:
     """SQL: compact JSON text of ``v``, the value under ``key`` of the reply.
 
     Objects, arrays and numbers are copied from the reply text, keeping key
@@ -68,7 +68,7 @@ def _json_text(repaired: str, v: str, t: str, key: str) -> str:
     """
     return (f"CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) "
             f"WHEN startswith({t}, 'OBJECT') OR startswith({t}, 'ARRAY') OR {_is_number(t)} "
-            f"THEN get_json_object({repaired}, '$.{key}') ELSE to_json({v}) END")
+            f"THEN _texts.{key} ELSE to_json({v}) END")
 
 
 def _stage(df: DataFrame, **cols: str) -> DataFrame:
@@ -90,7 +90,8 @@ def with_parse(df: DataFrame, repaired: str = "repaired", usable: str | None = N
     fields as JSON text: ``overall`` (``overall_sentiment`` when truthy, else
     ``sentiment``), ``confidence`` (``confidence_score`` when truthy, else
     ``confidence``) and ``aspects``.  Fields are NULL unless parsed (and the
-    SQL condition ``usable`` holds, when given).
+    SQL condition ``usable`` holds, when given).  Of a repeated key the last
+    value counts.
 
     By default a falsy primary value (0, '', false, null, empty) falls back to
     the alias key, so a score of exactly 0 without an alias fails the article;
@@ -106,10 +107,11 @@ def with_parse(df: DataFrame, repaired: str = "repaired", usable: str | None = N
               f"AND startswith(schema_of_variant(_obj), 'OBJECT'), false)")
     w = _stage(w, parsed=parsed,
                **{f"_{t}": f"variant_get(_obj, '$.{k}', 'variant')" for t, k in _PICKED.items()})
-    w = _stage(w, **{f"_{t}_t": f"schema_of_variant(_{t})" for t in _PICKED})
+    fields = ", ".join(f"{k} string" for k in _PICKED.values())
+    w = _stage(w, _texts=f"from_json({r}, '{fields}')", **{f"_{t}_t": f"schema_of_variant(_{t})" for t in _PICKED})
 
     def text(tag: str) -> str:
-        return _json_text(r, f"_{tag}", f"_{tag}_t", _PICKED[tag])
+        return _json_text(f"_{tag}", f"_{tag}_t", _PICKED[tag])
 
     keep_first = _truthy if zero_is_missing else _present
 

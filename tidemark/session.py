@@ -13,9 +13,10 @@ SESSION_ZONE = "UTC"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job depends on: UTC session time and adaptive execution."""
+    """Pin the settings every job depends on: UTC session time, adaptive execution, and JSON objects that may repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
