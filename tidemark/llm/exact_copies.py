@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import string
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import settings
 from tidemark.sources.tables import is_directory
 
 #: State lives in RocksDB files on the executors' disks and is saved with the stream's checkpoint.
@@ -31,19 +31,6 @@ def text_digest(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings for the time of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def _located(rows: DataFrame, digest) -> DataFrame:
     """Every document's id, text and digest, and where its text is stored: the file and the row in it."""
     return (rows.select(F.col("doc_id").cast("long"), folded(F.col("text")).alias("text"),

@@ -8,8 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.exact_copies import settings
-from tidemark.llm.staging import numbered, staged
+from tidemark.llm.staging import numbered, settings, staged
 
 #: Nodes hashed together into one of the next level.
 RUN = 3

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import slices
 
 SPACE = "▁"
-#: Words a worker remembers before it starts anew.
-KEPT_WORDS = 700_000
+#: Words that a worker remembers before it starts anew, and neighbouring pieces: about 150 MB together.
+KEPT_WORDS = 350_000
+KEPT_PAIRS = 1 << 18
 BPE = 2
 UNKNOWN_PENALTY = 10.0
 
@@ -77,7 +78,7 @@ class Pieces(dict):
         self.automaton.make_automaton()
         lone = "\n" if not any("\n" in x and len(x) > 1 for x in self.of) else ""
         self.split = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if lone else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.fits = lru_cache(KEPT_PAIRS)(self._fits)
         self.clear()
 
     def clear(self) -> None:
