@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import hourly, index
+from tidemark.operators.articles import current_scores, published_news
 
 
 def backtest_daily(scores: DataFrame, prices: DataFrame, trends: DataFrame, days: int = 7) -> DataFrame:
@@ -31,6 +32,26 @@ def backtest_daily(scores: DataFrame, prices: DataFrame, trends: DataFrame, days
             .select("date", "fear_greed_index", "zone", change.alias("next_day_change")))
 
 
+def price_moves(prices: DataFrame) -> DataFrame:
+    """Relative price change of every clock hour that, like the hour before it, has a price above 0."""
+    price = hourly.last_prices(prices, "hour").where(F.col("btc_price") > 0)
+    before = price.select((F.col("hour") + F.expr("interval 1 hour")).alias("hour"), F.col("btc_price").alias("before"))
+    return price.join(before, "hour").select("hour", (F.col("btc_price") / F.col("before") - 1).alias("move"))
+
+
+def shock_news(news: DataFrame, scores: DataFrame, prices: DataFrame, moves: int = 20, hours: int = 24) -> DataFrame:
+    """The news published in the ``hours`` hours up to each of the largest hourly price moves.
+
+    A move is dealt to the hours before it, and meets the articles of each by
+    equality; a move without articles keeps one row.
+    """
+    largest = price_moves(prices).orderBy(F.abs("move").desc(), "hour").limit(moves)
+    slots = largest.select("*", F.explode(F.sequence(F.col("hour") - F.make_dt_interval(F.lit(0), F.lit(hours - 1)), "hour", F.expr("interval 1 hour"))).alias("slot"))
+    articles = published_news(news).withColumn("slot", F.date_trunc("hour", "published_at")).where(F.col("slot").isNotNull())
+    near = slots.join(articles, "slot").join(current_scores(scores), "url", "left").drop("slot", "move")
+    return largest.join(near, "hour", "left").select("hour", (100 * F.col("move")).alias("price_change"), "url", "title", "published_at", "overall_sentiment")
+
+
 def lead_lag(scores: DataFrame, prices: DataFrame, reach: int = 24) -> DataFrame:
     """Correlation of hourly sentiment with the price move ``lag_hours`` later, for every lag up to ``reach`` either way.
 
@@ -39,9 +60,7 @@ def lead_lag(scores: DataFrame, prices: DataFrame, reach: int = 24) -> DataFrame
     of all its lags once, and each lag is reduced to one row.
     """
     sentiment = hourly.hourly_sentiment(scores).where(F.col("avg_sentiment").isNotNull()).select(F.col("hour").alias("scored"), "avg_sentiment")
-    price = hourly.last_prices(prices, "hour").where(F.col("btc_price") > 0)
-    before = price.select((F.col("hour") + F.expr("interval 1 hour")).alias("hour"), F.col("btc_price").alias("before"))
-    moves = price.join(before, "hour").select("hour", (F.col("btc_price") / F.col("before") - 1).alias("move"))
+    moves = price_moves(prices)
 
     lags = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("lag_hours")
     hour = F.col("scored") + F.make_dt_interval(F.lit(0), F.col("lag_hours"))

@@ -89,6 +89,15 @@ def fetch_quality_gate(attempts: DataFrame) -> DataFrame:
     return staged.select("url", "strategy", "attempt", gate.alias("passes"))
 
 
+def success_by_method(attempts: DataFrame) -> DataFrame:
+    """Per domain and method: recorded fetches, those that pass the gate, and the rate; ``overall_rate`` is the method's over all domains."""
+    gate = fetch_quality_gate(attempts)
+    rows = gate.groupBy(url_domain(F.col("url")).alias("domain"), "strategy").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("passes").alias("passed"))
+    overall = rows.groupBy("strategy").agg((F.sum("passed") / F.sum("attempts")).alias("overall_rate"))
+    return rows.join(overall, "strategy").select("domain", "strategy", "attempts", "passed", (F.col("passed") / F.col("attempts")).alias("success_rate"), "overall_rate")
+
+
 def article_text(attempts: DataFrame) -> DataFrame:
     """Main text of every fetched page, without script, navigation and footer."""
     return with_page_text(attempts, "body", "text").select("url", "strategy", "attempt", "text")

@@ -12,6 +12,7 @@ from tidemark.operators import hourly, scoring
 from tidemark.plans.dashboard import VALID_TICKS_CTE_SQL
 from tidemark.schemas import ASPECTS
 from tidemark.plans.common import load, open_store
+from tidemark.schemas import TABLES
 from tidemark.sources.tables import TableStore, write_batch
 
 PURGE_FAILED_SCORES_SQL = """
@@ -351,6 +352,26 @@ def run_sentiment_cycle(store: TableStore, recorded: DataFrame | None = None) ->
     return store.replace("hourly_metrics", table)
 
 
+def rescore_history(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Give stored scores the values of newer replies, each at its own time, and rebuild the hourly table.
+
+    Returns, for every hour, how many rows took a new score and the mean before
+    and after. A second run changes nothing more.
+    """
+    st = open_store(spark, folder, store, "rescore")
+    fresh = scoring.score_replies(st.read("model_replies")).where("error_type is null")
+    new = scoring.nest_aspects(fresh).select("article_url", F.struct("*").alias("new"))
+    kept = ("article_url", "timestamp")
+    take = [F.col(c) if c in kept else F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in TABLES["article_sentiments"].names]
+    rows = write_batch(st.read("article_sentiments").join(new, "article_url", "left").select(
+        *take, F.col("overall_sentiment").alias("old"), F.col("new").isNotNull().alias("replaced")), f"{st.root}/_rescore")
+    st.replace("article_sentiments", rows)
+    st.replace("hourly_metrics", hourly.hourly_metrics(st.read("article_sentiments"), st.read("prices_raw")))
+    return rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("article_count"), F.count_if("replaced").alias("replaced_count"),
+        F.avg("old").alias("old_avg_sentiment"), F.avg("overall_sentiment").alias("new_avg_sentiment"))
+
+
 def score_articles_with_model(spark: SparkSession, folder: str, make_scorer: Callable, model_version: str,
                               store: TableStore | None = None, cap: int | None = None, at_once: int = 8) -> DataFrame:
     """Score the pending texts live with a caller-supplied model.
