@@ -19,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+#: Bits that tell which digests may have copies; 512 KB, whatever the number of documents.
+FLAGS = 1 << 22
+
 
 def folded(text: Column) -> Column:
     """The text with A-Z, and no other letters, in lower case; null counts as empty."""
@@ -38,6 +41,18 @@ def _located(rows: DataFrame, digest) -> DataFrame:
             .withColumn("digest", digest(F.col("text"))))
 
 
+def _maybe_copied(copies: DataFrame) -> Column:
+    """True for every digest in ``copies`` and a few others, told by a fixed number of bits.
+
+    Texts without copies thus stay where they are. Full bits let more of them through, never fewer.
+    """
+    bit = lambda digest: F.pmod(F.xxhash64(digest), F.lit(FLAGS))
+    marks = copies.select(bit("digest").alias("bit")).groupBy(F.expr("bit div 64").alias("id")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("flags"))
+    every = copies.sparkSession.range(FLAGS // 64).join(marks, "id", "left").select("id", F.coalesce("flags", F.lit(0)).alias("flags"))
+    table = every.agg(F.array_sort(F.collect_list(F.struct("id", "flags")))["flags"].alias("flags")).scalar()
+    return F.getbit(F.get(table, (bit("digest") / 64).cast("int")), (bit("digest") % 64).cast("int")) == 1
+
+
 def exact_copies(spark: SparkSession, path: str, store: str, digest=text_digest) -> DataFrame:
     """Group the documents stored at ``path`` by equal text, and say which one of each group stays.
 
@@ -83,7 +98,7 @@ def exact_copies(spark: SparkSession, path: str, store: str, digest=text_digest)
     latest.write.mode("overwrite").parquet(f"{store}/copies")
     copies = spark.read.schema(latest.schema).parquet(f"{store}/copies")
 
-    texts = documents.join(copies.select("digest"), "digest", "left_semi").groupBy("digest", "text")
+    texts = documents.where(_maybe_copied(copies)).groupBy("digest", "text")
     several = texts.agg(F.max(F.struct("doc_id", "place")).alias("keep"), F.count("*").alias("group_size"))
     mixed = several.groupBy("digest").count().where("count > 1").select("digest")
     mixed.write.mode("overwrite").parquet(f"{store}/mixed")
