@@ -36,6 +36,8 @@ ROLES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|footer|header|masthead|"
     r"comments?|replies|respond|discussion|disqus|cookies?|consent|notice|gdpr|modal|popup|overlay|newsletter|subscribe|signup|login|share|sharing|"
     r"social|related|recommended|pagination|pager|search|toolbar|contentinfo|complementary|dialog|alert)(?:$|[\s_-])", re.I)
+#: Class names of the layout around an article that has, or lacks, such a part beside it.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:(?:has|with|no|without)-\S+|content-sidebar\S*)", re.I)
 #: Paragraph-like elements, which end an open one of their kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Block elements that end an open paragraph.
@@ -46,7 +48,8 @@ ENDS_PARAGRAPH = frozenset((
 #: Elements that are parts of a text and don't hold a whole article.
 PARTS = frozenset("p li dt dd ul ol dl h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption table thead tbody tfoot tr td th".split())
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
+# quotes count only after an equals sign, as in browsers
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 MARKS = re.compile(r"[.,;:!?…。、！？¿¡]")
 
@@ -63,7 +66,7 @@ def _blocks(page: str) -> list[_Block]:
     blocks: list[_Block] = []
     open_tags: list[tuple[str, str, bool, int]] = []  # name, label in the path, outside the article, place
     parts: list[str] = []
-    linked, at, size = 0, 0, len(page)
+    linked, at, size, met = 0, 0, len(page), False
 
     def end_block() -> None:
         nonlocal linked
@@ -112,8 +115,17 @@ def _blocks(page: str) -> list[_Block]:
         elif name in CLOSES and name != "p" and open_tags and open_tags[-1][0] in CLOSES[name]:
             open_tags.pop()
         names = " ".join(a or b or c for a, b, c in NAMED.findall(found[3])) if found[3] else ""
-        in_article = any(t[0] in ("article", "main") for t in open_tags)
-        outside = name in AROUND and not (name == "header" and in_article) or bool(names and name not in ("html", "body", "article", "main") and ROLES.search(names))
+        named = names and name not in ("html", "body") and ROLES.search(LAYOUT.sub("", names))
+        if name in ("article", "main"):
+            # whatever holds the page's first article is no side part, unless the page has had its text before
+            if not named and not met and not any(MARKS.search(b.text) for b in blocks if not b.outside):
+                open_tags = [(t[0], t[1], t[2] and t[0] in AROUND, t[3]) for t in open_tags]
+                met = True
+            outside = False
+        elif any(t[0] in ("article", "main") for t in open_tags) and "header" in (name, named and named[0].strip(" _-\t\r\n").lower()):
+            outside = False  # the title of the article
+        else:
+            outside = name in AROUND or bool(named)
         open_tags.append((name, f"{name}.{names}" if names else name, outside, found.start()))
     end_block()
     return blocks
