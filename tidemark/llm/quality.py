@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "#*$%&|<>"
-#: Phrases of page furniture, as a pattern for lower-case lines.
-BOILERPLATE = (r"all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|accept (all )?cookies|"
-               r"enable javascript|sign (in|up)|log ?in|subscribe to|share (this|on)|read more|click here|back to top")
+#: Phrases of page furniture, as a pattern for lower-case lines. They must make up a third of a line, so prose may hold them.
+BOILERPLATE = (r"\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|accept (all )?cookies|"
+               r"enable javascript|sign (in|up)|log ?in|subscribe to|share (this|on)|read more|click here|back to top)\b")
+#: Marks that end a sentence: Latin, Chinese and Japanese, Devanagari, Arabic, Urdu, Ethiopic, Burmese, Armenian.
+SENTENCE_MARKS = r".!?\u2026\u3002\uFF01\uFF1F\u0964\u0965\u061F\u06D4\u1362\u104B\u0589"
 #: A line of at least so many words without any sentence mark is a list, not prose.
 LONG_LINE = 60
 
@@ -24,8 +26,9 @@ _LINE = r"""transform(split(_text, '\n'), x -> struct(
     length(x) - length(regexp_replace(x, '[#*$%&<>]', '')) as marks))"""
 #: Whether a line breaks a rule.
 _FAILING = rf"""x.filled and (2 * x.marks > x.words or x.bars >= 3 and 4 * x.bars > x.words
-    or x.words >= {LONG_LINE} and not x.line rlike '[.!?\u3002\u2026]'
-    or x.size < 200 and lower(x.line) rlike {_sql(BOILERPLATE)})"""
+    or x.words >= {LONG_LINE} and not x.line rlike '[{SENTENCE_MARKS}]'
+    or x.size < 200 and lower(x.line) rlike {_sql(BOILERPLATE)}
+       and x.size <= 3 * (x.size - length(regexp_replace(lower(x.line), {_sql(BOILERPLATE)}, ''))))"""
 
 
 def _once(df: DataFrame, **columns: str) -> DataFrame:
