@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, duck, spark_rows
-from tidemark.operators import audit, history
+from tidemark.operators import audit, headlines, history
 from tidemark.plans import dashboard, insight, scoring
 from tidemark.plans.common import load
 from tidemark.sources.tables import TableStore
 
 CASES = [(insight.hourly_sentiment_by_source, insight.HOURLY_SENTIMENT_BY_SOURCE_SQL), (insight.strategy_success_by_method, insight.STRATEGY_SUCCESS_BY_METHOD_SQL),
-         (insight.aspect_sentiment_daily, insight.ASPECT_SENTIMENT_DAILY_SQL), (insight.shared_sentiment_daily, insight.SHARED_SENTIMENT_DAILY_SQL)]
+         (insight.aspect_sentiment_daily, insight.ASPECT_SENTIMENT_DAILY_SQL), (insight.shared_sentiment_daily, insight.SHARED_SENTIMENT_DAILY_SQL),
+         (insight.headline_trends_daily, insight.HEADLINE_TRENDS_DAILY_SQL)]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -59,3 +60,17 @@ def test_new_scores_keep_their_place_in_time(spark, sf001):
     stored = bag(spark_rows(store.read("article_sentiments")))
     scoring.rescore_history(spark, sf001, store)
     assert bag(spark_rows(store.read("article_sentiments"))) == stored
+
+
+def test_words_that_rise_in_headlines(spark):
+    rows = [("a", "Fund's RALLY rally", "2024-01-01 10:00:00"), ("b", None, "2024-01-02 00:00:00"), ("c", "rally über 5", "2024-01-09 09:00:00"),
+            ("c", "Rally again", "2024-01-08 09:00:00"), ("d", "ÜBER", "2024-01-08 23:59:59"), ("e", "lost", "soon"), (None, "lost", "2024-01-08 09:00:00"),
+            ("f", "after a gap", "2024-02-01 09:00:00")]
+    news = spark.createDataFrame(rows * 2, "url string, title string, publishedAt string")
+    # c counts on its first date with the words of both titles; the 1st has no date before it, and the 1st of February only old ones
+    got = {(str(r.date), r.word): (r.article_count, r.share, r.week_share) for r in headlines.rising_words(news).collect()}
+    assert got == {("2024-01-08", "über"): (2, 1.0, 0.0), ("2024-01-08", "again"): (1, 0.5, 0.0), ("2024-01-08", "5"): (1, 0.5, 0.0),
+                   ("2024-01-08", "rally"): (1, 0.5, 0.5)}
+    first = headlines.rising_words(news, k=2).collect()
+    assert [r.word for r in sorted(first, key=lambda r: -r.share)] == ["über", "5"]
+    assert headlines.rising_words(news.limit(0)).isEmpty()

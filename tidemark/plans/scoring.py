@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import replies
-from tidemark.operators import hourly, scoring
+from tidemark.operators import estimates, hourly, scoring
 from tidemark.plans.dashboard import VALID_TICKS_CTE_SQL
 from tidemark.schemas import ASPECTS
 from tidemark.plans.common import load, open_store
@@ -372,6 +372,21 @@ def rescore_history(spark: SparkSession, folder: str, store: TableStore | None =
         F.avg("old").alias("old_avg_sentiment"), F.avg("overall_sentiment").alias("new_avg_sentiment"))
 
 
+def pending_score_estimates(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """A score for every text that waits for the scorer, learned from all texts scored so far.
+
+    Ranks the queue and fills gaps until the scores arrive. How far such
+    estimates are off on scored texts kept out of the learning is appended to
+    the ``estimate_errors`` table; the returned estimates learn from all texts.
+    """
+    st = open_store(spark, folder, store, "estimates")
+    texts, scores = st.read("url_text"), st.read("article_sentiments")
+    scored = write_batch(estimates.scored_texts(texts, scores), f"{st.root}/_estimates")
+    st.append("estimate_errors", estimates.held_out_error(scored))
+    pending = scoring.pending_articles(texts, scores).withColumnRenamed("article_text", "text")
+    return estimates.estimate(pending, estimates.learn(scored)).select("article_url", "estimated_sentiment")
+
+
 def score_articles_with_model(spark: SparkSession, folder: str, make_scorer: Callable, model_version: str,
                               store: TableStore | None = None, cap: int | None = None, at_once: int = 8) -> DataFrame:
     """Score the pending texts live with a caller-supplied model.

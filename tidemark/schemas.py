@@ -134,6 +134,14 @@ TABLES["articles"] = T.StructType([
 # Rows that later jobs would skip or misread, as JSON, one for each rule that they break.
 TABLES["quarantine"] = T.StructType(_strings("table_name", "rule", "row"))
 
+# How far estimated scores were off on texts kept out of the learning, one row for each run.
+TABLES["estimate_errors"] = T.StructType([
+    T.StructField("learned_texts", T.LongType()),
+    T.StructField("held_out_texts", T.LongType()),
+    T.StructField("mean_error", T.DoubleType()),
+    T.StructField("mean_error_of_guess", T.DoubleType()),
+])
+
 # Tables stored in one folder for each UTC day of a column.
 DIVIDED_BY_DAY = {"article_sentiments": "timestamp"}
 
