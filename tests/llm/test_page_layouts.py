@@ -27,3 +27,20 @@ def test_article_is_found_whole(page):
 
 def test_attributes_without_end_take_linear_time():
     assert main_text("<p>a</p><div " + 'a="b" ' * 20_000) == "a"
+
+
+def test_teasers_marked_as_articles_dont_hide_the_text():
+    teasers = "<div>" + "<article><h3>Another story</h3></article>" * 4 + "</div>"
+    page = f"<html><body><div class='page'><div class='text'>{BODY}</div></div>{teasers}</body></html>"
+    assert main_text(page) == WANT
+
+
+def test_short_article_stays_beside_longer_text():
+    page = f"<html><body><article><h1>Title</h1><p>Only a line.</p></article><div><p>{'Unmarked words around it. ' * 6}</p></div></body></html>"
+    assert main_text(page) == "Title\n\nOnly a line."
+
+
+def test_many_open_elements():
+    deep = 20_000
+    assert main_text("<div>" * deep + f"<p>{TEXT}") == TEXT.strip()
+    assert main_text("<div>Some text, here. " * deep).count("\n\n") == deep - 1

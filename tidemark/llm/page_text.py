@@ -5,15 +5,16 @@ Blocks with the same path play the same part in the page, so text length, link
 text and punctuation are summed for each path. Paths whose neighbours in the
 page are rich in text gain from them; a threshold on the smoothed values finds
 paths that surely belong to the article. The element around all of them holds
-the article, and all its text counts, also short lists, tables and links. On
-pages with article or main elements, these hold the article.
+the article, and all its text counts, also short lists, tables and links.
+Article and main elements are taken as that element, unless the scores find far
+more text beside them, as on pages that mark only their teasers so.
 """
 
 from __future__ import annotations
 
 import html
-import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,35 +55,63 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 MARKS = re.compile(r"[.,;:!?…。、！？¿¡]")
 
 
+#: Text in article and main elements counts this many times when it competes with text beside them.
+NAMED_WEIGHT = 8
+
+
+class _Element:
+    """An open or closed element, with what holds for all text in it."""
+
+    __slots__ = ("name", "path", "above", "order", "outside", "named")
+
+    def __init__(self, name: str, path: int, above: _Element | None, order: int, outside: bool, named: bool) -> None:
+        self.name, self.path, self.above, self.order, self.outside, self.named = name, path, above, order, outside, named
+
+
 class _Block:
-    __slots__ = ("path", "within", "text", "linked", "outside")
+    __slots__ = ("element", "text", "linked")
 
-    def __init__(self, path: str, within: tuple[tuple[int, str], ...], text: str, linked: int, outside: bool) -> None:
-        self.path, self.within, self.text, self.linked, self.outside = path, within, text, linked, outside
+    def __init__(self, element: _Element, text: str, linked: int) -> None:
+        self.element, self.text, self.linked = element, text, linked
 
 
 def _blocks(page: str) -> list[_Block]:
-    """The texts between block elements, each with its path of block elements and their places in the page."""
+    """The texts between block elements that aren't outside the article, each with the block element around it.
+
+    Elements know what holds for those around them, so the time doesn't grow
+    with the number of open ones.
+    """
     blocks: list[_Block] = []
-    open_tags: list[tuple[str, str, bool, int]] = []  # name, label in the path, outside the article, place
+    root = _Element("", 0, None, 0, False, False)
+    paths: dict[tuple[int, str], int] = {}
+    # for each open element: its name, the nearest block element, whether it is outside itself, and with all around it
+    stack: list[tuple[str, _Element, bool, bool]] = [("", root, False, False)]
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
-    linked, at, size, met = 0, 0, len(page), False
+    linked, at, size, order, met, prose = 0, 0, len(page), 0, False, False
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, prose
         text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            frames = [t for t in open_tags if t[0] not in INLINE]
-            blocks.append(_Block("/".join(t[1] for t in frames), tuple((t[3], t[0]) for t in frames), text, linked, any(t[2] for t in open_tags)))
+        if text and not stack[-1][3]:
+            blocks.append(_Block(stack[-1][1], text, linked))
+            prose = prose or bool(MARKS.search(text))
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
         parts.append(text)
-        if any(t[0] == "a" for t in open_tags):
+        if is_open["a"]:
             linked += len(text)
 
+    def close(name: str) -> None:
+        while True:
+            last = stack.pop()[0]
+            is_open[last] -= 1
+            if last == name:
+                return
+
     while at < size:
         found = TOKEN.search(page, at)
         if not found:
@@ -99,42 +128,50 @@ def _blocks(page: str) -> list[_Block]:
         if name not in INLINE:
             end_block()
         if found[1]:
-            if any(t[0] == name for t in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+            if is_open[name] > 0:
+                close(name)
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else size
             continue
-        if name in VOID or found[3].endswith("/") and name in RAW:
+        if name in VOID:
             continue
-        if name in ENDS_PARAGRAPH and any(t[0] == "p" for t in open_tags):
-            while open_tags.pop()[0] != "p":
-                pass
-        elif name in CLOSES and name != "p" and open_tags and open_tags[-1][0] in CLOSES[name]:
-            open_tags.pop()
+        if name in ENDS_PARAGRAPH and is_open["p"] > 0:
+            close("p")
+        elif name in CLOSES and name != "p" and stack[-1][0] in CLOSES[name]:
+            close(stack[-1][0])
         names = " ".join(a or b or c for a, b, c in NAMED.findall(found[3])) if found[3] else ""
         named = names and name not in ("html", "body") and ROLES.search(LAYOUT.sub("", names))
         if name in ("article", "main"):
             # whatever holds the page's first article is no side part, unless the page has had its text before
-            if not named and not met and not any(MARKS.search(b.text) for b in blocks if not b.outside):
-                open_tags = [(t[0], t[1], t[2] and t[0] in AROUND, t[3]) for t in open_tags]
+            if not named and not met and not prose:
+                around = False
+                for i, (n, element, own, _) in enumerate(stack):
+                    own = own and n in AROUND
+                    around = around or own
+                    stack[i] = (n, element, own, around)
                 met = True
             outside = False
-        elif any(t[0] in ("article", "main") for t in open_tags) and "header" in (name, named and named[0].strip(" _-\t\r\n").lower()):
+        elif (is_open["article"] > 0 or is_open["main"] > 0) and "header" in (name, named and named[0].strip(" _-\t\r\n").lower()):
             outside = False  # the title of the article
         else:
             outside = name in AROUND or bool(named)
-        open_tags.append((name, f"{name}.{names}" if names else name, outside, found.start()))
+        above = stack[-1][1]
+        around = outside or stack[-1][3]
+        if name not in INLINE:
+            order += 1
+            path = paths.setdefault((above.path, f"{name}.{names}"), len(paths) + 1)
+            above = _Element(name, path, above, order, around, above.named or name in ("article", "main"))
+        stack.append((name, above, outside, around))
+        is_open[name] += 1
     end_block()
     return blocks
 
 
-def _article(blocks: list[_Block], limit: float) -> list[_Block]:
-    """All blocks of the element around the paths that are rich in text."""
-    paths = {p: i for i, p in enumerate(dict.fromkeys(b.path for b in blocks))}
-    of = np.array([paths[b.path] for b in blocks])
+def _rich(blocks: list[_Block], limit: float) -> list[_Block]:
+    """The blocks whose paths are rich in text and punctuation, compared with the page."""
+    _, of = np.unique([b.element.path for b in blocks], return_inverse=True)
     length = np.bincount(of, [len(b.text) - min(b.linked, len(b.text)) for b in blocks])
     whole = np.bincount(of, [len(b.text) for b in blocks])
     marks = np.bincount(of, [len(MARKS.findall(b.text)) for b in blocks])
@@ -145,22 +182,54 @@ def _article(blocks: list[_Block], limit: float) -> list[_Block]:
     # paths of links don't gain from their neighbours' text
     fused = np.maximum(ratio, np.bincount(of, smooth) / count) * length / whole
     keep = (fused >= limit * np.average(fused, weights=whole)) & (length > 0)
-    rich = [b.within for b, i in zip(blocks, of) if keep[i]]
-    if not rich:
-        return []
-    around = os.path.commonprefix(rich)
+    return [b for b, i in zip(blocks, of) if keep[i]]
+
+
+def _around(rich: list[_Block]) -> _Element:
+    """The innermost element around all of these blocks that can hold a whole article."""
+    # elements are numbered as they open, so the first and the last one enclose the others
+    one, other = (pick((b.element for b in rich), key=lambda e: e.order) for pick in (min, max))
+    while one is not other:
+        if one.order > other.order:
+            one, other = other, one
+        other = other.above
     # a cell with blocks of its own is layout, not part of a table
-    if not (around and around[-1][1] == "td" and min(map(len, rich)) > len(around)):
-        while around and around[-1][1] in PARTS:
-            around = around[:-1]
-    return [b for b in blocks if b.within[: len(around)] == around]
+    if one.name == "td" and all(b.element is not one for b in rich):
+        return one
+    while one.name in PARTS:
+        one = one.above
+    return one
+
+
+def _within(blocks: list[_Block], top: _Element) -> list[_Block]:
+    known = {top.order: True, 0: top.order == 0}
+    out = []
+    for b in blocks:
+        e, passed = b.element, []
+        while e.order not in known:
+            passed.append(e.order)
+            e = e.above
+        known.update(dict.fromkeys(passed, known[e.order]))
+        if known[b.element.order]:
+            out.append(b)
+    return out
 
 
 def main_text(page: str, limit: float = 0.2) -> str:
-    """The article of a page: its blocks, in page order, with an empty line between them."""
-    blocks = [b for b in _blocks(page) if not b.outside]
-    inner = [b for b in blocks if "article" in re.split(r"[/.]", b.path) or "main" in re.split(r"[/.]", b.path)]
-    return "\n\n".join(b.text for b in inner or (_article(blocks, limit) if blocks else []))
+    """The article of a page: its blocks, in page order, with an empty line between them.
+
+    Path scores find text that surely belongs to the article. If it lies in
+    article or main elements, all their text counts, else all text of the element
+    around it.
+    """
+    blocks = _blocks(page)
+    rich = _rich(blocks, limit) if blocks else []
+    named = [b for b in blocks if b.element.named]
+    inside = sum(len(b.text) for b in named)
+    beside = [b for b in rich if not b.element.named]
+    if not named or NAMED_WEIGHT * inside < sum(len(b.text) for b in beside):
+        named = _within(blocks, _around(beside)) if beside else []
+    return "\n\n".join(b.text for b in named)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
