@@ -55,16 +55,16 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 MARKS = re.compile(r"[.,;:!?…。、！？¿¡]")
 
 
-#: Text in article and main elements counts this many times when it competes with text beside them.
-NAMED_WEIGHT = 8
+#: Text of the longest article or main element counts this many times when it competes with text beside them.
+NAMED_WEIGHT = 20
 
 
 class _Element:
-    """An open or closed element, with what holds for all text in it."""
+    """An open or closed element, with what holds for all text in it; ``named`` is the number of the article or main element around it, or 0."""
 
     __slots__ = ("name", "path", "above", "order", "outside", "named")
 
-    def __init__(self, name: str, path: int, above: _Element | None, order: int, outside: bool, named: bool) -> None:
+    def __init__(self, name: str, path: int, above: _Element | None, order: int, outside: bool, named: int) -> None:
         self.name, self.path, self.above, self.order, self.outside, self.named = name, path, above, order, outside, named
 
 
@@ -82,7 +82,7 @@ def _blocks(page: str) -> list[_Block]:
     with the number of open ones.
     """
     blocks: list[_Block] = []
-    root = _Element("", 0, None, 0, False, False)
+    root = _Element("", 0, None, 0, False, 0)
     paths: dict[tuple[int, str], int] = {}
     # for each open element: its name, the nearest block element, whether it is outside itself, and with all around it
     stack: list[tuple[str, _Element, bool, bool]] = [("", root, False, False)]
@@ -162,7 +162,7 @@ def _blocks(page: str) -> list[_Block]:
         if name not in INLINE:
             order += 1
             path = paths.setdefault((above.path, f"{name}.{names}"), len(paths) + 1)
-            above = _Element(name, path, above, order, around, above.named or name in ("article", "main"))
+            above = _Element(name, path, above, order, around, above.named or order * (name in ("article", "main")))
         stack.append((name, above, outside, around))
         is_open[name] += 1
     end_block()
@@ -225,9 +225,11 @@ def main_text(page: str, limit: float = 0.2) -> str:
     blocks = _blocks(page)
     rich = _rich(blocks, limit) if blocks else []
     named = [b for b in blocks if b.element.named]
-    inside = sum(len(b.text) for b in named)
+    inside: Counter[int] = Counter()
+    for b in named:
+        inside[b.element.named] += len(b.text)
     beside = [b for b in rich if not b.element.named]
-    if not named or NAMED_WEIGHT * inside < sum(len(b.text) for b in beside):
+    if not named or NAMED_WEIGHT * max(inside.values()) < sum(len(b.text) for b in beside):
         named = _within(blocks, _around(beside)) if beside else []
     return "\n\n".join(b.text for b in named)
 
