@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import packed, unpacked
-from tidemark.llm.words import NOT_ALNUM, slices, whole, windows, words
+from tidemark.llm.words import NOT_ALNUM, slices, tidied, whole, windows, words
 
 #: Words of items that one automaton holds; more items are matched in further passes.
 BLOCK_WORDS = 1_000_000
@@ -206,7 +206,7 @@ def _matched(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFra
                                      F.expr("cast(array() as array<long>) items"))
     for block in blocks:
         shared = documents.sparkSession.sparkContext.broadcast(block or [(0, "")])
-        found = found.mapInArrow(_matching(shared, window), found.schema)
+        found = found.mapInArrow(tidied(_matching(shared, window)), found.schema)
     return found
 
 
@@ -240,4 +240,4 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     found = _matched(documents, benchmark, window)
     covered = F.expr("aggregate(hits, 0L, (n, h) -> n + h.end - h.start)")
     kept = found.where((F.size("hits") == 0) | (covered <= largest_share * F.col("n_words")))
-    return unpacked(kept.mapInArrow(_without(longest), kept.select("doc_id", "text", "rest").schema), documents.columns)
+    return unpacked(kept.mapInArrow(tidied(_without(longest)), kept.select("doc_id", "text", "rest").schema), documents.columns)

@@ -13,8 +13,6 @@ segmented once per worker and looked up afterwards.
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import slices
+from tidemark.llm.words import give_back, slices
 
 SPACE = "▁"
 #: Words that a worker remembers before it starts anew, and neighbouring pieces: about 150 MB together.
@@ -160,17 +158,9 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _give_back() -> None:
-    """Return memory that other jobs left unused in this worker, as Spark keeps workers for later tasks."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc alone has it
-        trim(0)
-
-
 def _encoding(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _give_back()
+        give_back()
         pieces = _pieces(model.value)
         for part in (p for b in batches for p in slices(b, "text")):
             yield pa.record_batch([part["doc_id"], pieces.encode(part["text"].to_pylist())], ["doc_id", "pieces"])

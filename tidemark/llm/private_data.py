@@ -2,14 +2,16 @@
 
 Fixed patterns find the regular forms. A linear-chain conditional random field
 over the shapes of words adds forms that they miss, such as a phone number
-without a country code. It is trained from a small labelled table, and looks at
-words near digits and at signs, where such data can be.
+without a country code. Plain words are features too, so that "call" and "order"
+before the same digits lead to different labels. It is trained from a small
+labelled table, and looks at words near digits and at signs, where such data can be.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import packed, unpacked
-from tidemark.llm.words import slices, words
+from tidemark.llm.words import Words, slices, tidied, words
 
 KINDS = ("email", "ip", "card", "phone")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -30,7 +32,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 CONTEXT = 2
 #: Labels read from one decoded sequence, and the words around them that it has too.
 CORE, MARGIN = 48, 12
-BUCKETS = 1 << 12
+#: Parts of sequences decoded at once.
+AT_ONCE = 1000
+#: Features of a word, and the numbers that each can have.
+FEATURES, BUCKETS = 4, 1 << 12
 #: Digits that a number of each kind has at least and at most.
 DIGITS = {"ip": (4, 12), "card": (13, 19), "phone": (9, 15)}
 
@@ -46,6 +51,15 @@ EXAMPLES = (
     ("", "999-9999-99999-9-9"), ("", "999999999999"), ("", "aaa-99-99"), ("", "99 9999 99 9999 99 999 999"), ("", "9999999999"),
 )
 
+#: Number forms that can be a phone number or something else; the words before them tell.
+UNCLEAR = ("999 999 9999", "999-999-9999", "999 9999 9999", "99999 999999", "9999 999 999", "9999 999999", "999.999.9999", "99 99 99 99 99", "9999999999")
+#: Words before phone numbers, and before numbers that aren't personal data, in several languages.
+PHONE_CUES = tuple((
+    "call|phone|tel|tel:|mobile|cell|fax|dial|telephone|ring|whatsapp|text me at|reach us at|call me on|phone number|my number is|"
+    "telefon|anrufen|handy|téléphone|appelez|portable|teléfono|llame al|móvil").split("|"))
+OTHER_CUES = tuple((
+    "order|order number|invoice|member id|id|ticket|case|reference|ref|serial|account|tracking|part|isbn|model|batch|customer id|permit|"
+    "bestellung|rechnung|nummer|commande|facture|dossier|pedido|factura|expediente").split("|"))
 
 #: Labels of words: the first word of an item, by kind, then any further word of one; 0 is no personal data.
 LABELS = ("", *KINDS, *(f"more {k}" for k in KINDS))
@@ -62,16 +76,22 @@ def examples(each: int = 25, seed: int = 7) -> list[list[tuple[str, str]]]:
             text = "".join(str(pick.integers(10)) if c == "9" else str(pick.choice(letters)) if c == "a" else c for c in form) + pick.choice(["", "", ".", ","])
             items += [(w, f"more {kind}" if kind and j else kind) for j, w in enumerate(text.split())]
         out.append(plain() + items + plain())
+    for kind, cues in (("phone", PHONE_CUES), ("", OTHER_CUES)):
+        for form in UNCLEAR:
+            for cue in pick.choice(cues, each):
+                text = "".join(str(pick.integers(10)) if c == "9" else c for c in form) + pick.choice(["", "", ".", ","])
+                before = [(w, "") for w in (cue + pick.choice(["", "", ":"])).split()]
+                out.append(plain() + before + [(w, f"more {kind}" if kind and j else kind) for j, w in enumerate(text.split())] + plain())
     return out
 
 
 def _features(word: str) -> tuple[int, ...]:
-    """Numbers for the shape of a word: its runs with lengths, without them, and its digits."""
+    """Numbers for the shape of a word: its runs with lengths, without them, and its digits; and for a short word without digits itself."""
     core = word.strip(",.;:!?\"'")
     shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core))
     runs = re.sub(r"a+", "a", shape)
     n = sum(map(runs.count, "9"))
-    keys = (runs if len(runs) < 24 else f"long{min(n, 24)}", re.sub(r"9+", "9", runs), f"#{min(n, 20)}{'@' in core}{'.' in core}")
+    keys = (runs if len(runs) < 24 else f"long{min(n, 24)}", re.sub(r"9+", "9", runs), f"#{min(n, 20)}{'@' in core}{'.' in core}", core.lower() if not n and len(core) < 16 else "")
     return tuple(_bucket(i, k) for i, k in enumerate(keys))
 
 
@@ -87,7 +107,7 @@ class Field:
 
     def __init__(self) -> None:
         n = len(LABELS)
-        self.at = np.zeros((3, 3 * BUCKETS, n))  # by place: the word before, the word, the word after
+        self.at = np.zeros((3, FEATURES * BUCKETS, n))  # by place: the word before, the word, the word after
         self.next = np.zeros((n, n))
 
     @staticmethod
@@ -95,8 +115,8 @@ class Field:
         """Feature numbers as (sequence, word, feature), and which words exist."""
         sizes = np.array([len(s) for s in sequences])
         there = np.arange(sizes.max()) < sizes[:, None]
-        ids = np.zeros((*there.shape, 3), np.int64)
-        ids[there] = np.array([f for s in sequences for f in s]) + np.arange(3) * BUCKETS
+        ids = np.zeros((*there.shape, FEATURES), np.int64)
+        ids[there] = np.array([f for s in sequences for f in s]) + np.arange(FEATURES) * BUCKETS
         return ids, there
 
     def _scores(self, ids: np.ndarray, there: np.ndarray) -> np.ndarray:
@@ -114,7 +134,14 @@ class Field:
         for i, s in enumerate(table):
             truth[i, np.arange(len(s)), [LABELS.index(k) for _, k in s]] = 1
         both = there[:, 1:] & there[:, :-1]
+        pairs = truth[:, :-1][both].T @ truth[:, 1:][both]
         seen = [np.zeros_like(self.at), np.zeros_like(self.next)]
+        # for each place and feature: which words add to which number, in order of the numbers
+        sums_of = []
+        for place, at, ok in ((1, ids, there), (0, ids[:, :-1], both), (2, ids[:, 1:], both)):
+            for f in range(FEATURES):
+                order = np.argsort(at[..., f][ok], kind="stable")
+                sums_of.append((place, order, *np.unique(at[..., f][ok][order], return_index=True)))
         for _ in range(steps):
             scores = self._scores(ids, there)
             step = np.exp(self.next)
@@ -129,14 +156,13 @@ class Field:
                 back[:, t] = b / b.sum(axis=1, keepdims=True)
             single = ahead * back
             single /= single.sum(axis=2, keepdims=True)
-            pair = ahead[:, :-1, :, None] * step * (e * back)[:, 1:, None, :]
-            pair /= pair.sum(axis=(2, 3), keepdims=True)
+            one, other = ahead[:, :-1][both], (e * back)[:, 1:][both]
+            other /= ((one @ step) * other).sum(axis=1, keepdims=True)
             gap = np.where(there[..., None], truth - single, 0)
-            slopes = [np.zeros_like(self.at), ((truth[:, :-1, :, None] * truth[:, 1:, None, :] - pair) * both[..., None, None]).sum(axis=(0, 1))]
-            for place, shifted, ok in ((1, gap, there), (0, gap[:, 1:], both), (2, gap[:, :-1], both)):
-                at = ids if place == 1 else ids[:, :-1] if place == 0 else ids[:, 1:]
-                for f in range(3):
-                    np.add.at(slopes[0][place], at[..., f][ok], shifted[ok])
+            slopes = [np.zeros_like(self.at), pairs - step * (one.T @ other)]
+            shifted = {1: gap[there], 0: gap[:, 1:][both], 2: gap[:, :-1][both]}
+            for place, order, numbers, starts in sums_of:
+                slopes[0][place][numbers] += np.add.reduceat(shifted[place][order], starts)
             for weights, slope, sums in zip((self.at, self.next), slopes, seen):
                 slope = slope - decay * weights * n
                 sums += slope**2
@@ -200,19 +226,31 @@ _SIGNAL = np.zeros(256, np.int8)
 _SIGNAL[[*range(ord("0"), ord("9") + 1), ord("@")]] = 1
 
 
-def _labels(field: Field, runs: list[list[tuple[int, ...]]]) -> list[np.ndarray]:
+def _labels(field: Field, found: Words, runs: list[list[int]]) -> Iterator[np.ndarray]:
     """The labels of runs of any length; long ones are decoded in parts that overlap."""
-    parts = [(run, at) for run in runs for at in range(0, len(run), CORE)]
-    decoded = field.decode([run[max(0, at - MARGIN) : at + CORE + MARGIN] for run, at in parts])
-    cores = iter([labels[min(at, MARGIN) :][:CORE] for (_, at), labels in zip(parts, decoded)])
-    return [np.concatenate([next(cores) for _ in range(0, len(run), CORE)]) for run in runs]
+    parts = ((a, b, at) for _, a, b in runs for at in range(a, b, CORE))
+    labels: list[np.ndarray] = []
+    while some := list(islice(parts, AT_ONCE)):
+        spans = [(max(a, at - MARGIN), min(b, at + CORE + MARGIN)) for a, b, at in some]
+        decoded = field.decode([[_features(found.text(i, i + 1)) for i in range(x, y)] for x, y in spans])
+        for (_, b, at), (x, _), each in zip(some, spans, decoded):
+            labels.append(each[at - x :][:CORE])
+            if at + CORE >= b:
+                yield np.concatenate(labels)
+                labels = []
+
+
+def _signals(found: Words) -> np.ndarray:
+    """The words with a digit or an at sign."""
+    size = 1 << 20
+    marks = (at + np.flatnonzero(_SIGNAL[found.data[at : at + size]]) for at in range(0, len(found.data), size))
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *(np.unique(np.searchsorted(found.starts, m, "right") - 1) for m in marks)]))
 
 
 def _added(field: Field, part: pa.RecordBatch, texts: list[str | None], base: dict[int, list[tuple[int, int, int]]]) -> None:
     """Add the spans that only the field finds."""
     found = words(part["text"])
-    sums = np.concatenate([[0], np.cumsum(_SIGNAL[found.data], dtype=np.int64)])
-    signals = np.flatnonzero(sums[found.ends] > sums[found.starts])
+    signals = _signals(found)
     row = np.searchsorted(found.first, signals, "right") - 1
     start, end = np.maximum(signals - CONTEXT, found.first[row]), np.minimum(signals + CONTEXT + 1, found.first[row + 1])
     runs: list[list[int]] = []
@@ -221,24 +259,31 @@ def _added(field: Field, part: pa.RecordBatch, texts: list[str | None], base: di
             runs[-1][2] = b
         else:
             runs.append([r, a, b])
-    for (r, a, _), labels in zip(runs, _labels(field, [[_features(found.text(i, i + 1)) for i in range(a, b)] for _, a, b in runs])):
-        i = 0
-        while i < len(labels):
-            j = i + 1
-            if labels[i]:
-                kind = (int(labels[i]) - 1) % len(KINDS)
-                while j < len(labels) and labels[j] == 1 + len(KINDS) + kind:
-                    j += 1
-                chars = found.text(int(a) + i, int(a) + j)
-                lead = len(chars) - len(chars.lstrip(",.;:!?\"'"))
-                chars = chars.strip(",.;:!?\"'")
-                if _possible(kind, chars):
-                    before = found.data[found.starts[found.first[r]] : found.starts[a + i]].tobytes().decode()
-                    first = len(texts[r]) - len(texts[r].lstrip(" \t\n\v\f\r"))
-                    s = first + len(before) + lead
-                    if all(s >= y or s + len(chars) <= x for _, x, y in base.get(r, [])):
-                        base.setdefault(r, []).append((kind, s, s + len(chars)))
-            i = j
+    now, at, chars_before, taken = -1, 0, 0, []
+    for (r, a, _), labels in zip(runs, _labels(field, found, runs)):
+        if r != now:
+            now, at = r, int(found.starts[found.first[r]])
+            chars_before = len(texts[r]) - len(texts[r].lstrip(" \t\n\v\f\r"))
+            taken = sorted(((x, y) for _, x, y in base.get(r, [])), reverse=True)
+        for i in np.flatnonzero((labels > 0) & ((labels <= len(KINDS)) | (np.concatenate([[0], labels[:-1]]) != labels))).tolist():
+            kind, j = (int(labels[i]) - 1) % len(KINDS), i + 1
+            if i and labels[i] > len(KINDS) and labels[i - 1] == 1 + kind:
+                continue  # goes on with the item before it
+            while j < len(labels) and labels[j] == 1 + len(KINDS) + kind:
+                j += 1
+            chars = found.text(a + i, a + j)
+            lead = len(chars) - len(chars.lstrip(",.;:!?\"'"))
+            chars = chars.strip(",.;:!?\"'")
+            if not _possible(kind, chars):
+                continue
+            # characters begin with any byte but a following one of UTF-8
+            chars_before += int(np.count_nonzero((found.data[at : found.starts[a + i]] & 0xC0) != 0x80))
+            at = int(found.starts[a + i])
+            s = chars_before + lead
+            while taken and taken[-1][1] <= s:
+                taken.pop()
+            if not taken or taken[-1][0] >= s + len(chars):
+                base.setdefault(r, []).append((kind, s, s + len(chars)))
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
@@ -292,4 +337,4 @@ def private_spans(documents: DataFrame, field: Field | None = None) -> DataFrame
 def masked_documents(documents: DataFrame, field: Field | None = None) -> DataFrame:
     """The documents, all columns, with the kind in brackets in place of personal data."""
     texts = packed(documents)
-    return unpacked(texts.mapInArrow(_finding(_shared(documents, field), True), texts.schema), documents.columns)
+    return unpacked(texts.mapInArrow(tidied(_finding(_shared(documents, field), True)), texts.schema), documents.columns)

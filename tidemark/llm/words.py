@@ -8,7 +8,9 @@ character is an ASCII byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -18,6 +20,8 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer document is handled alone.
 SLICE_BYTES = 1 << 20
+#: Bytes and words hashed at once, so that a very long text takes little more memory than its words.
+BLOCK_BYTES = 1 << 16
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -52,6 +56,24 @@ class Words:
         return self.data[self.starts[i] : self.ends[j - 1]].tobytes().decode("utf-8", "replace")
 
 
+def give_back() -> None:
+    """Return memory that this worker no longer uses, as Spark keeps workers for later tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc alone has it
+        trim(0)
+
+
+def tidied(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, after which the worker keeps no memory of it."""
+
+    def through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back()
+
+    return through
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part has about SLICE_BYTES of text at most."""
     if not batch.num_rows:
@@ -64,16 +86,39 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The first BLOCK_BYTES powers of the base and of its inverse modulo 2**64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 2**64)):
-        steps = np.full(size, base, np.uint64)
+        steps = np.full(BLOCK_BYTES, base, np.uint64)
         steps[0] = 1
         out.append(np.multiply.accumulate(steps))
     return out[0], out[1]
 
 
+def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash byte ranges from one running sum over the data, which is kept for a block at a time."""
+    power, inverse = _powers()
+    out = np.zeros(len(starts), np.uint64)
+    before, scale, i, j = np.uint64(0), 1, 0, 0
+    for at in range(0, len(data), BLOCK_BYTES):
+        block = data[at : at + BLOCK_BYTES]
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[block] * power[: len(block)], out=sums[1:])
+        sums = sums * np.uint64(scale) + before
+        a, b = i, j
+        i, j = np.searchsorted(starts, at + len(block)), np.searchsorted(ends, at + len(block), "right")
+        out[a:i] -= sums[starts[a:i] - at]
+        out[b:j] += sums[ends[b:j] - at]
+        before, scale = sums[-1], scale * int(power[-1]) * _BASE % 2**64
+    # a hash doesn't depend on where its range begins
+    high = np.array([pow(_BASE, -at, 2**64) for at in range(0, len(data) + 1, BLOCK_BYTES)], np.uint64)
+    for a in range(0, len(out), BLOCK_BYTES):
+        part, first = slice(a, a + BLOCK_BYTES), starts[a : a + BLOCK_BYTES]
+        out[part] = mixed(out[part] * inverse[first % BLOCK_BYTES] * high[first // BLOCK_BYTES] + (ends[part] - first).astype(np.uint64))
+    return out
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -98,12 +143,8 @@ def words(column: pa.Array, separators: np.ndarray = SPACE, lower: bool = False)
     cut[at] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
-    size = 1 << max(SLICE_BYTES, len(data) + 1).bit_length()
-    power, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, at))
+    del inside, cut
+    return Words(data, starts, ends, _hashed(data, starts, ends), np.searchsorted(starts, at))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
