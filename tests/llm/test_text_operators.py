@@ -59,6 +59,12 @@ def test_similar_documents(spark):
     assert sorted(map(tuple, similar_documents(table(spark, rows)).collect())) == expected
 
 
+def test_case_of_latin_letters_does_not_part_similar_documents(spark):
+    rows = [(1, "One two THREE four five one two three FOUR five"), (2, "ONE TWO three four five one two three four five"), (3, "É B"), (4, "é b"), (5, "é B")]
+    got = sorted(map(tuple, similar_documents(table(spark, rows)).collect()))
+    assert got == [(1, 5, 1), (2, 5, 1), (3, 1, 3), (4, 1, 4), (5, 1, 4)]
+
+
 def test_removed_repeats(spark):
     rows, seen, expected = near_copies(6, 250), set(), []
     for doc, text in sorted(rows):

@@ -36,8 +36,8 @@ _U = np.uint64
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    found = words(texts)
+    """The sorted distinct shingle hashes of each text, whose letters A-Z count as small ones."""
+    found = words(texts, lower=True)
     hashes = windows(found.hashes, size)
     for a, b in zip(found.first[:-1], found.first[1:]):
         if b - a >= size:
@@ -299,8 +299,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) ->
 
     ``documents`` needs doc_id (long) and text; other columns are ignored. Two
     documents are linked when ``100 * shared >= percent * union`` over their
-    distinct shingles of ``size`` words (runs without white space). A text of
-    fewer words is one shingle; a text without words, or null, is linked with
+    distinct shingles of ``size`` words (runs without white space, with A-Z in
+    lower case). A text of fewer words is one shingle; a text without words, or null, is linked with
     nothing. Returns a row per document: doc_id, n_shingles, and component_id,
     the smallest doc_id that links lead to. Repeated rows are linked like any
     equal texts, and a null doc_id counts for no component_id but its own.
