@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -20,7 +21,7 @@ from tidemark.llm.page_text import main_text
 from tidemark.llm.preferences import format_preferences
 from tidemark.llm.quality import judge_documents
 from tidemark.llm.repeats import remove_repeats
-from tidemark.llm.set_similarity import similar_documents
+from tidemark.llm.set_similarity import _sets, similar_documents
 from tidemark.llm.url_templates import judge_urls
 
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "a " * 300), (904, "a " * 90), (905, "one two"), (906, "one two")]
@@ -65,6 +66,11 @@ def test_case_of_latin_letters_does_not_part_similar_documents(spark):
     assert got == [(1, 5, 1), (2, 5, 1), (3, 1, 3), (4, 1, 4), (5, 1, 4)]
 
 
+def test_shingles_are_made_of_lower_case_words():
+    mixed, small, other = _sets(pa.array(["One TWO three Four five SIX", "one two three four five six", "one two three four six five"]), 5)
+    assert len(mixed) == 2 and mixed.tolist() == small.tolist() != other.tolist()
+
+
 def test_removed_repeats(spark):
     rows, seen, expected = near_copies(6, 250), set(), []
     for doc, text in sorted(rows):
