@@ -2,38 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import staged
 
+#: Edges that a task collects, at least, before it joins them.
+COLLECTED = 1 << 16
+
+
+def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges that lead to a smaller node, and the least node that each leads to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[: len(a)], ends[len(a) :]
+    to = np.arange(len(nodes))
+    while (apart := to[x] != to[y]).any():
+        x, y = to[x[apart]], to[y[apart]]
+        np.minimum.at(to, np.maximum(x, y), np.minimum(x, y))
+        while (to[to] != to).any():
+            to = to[to]
+    more = to != np.arange(len(nodes))
+    return nodes[more], nodes[to[more]]
+
 
-def _star(pairs: DataFrame) -> DataFrame:
-    """For each ``u``, its least neighbour or itself, beside every neighbour ``v``."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    # merged, not broadcast: many small rounds would fill the driver with copies
-    return pairs.join(least.hint("merge"), "u").select("u", "v", F.least("u", "m").alias("m"))
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each task's edges as rows (node, label): a node, once, and the least one that these edges lead to."""
+    node = label = np.zeros(0, np.int64)
+    firsts, seconds, waiting = [node], [label], 0
+    for batch in batches:
+        firsts.append(batch[0].to_numpy())
+        seconds.append(batch[1].to_numpy())
+        waiting += batch.num_rows
+        if waiting > COLLECTED + len(node):
+            node, label = _roots(np.concatenate(firsts), np.concatenate(seconds))
+            firsts, seconds, waiting = [node], [label], 0
+    yield pa.record_batch(list(_roots(np.concatenate(firsts), np.concatenate(seconds))), ["node", "label"])
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Label every node of ``edges`` (a, b) with the least node it is connected to.
+    """Label every node of ``edges`` (two columns) with the least node it is connected to.
 
-    Alternates two steps until nothing changes: link larger neighbours to the
-    least neighbour, then link smaller neighbours to it. Each step is a
-    grouping and a join, so a node with very many neighbours is pre-aggregated
-    and split like any other skewed key, and the number of rounds grows with
-    the logarithm of the longest path. Returns (node, label).
+    Each task first joins the edges it reads, so a node has one label for each
+    task at most. Then two steps alternate until nothing changes: the labels of
+    a node are linked to the least of them, and each label is replaced by its
+    own label. Returns (node, label).
     """
-    state, last = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), None
+    state = edges
+    figures = F.count("*"), F.sum(F.hash("node", "label").cast("long"))
     while True:
-        both = state.select(F.col("a").alias("u"), F.col("b").alias("v")).union(state.select("b", "a"))
-        large = _star(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        small = _star(large)
-        state = staged(
-            small.select(F.col("u").alias("a"), F.col("m").alias("b"))
-            .union(small.where("v <> m").select("v", "m")).distinct(), "components")
-        now = state.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == last:
-            labels = state.select(F.col("a").alias("node"), F.col("b").alias("label"))
-            return labels.union(state.select("b", "b").distinct())
-        last = now
+        met = staged(
+            state.mapInArrow(_stars, "node long, label long").groupBy("node").agg(F.min("label").alias("label"), F.collect_set("label").alias("labels"))
+            .select(F.explode(F.array_append("labels", F.col("node"))).alias("end"), "label", "node").where("end <> label")
+            .select(F.col("end").alias("node"), "label", (F.col("end") == F.col("node")).alias("own")), "component-nodes")
+        # merged, not broadcast: many small rounds would fill the driver with copies
+        further = met.groupBy(F.col("node").alias("label")).agg(F.min("label").alias("next")).hint("merge")
+        state = staged(met.join(further, "label", "left").select("node", F.coalesce("next", "label").alias("label")), "components")
+        *before, linked = met.agg(*figures, F.count_if(~F.col("own"))).first()
+        if not linked and before == list(state.agg(*figures).first()):
+            return state.union(state.select("label", "label").distinct())

@@ -284,14 +284,13 @@ def _joined_groups(texts: DataFrame, sets: DataFrame, groups: DataFrame, links:
         found = _links(items, _candidates(sets, beside, percent), percent)
         if found.isEmpty():
             break
-        links = links.union(found)
-        labels = components(links)
+        labels = components(labels.union(found))
     labelled = _labelled(groups, labels)
     between = (labelled.alias("x").join(labelled.alias("y"), F.expr("x.token = y.token and x.label <> y.label") & _fitting(percent)
                                         & F.expr("struct(x.place, x.class) < struct(y.place, y.class)"))
                .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
     found = _links(items, _candidates(sets, between, percent), percent)
-    return labels if found.isEmpty() else components(links.union(found))
+    return labels if found.isEmpty() else components(labels.union(found))
 
 
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
