@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,15 @@ def test_shingles_are_made_of_lower_case_words():
     assert len(mixed) == 2 and mixed.tolist() == small.tolist() != other.tolist()
 
 
+def test_workers_return_memory_after_the_last_encoded_text(monkeypatch):
+    seen = []
+    monkeypatch.setattr(pieces, "give_back", lambda: seen.append("returned"))
+    monkeypatch.setattr(pieces, "_pieces", lambda model: SimpleNamespace(encode=lambda texts: seen.append("encoded") or pa.array([[1]] * len(texts))))
+    batch = pa.record_batch([pa.array([1, 2]), pa.array(["a", "b"])], ["doc_id", "text"])
+    assert [b.num_rows for b in pieces._encoding(SimpleNamespace(value=b""))(iter([batch, batch]))] == [2, 2]
+    assert seen[-3:] == ["encoded", "encoded", "returned"]
+
+
 def test_removed_repeats(spark):
     rows, seen, expected = near_copies(6, 250), set(), []
     for doc, text in sorted(rows):

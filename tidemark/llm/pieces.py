@@ -164,6 +164,7 @@ def _encoding(model):
         pieces = _pieces(model.value)
         for part in (p for b in batches for p in slices(b, "text")):
             yield pa.record_batch([part["doc_id"], pieces.encode(part["text"].to_pylist())], ["doc_id", "pieces"])
+        give_back()  # the worker waits while later stages need memory
 
     return run
 
