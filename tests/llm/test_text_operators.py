@@ -146,6 +146,14 @@ def test_hits_do_not_depend_on_the_blocks_of_items(spark, monkeypatch):
     assert [sum(h.end - h.start for h in row[3]) for row in whole[0]] == [6, 6, 0] and [row[0] for row in whole[1]] == [1, 3]
 
 
+def test_blocks_of_items_share_a_python_worker(spark, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 3)
+    documents, items = table(spark, [(1, "a b c d e")]), table(spark, [(1, "a b c"), (2, "c d e")], "item_id long, text string")
+    for found in benchmark_passages(documents, items, 3), decontaminate(documents, items, 3):
+        found.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_corpus_keeps_long_documents_without_their_passage(spark, tmp_path):
     passage, before, after = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 10), ("b", 60), ("a", 60)))
     table(spark, [(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -190,10 +190,28 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int =
     Items go to the executors in blocks of at most BLOCK_WORDS words, one pass
     over the documents for each block.
     """
-    return _matched(documents.select("doc_id", "text"), benchmark, window).drop("rest")
+    found = _unmatched(documents.select("doc_id", "text"))
+    return found.mapInArrow(_together(_passes(benchmark, window)), found.schema).drop("rest")
 
 
-def _matched(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _unmatched(documents: DataFrame) -> DataFrame:
+    return packed(documents).select("*", F.expr("0L n_words"), F.expr("cast(array() as array<struct<start: long, end: long>>) hits"),
+                                    F.expr("cast(array() as array<long>) items"))
+
+
+def _together(passes: list):
+    """All passes in one: each mapInArrow of a stage would keep a Python worker of its own for every core."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in passes:
+            batches = step(batches)
+        yield from batches
+
+    return tidied(run)
+
+
+def _passes(benchmark: DataFrame, window: int) -> list:
+    """A pass over the documents for each block of items."""
     blocks, room = [[]], BLOCK_WORDS
     for key, text in benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
         size = len(text) // 2 + 1
@@ -202,17 +220,15 @@ def _matched(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFra
             room = BLOCK_WORDS
         blocks[-1].append((key, text))
         room -= size
-    found = packed(documents).select("*", F.expr("0L n_words"), F.expr("cast(array() as array<struct<start: long, end: long>>) hits"),
-                                     F.expr("cast(array() as array<long>) items"))
-    for block in blocks:
-        shared = documents.sparkSession.sparkContext.broadcast(block or [(0, "")])
-        found = found.mapInArrow(tidied(_matching(shared, window)), found.schema)
-    return found
+    share = benchmark.sparkSession.sparkContext.broadcast
+    return [_matching(share(block or [(0, "")]), window) for block in blocks]
 
 
-def _without(longest: int):
+def _without(longest: int, largest_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
+            covered = [sum(h["end"] - h["start"] for h in hits) for hits in part["hits"].to_pylist()]
+            part = part.filter(pa.array([not c or c <= largest_share * n for c, n in zip(covered, part["n_words"].to_pylist())], pa.bool_()))
             if not pc.any(pc.greater(pc.list_value_length(part["hits"]), 0)).as_py():
                 yield pa.record_batch([part["doc_id"], part["text"], part["rest"]], ["doc_id", "text", "rest"])
                 continue
@@ -237,7 +253,6 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     dropped. All columns stay; a text keeps its characters outside the removed
     passages. ``benchmark_passages`` tells what a passage is.
     """
-    found = _matched(documents, benchmark, window)
-    covered = F.expr("aggregate(hits, 0L, (n, h) -> n + h.end - h.start)")
-    kept = found.where((F.size("hits") == 0) | (covered <= largest_share * F.col("n_words")))
-    return unpacked(kept.mapInArrow(tidied(_without(longest)), kept.select("doc_id", "text", "rest").schema), documents.columns)
+    found = _unmatched(documents)
+    passes = [*_passes(benchmark, window), _without(longest, largest_share)]
+    return unpacked(found.mapInArrow(_together(passes), found.select("doc_id", "text", "rest").schema), documents.columns)
