@@ -203,6 +203,26 @@ def test_pieces_equal_the_library_and_decode(spark, model):
     assert {r.doc_id: r.text for r in back} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_neighbouring_pieces_are_those_that_merges_leave(model):
+    coder, pick = pieces.Pieces(model), random.Random(4)
+
+    def merged(text: str) -> list[str]:
+        parts = list(text)
+        while len(parts) > 1:
+            score, at = max((coder.scores.get(coder.of.get(a + b), -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if score == -np.inf:
+                break
+            parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
+        return parts
+
+    some = pick.sample([i for i, x in coder.names.items() if len(x) < 4], 40)
+    for a in [-1, *some]:
+        for b in some:
+            names = [coder.names[i] for i in (a, b) if i >= 0]
+            assert coder._fits(a, b) == (merged("".join(names)) == names)
+    assert coder.made_by.cache_info().misses == len(some)  # merges are worked out for each piece, not for each pair
+
+
 def test_unigram_segmentation_is_the_best(model):
     coder = pieces.Pieces(model)
     coder.merges = False

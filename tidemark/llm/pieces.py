@@ -14,8 +14,10 @@ segmented once per worker and looked up afterwards.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -60,7 +62,7 @@ def _field(data: bytes, wanted: int) -> bytes | int | None:
 
 
 class Pieces(dict):
-    """Maps words to entries of ``ids``; a new word is segmented when asked for."""
+    """Maps words to entries of ``ends``; a new word is segmented when asked for."""
 
     def __init__(self, model: bytes) -> None:
         self.model = m = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -72,82 +74,122 @@ class Pieces(dict):
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
         self.bytes = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.falls_back = m.is_byte(self.bytes[0])
+        self.score_of = {x: self.scores[i] for x, i in self.of.items()}
+        self.lengths = {i: len(x) for i, x in self.names.items()}
         self.automaton = ahocorasick.Automaton()
-        for i, name in self.names.items():
-            self.automaton.add_word(name, (i, len(name)))
+        for i, name in self.names.items():  # a pair of pieces is known by the second one's key plus the first one's id
+            self.automaton.add_word(name, (i, len(name), (i + 1) * (m.get_piece_size() + 1)))
         self.automaton.make_automaton()
         lone = "\n" if not any("\n" in x and len(x) > 1 for x in self.of) else ""
         self.split = re.compile(rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if lone else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
-        self.fits = lru_cache(KEPT_PAIRS)(self._fits)
+        self.made_by = lru_cache(None)(self._merges)
+        self.fits: dict[int, bool] = {}
         self.clear()
 
     def clear(self) -> None:
         super().clear()
-        self.ids, self.starts, self.sizes = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
-        self.used = 0
+        self.ids, self.ends = array("i"), array("q", [0])  # of all known words, one after another
 
     def __missing__(self, word: str) -> int:
-        ids, n = self.segment(word), len(self)
-        if self.used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids) + len(ids))
-        if n == len(self.starts):
-            self.starts, self.sizes = np.resize(self.starts, 2 * n), np.resize(self.sizes, 2 * n)
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.starts[n], self.sizes[n] = self.used, len(ids)
-        self.used += len(ids)
-        self[word] = n
+        self.ids.extend(self.segment(word))
+        self.ends.append(len(self.ids))
+        n = self[word] = len(self)
         return n
 
-    def _merged(self, text: str) -> list[str]:
-        """Join neighbours, best piece first, as long as they make a piece."""
-        parts = list(text)
+    def _merges(self, piece: int) -> list[tuple[float, str, str]]:
+        """The merges that make a piece, best first: each one's score with the first and last part before it.
+
+        The last entry stands for the piece itself. No entries: merges leave its text in other pieces.
+        """
+        parts, out = list(self.names[piece]), []
         while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: self.scores.get(self.of.get(parts[i] + parts[i + 1]), -np.inf))
-            if parts[best] + parts[best + 1] not in self.of:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+            scores = [self.score_of.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = scores.index(max(scores))
+            joined = self.of.get(parts[best] + parts[best + 1])
+            if joined is None:
+                return []
+            out.append((scores[best], parts[0], parts[-1]))
+            parts[best : best + 2] = [self.names[joined]]
+        return [*out, (-np.inf, parts[0], parts[0])]
 
     def _fits(self, before: int, piece: int) -> bool:
-        """Whether merges leave ``piece`` as it is after ``before`` (negative: none)."""
-        parts = [self.names[i] for i in (before, piece) if i >= 0]
-        return self._merged("".join(parts)) == parts
-
-    def segment(self, word: str) -> list[int]:
-        best = [(0.0, 0, -1)] + [None] * len(word)  # score, start and id of the last piece
+        """Whether merges leave ``piece`` as it is after ``before`` (negative: none).
+
+        They do unless, at some point, the parts on both sides of the border make
+        a piece with a better score than the next merge of either side.
+        """
+        left, right = ([(-np.inf, "", "")] if i < 0 else self.made_by(i) for i in (before, piece))
+        if before < 0 or not left or not right:
+            return bool(left and right)
+        i = j = 0
+        while True:
+            (a, _, x), (b, y, _) = left[i], right[j]
+            across = self.score_of.get(x + y)
+            if across is not None and across > a and across >= b:  # of equal scores, the first in the text is merged
+                return False
+            if a == b == -np.inf:
+                return True
+            if a >= b:
+                i += 1
+            else:
+                j += 1
+
+    def _merged_ends(self, word: str) -> list[int]:
+        """The last piece of the merged word up to each position; -1 for an unknown character."""
+        last, fits = [-1] * (len(word) + 1), self.fits
+        for end, (piece, size, key) in self.automaton.iter(word):
+            if last[end + 1] < 0:
+                pair = key + last[end + 1 - size]
+                fit = fits.get(pair)
+                if fit is None:
+                    if len(fits) >= KEPT_PAIRS:
+                        fits.clear()
+                    fit = fits[pair] = self._fits(last[end + 1 - size], piece)
+                if fit:
+                    last[end + 1] = piece
+        return last
+
+    def _best_ends(self, word: str) -> list[int]:
+        """The last piece of the segmentation with the highest sum of scores up to each position; -1 for an unknown character."""
+        last, sums = [-1] * (len(word) + 1), [0.0] + [-np.inf] * len(word)
         ends: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, found in self.automaton.iter(word):
-            ends[end].append(found)
+        for end, (piece, size, _) in self.automaton.iter(word):
+            ends[end].append((piece, size))
         for end, found in enumerate(ends, 1):
             for piece, size in found:
-                score, _, before = best[end - size]
-                if self.merges:
-                    if self.fits(before, piece):
-                        best[end] = 0.0, end - size, piece
-                        break
-                elif best[end] is None or score + self.scores[piece] > best[end][0]:
-                    best[end] = score + self.scores[piece], end - size, piece
-            if word[end - 1] not in self.of and (best[end] is None or best[end - 1][0] + self.unknown > best[end][0]):
-                best[end] = best[end - 1][0] + self.unknown, end - 1, -1
+                if (score := sums[end - size] + self.scores[piece]) > sums[end]:
+                    sums[end], last[end] = score, piece
+            if word[end - 1] not in self.of and sums[end - 1] + self.unknown > sums[end]:
+                sums[end], last[end] = sums[end - 1] + self.unknown, -1
+        return last
+
+    def segment(self, word: str) -> list[int]:
+        last = self._merged_ends(word) if self.merges else self._best_ends(word)
         out, end = [], len(word)
         while end:
-            _, start, piece = best[end]
-            if piece < 0 and self.falls_back:
-                out += [self.bytes[b] for b in reversed(word[start:end].encode())]
+            piece = last[end]
+            if piece >= 0:
+                out.append(piece)
+                end -= self.lengths[piece]
+                continue
+            end -= 1
+            if self.falls_back:
+                out += [self.bytes[b] for b in reversed(word[end].encode())]
             else:
-                out.append(piece if piece >= 0 else self.model.unk_id())
-            end = start
-        return out[::-1]
+                out.append(self.model.unk_id())
+        out.reverse()
+        return out
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text; none for an empty text or null."""
         if len(self) > KEPT_WORDS:
             self.clear()
         found = [self.split(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        at = np.fromiter((self[w] for words in found for w in words), np.int64)
-        sizes = self.sizes[at]
+        at = np.fromiter(map(self.__getitem__, chain.from_iterable(found)), np.int64)
+        known = np.array(self.ends)
+        starts, sizes = known[at], np.diff(known)[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids = np.frombuffer(self.ids, np.int32)[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])] if self.ids else np.zeros(0, np.int32)
         offsets = ends[np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
