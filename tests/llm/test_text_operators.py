@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 
 import corpus_pipeline
 from tidemark.llm import decontaminate as decontamination
@@ -310,6 +311,16 @@ def test_slots_are_a_permutation(total):
     assert sorted(shards.slots(np.arange(total), total, 5)) == list(range(total))
 
 
+def test_white_space_is_cut_as_with_a_look_ahead():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        coding, _ = shards._coding(file.read())
+    assert "(?!" not in shards.PATTERN  # it would slow down the search for every word
+    ahead = tiktoken.Encoding("ahead", pat_str=shards.PATTERN.replace(r"|\s+", r"|\s+(?!\S)|\s+"), mergeable_ranks=coding._mergeable_ranks, special_tokens={})
+    pick = random.Random(6)
+    for text in ["", "a  b", "a \n\n  b\n", *("".join(pick.choices(" \n\t\x1c\x85\xa0\u3000\u200bab1'.s", k=9)) for _ in range(3000))]:
+        assert shards._tokens(coding, text) == ahead.encode_ordinary(text)
+
+
 def test_shards_hold_all_tokens(spark, tmp_path):
     path = str(tmp_path / "documents")
     table(spark, near_copies(9, 60)).write.parquet(path)

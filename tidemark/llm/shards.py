@@ -11,6 +11,7 @@ to resume at from the slot alone: file ``slot // per_shard``, record
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,12 @@ from pyspark.sql import functions as F
 from tidemark import session
 from tidemark.llm.words import mixed, slices
 
-#: How text is cut before byte pairs are merged.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How text is cut before byte pairs are merged. Of several white space characters before
+#: a word, the last one belongs to the word. A look-ahead for this would slow down the whole
+#: pattern, so texts are parted there first.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PARTING = re.compile(f"[{_WHITE}](?=[{_WHITE}][^{_WHITE}])")
 #: Ends each record, so that it holds a whole number of 16-bit values.
 RECORD_END = "\n\n"
 #: Document id, offset of the first token in it, and number of tokens, before the tokens.
@@ -54,6 +59,16 @@ def _coding(ranks: bytes) -> tuple[tiktoken.Encoding, int]:
     return tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={}), len(pairs)
 
 
+def _tokens(coding: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The tokens of a text; none for null."""
+    out, at = [], 0
+    for parting in PARTING.finditer(text or ""):
+        out += coding.encode_ordinary(text[at : parting.end()])
+        at = parting.end()
+    rest = coding.encode_ordinary(text[at:] if text else "")
+    return out + rest if out else rest
+
+
 def _sequences(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Heads and tokens of the sequences of one task: its documents one after another, each with an end token."""
     coding, end = _coding(ranks)
@@ -68,7 +83,7 @@ def _sequences(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) ->
         return heads, np.pad(held[: n * length], (0, max(0, n * length - len(held))), constant_values=end).reshape(n, length)
 
     for part in (p for b in batches for p in slices(b, "text")):
-        rows = [np.array([*coding.encode_ordinary(t or ""), end], np.uint16) for t in part["text"].to_pylist()]
+        rows = [np.array([*_tokens(coding, t), end], np.uint16) for t in part["text"].to_pylist()]
         at = len(held) + np.concatenate([[0], np.cumsum([len(r) for r in rows])[:-1]])
         held = np.concatenate([held, *rows])
         ids, starts = np.concatenate([ids, part["doc_id"].fill_null(-1).to_numpy()]), np.concatenate([starts, at])
@@ -99,7 +114,7 @@ def write_shards(documents: DataFrame, folder: str, ranks_path: str, key: int, l
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coding, _ = _coding(ranks.value)
-        tokens = sum(len(coding.encode_ordinary(t.as_py() or "")) + 1 for b in batches for t in b["text"])
+        tokens = sum(len(_tokens(coding, t.as_py())) + 1 for b in batches for t in b["text"])
         yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([-(-tokens // length)])], ["task", "n"])
 
     # a row for each partition of the table
